@@ -1,0 +1,52 @@
+"""A store for fitted demand models in the shared work folder.
+
+Boosting 300 trees runs one Spark job per tree level, so a fit takes minutes
+even on small inputs. A fitted model is saved under a key derived from the
+input files (path, size, modification time) and the model parameters; later
+jobs with the same inputs load it instead of refitting. Changed inputs give a
+new key, so a stale model is never reused.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+
+from chargeflow.operators import forecast
+from chargeflow.plans import workspace
+from chargeflow.sources import table_path
+
+MODEL_INPUTS = ("charge_sessions", "zone_readings", "tick_clock", "zone_info")
+
+
+def _fingerprint(data_dir: str, params: forecast.BoostingParams, extra: str) -> str:
+    h = hashlib.sha1(repr(params).encode())
+    h.update(extra.encode())
+    for name in MODEL_INPUTS:
+        path = table_path(data_dir, name)
+        h.update(os.path.abspath(path).encode())
+        for root, _, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
+            for f in sorted(files):
+                st = os.stat(os.path.join(root, f))
+                h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:16]
+
+
+def demand_model(spark: SparkSession, data_dir: str, train_features: DataFrame,
+                 params: forecast.BoostingParams = forecast.BoostingParams(),
+                 key_extra: str = "ordered-0.6") -> tuple[PipelineModel, str]:
+    """Load the stored model for these inputs, or fit and store it."""
+    root = workspace.shared_root(spark).rstrip("/")
+    path = f"{root}/chargeflow/models/demand-{_fingerprint(data_dir, params, key_extra)}"
+    if workspace.exists(os.path.join(path, "metadata")):
+        return PipelineModel.load(path), path
+    model = forecast.fit_demand(train_features, params)
+    try:
+        model.write().save(path)
+    except Exception:
+        if not workspace.exists(os.path.join(path, "metadata")):
+            raise
+    return model, path
