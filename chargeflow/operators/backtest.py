@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,7 +88,8 @@ def run_backtest(group: pd.DataFrame, window: int = config.CONVERGENCE_WINDOW,
     first = group.iloc[0]
     settings = RunSettings(**{k: float(first[k]) for k in _SETTINGS},
                            q_baseline=_none(first["q_baseline"]), window=window, max_steps=max_steps)
-    state = RunState(epsilon=settings.epsilon, alpha=settings.alpha, beta=settings.beta)
+    state = RunState(epsilon=settings.epsilon, alpha=settings.alpha, beta=settings.beta,
+                     window=deque(maxlen=window))
     records = []
     for row in group.head(max_steps).to_dict("records"):
         rec = advance({k: _none(v) for k, v in row.items()}, settings, state)

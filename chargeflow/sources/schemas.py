@@ -91,3 +91,35 @@ ADVICE_REPLIES = _schema(
     ("reply", StringType()),
     ("received_at", TimestampType()),
 )
+
+# Current readings: one row per zone and tick with clock time and zone attributes.
+CURRENT_READINGS = _schema(
+    ("site_id", StringType()),
+    ("zone_id", LongType()),
+    ("tick", IntegerType()),
+    ("ts", TimestampType()),
+    ("occupancy", DoubleType()),
+    ("volume", DoubleType()),
+    ("received_at", TimestampType()),
+    ("charger_count", IntegerType()),
+    ("fast_count", IntegerType()),
+    ("area_km2", DoubleType()),
+    ("is_cbd", IntegerType()),
+    ("dynamic_pricing", IntegerType()),
+    ("hour_of_day", IntegerType()),
+    ("day_of_week", IntegerType()),
+    ("is_weekend", IntegerType()),
+)
+
+# Cleaned sessions.
+SESSIONS = _schema(
+    ("session_id", StringType()),
+    ("site_id", StringType()),
+    ("station_id", StringType()),
+    ("connect_ts", TimestampType()),
+    ("disconnect_ts", TimestampType()),
+    ("kwh", DoubleType()),
+    ("hour_of_day", IntegerType()),
+    ("day_of_week", IntegerType()),
+    ("is_weekend", IntegerType()),
+)
