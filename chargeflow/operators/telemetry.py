@@ -38,24 +38,26 @@ def rolling_zone_volume(current: DataFrame, ticks: int = config.ROLLING_TICKS,
                         bucket_ticks: int = 4096) -> DataFrame:
     """Mean non-NULL volume of the zone's readings with tick in [tick - 35, tick].
 
-    The window is partitioned by zone and a block of ``bucket_ticks`` ticks;
-    each block also receives the last ``ticks - 1`` ticks of the previous block
-    as look-back rows that are dropped after the window. A zone's history then
-    spreads over many tasks however long it is, at the cost of under 1% extra
-    rows.
+    The window is partitioned by zone and a block of ``bucket_ticks`` ticks.
+    Rows within ``ticks - 1`` ticks of a later block are also sent to that
+    block as look-back rows, which are dropped after the window. A zone's
+    history then spreads over many tasks however long it is, at the cost of
+    under 1% extra rows with the default block.
     """
     reach = ticks - 1
+    spans = -(-reach // bucket_ticks)  # later blocks a row can be look-back for
     block = F.floor(F.col("tick") / F.lit(bucket_ticks))
-    own = current.withColumns({"_block": block, "_lookback": F.lit(False)})
-    carried = current.filter(F.pmod(F.col("tick"), F.lit(bucket_ticks)) >= bucket_ticks - reach).withColumns(
-        {"_block": block + 1, "_lookback": F.lit(True)}
-    )
+    shifted = current.withColumn("_home", block).withColumn(
+        "_offset", F.explode(F.sequence(F.lit(0), F.lit(spans))))
+    target = F.col("_home") + F.col("_offset")
+    rows = shifted.filter(
+        (F.col("_offset") == 0) | (F.col("tick") >= target * F.lit(bucket_ticks) - F.lit(reach))
+    ).withColumn("_block", target)
     frame = Window.partitionBy("zone_id", "_block").orderBy("tick").rangeBetween(-reach, 0)
     return (
-        own.unionByName(carried)
-        .withColumn("rolling_3h_volume", F.avg("volume").over(frame))
-        .filter(~F.col("_lookback"))
-        .drop("_block", "_lookback")
+        rows.withColumn("rolling_3h_volume", F.avg("volume").over(frame))
+        .filter(F.col("_offset") == 0)
+        .drop("_home", "_offset", "_block")
     )
 
 
