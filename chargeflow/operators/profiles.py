@@ -252,18 +252,18 @@ def pearson(n: F.Column, cov: F.Column, sx: F.Column, sy: F.Column) -> F.Column:
 def slot_correlations(base: DataFrame, measures: tuple[str, ...] = CORRELATION_MEASURES) -> DataFrame:
     """Pairwise-complete Pearson correlations of the nine measures (all 81 ordered pairs).
 
-    Each pair's moments are taken over the slots where both values exist, all in
-    one grouped aggregate per site.
+    Each slot is expanded to one row per ordered pair of measures (a site has
+    at most 168 x 81 such rows), and one grouped aggregate per (site, x, y)
+    takes the moments over the slots where both values exist.
     """
-    pairs = list(itertools.product(measures, measures))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        n, cov, sx, sy = _pair_stats(F.col(a), F.col(b))
-        aggs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), n.alias("n"),
-                             pearson(n, cov, sx, sy).alias("r")).alias(f"p{i}"))
-    wide = base.groupBy("site_id").agg(*aggs)
-    return wide.select("site_id", F.explode(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])).alias("c")) \
-        .select("site_id", "c.x", "c.y", "c.n", "c.r")
+    pairs = [F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(a).cast("double").alias("xv"),
+                      F.col(b).cast("double").alias("yv"))
+             for a, b in itertools.product(measures, measures)]
+    long = base.select("site_id", F.explode(F.array(*pairs)).alias("p")).select(
+        "site_id", "p.x", "p.y", "p.xv", "p.yv")
+    n, cov, sx, sy = _pair_stats(F.col("xv"), F.col("yv"))
+    return long.groupBy("site_id", "x", "y").agg(
+        n.alias("n"), pearson(n, cov, sx, sy).alias("r"))
 
 
 def sessions_revenue_r2(base: DataFrame) -> DataFrame:

@@ -141,14 +141,16 @@ def volume_slots(rolling: DataFrame) -> DataFrame:
     )
 
 
+def lowest_zone_flag(flag: str) -> F.Column:
+    """The flag of the lowest zone id whose flag is known (a min over structs)."""
+    known = F.when(F.col(flag).isNotNull(), F.struct(F.col("zone_id"), F.col(flag).alias("v")))
+    return F.min(known)["v"].alias(flag)
+
+
 def occupancy_slots(pressure: DataFrame) -> DataFrame:
     """Mean queue proxy, density, capacity and fast chargers per slot (clocked rows),
     and each zone flag taken from the lowest zone id whose flag is known."""
 
-    def lowest_zone_flag(flag: str) -> F.Column:
-        known = F.when(F.col(flag).isNotNull(), F.struct(F.col("zone_id"), F.col(flag).alias("v")))
-        return F.min(known)["v"].alias(flag)
-
     return (
         pressure.filter(F.col("ts").isNotNull())
         .groupBy(*SLOT)
@@ -169,26 +171,44 @@ TELEMETRY_FILLED = ["total_volume", "rolling_3h_volume", "queue_length_proxy", "
                     "mean_capacity", "mean_fast_count", "is_cbd", "dynamic_pricing"]
 
 
-def telemetry_slots(util_slots: DataFrame, vol_slots: DataFrame, occ_slots: DataFrame) -> DataFrame:
-    """Slot utilization left-joined to the volume and occupancy profiles; missing
-    profile values become 0."""
-    joined = (
-        util_slots.select(*SLOT, "is_weekend", "zone_utilization")
-        .join(vol_slots.drop("is_weekend"), SLOT, "left")
-        .join(occ_slots.drop("is_weekend"), SLOT, "left")
-    )
+def telemetry_slots(util_slots: DataFrame, *profiles: DataFrame) -> DataFrame:
+    """Slot utilization left-joined to the volume and occupancy profiles (given as
+    separate frames or as one combined frame); missing values become 0."""
+    joined = util_slots.select(*SLOT, "is_weekend", "zone_utilization")
+    for profile in profiles:
+        joined = joined.join(profile.drop("is_weekend"), SLOT, "left")
     return joined.select(
         *SLOT, "is_weekend", "zone_utilization",
         *[F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType)).alias(c) for c in TELEMETRY_FILLED],
     )
 
 
-def telemetry_profile(current: DataFrame) -> DataFrame:
-    """Current readings to the per-slot telemetry row (utilization, volume, occupancy)."""
-    util = zone_utilization(current)
-    hourly = hourly_utilization(blended_tick_utilization(util))
-    return telemetry_slots(
-        slot_utilization(hourly),
-        volume_slots(rolling_zone_volume(current)),
-        occupancy_slots(zone_pressure(current)),
+def volume_occupancy_profile(rolling: DataFrame) -> DataFrame:
+    """Volume and occupancy slot profile in one aggregate over the rolling-volume
+    output (which carries every current-reading column)."""
+
+    return (
+        zone_pressure(rolling).filter(F.col("ts").isNotNull())
+        .groupBy(*SLOT)
+        .agg(
+            F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume"),
+            F.avg("rolling_3h_volume").alias("rolling_3h_volume"),
+            F.avg("queue_length_proxy").alias("queue_length_proxy"),
+            F.avg("occupancy_density").alias("occupancy_density"),
+            F.avg("charger_count").alias("mean_capacity"),
+            F.avg("fast_count").alias("mean_fast_count"),
+            lowest_zone_flag("is_cbd"),
+            lowest_zone_flag("dynamic_pricing"),
+        )
     )
+
+
+def telemetry_profile(current: DataFrame) -> DataFrame:
+    """Current readings to the per-slot telemetry row (utilization, volume, occupancy).
+
+    Two passes over the current readings: one for the blended utilization per
+    tick, and one through the rolling-volume window for the volume and
+    occupancy profiles together.
+    """
+    hourly = hourly_utilization(blended_tick_utilization(zone_utilization(current)))
+    return telemetry_slots(slot_utilization(hourly), volume_occupancy_profile(rolling_zone_volume(current)))

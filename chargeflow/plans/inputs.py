@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeflow import sources
 from chargeflow.operators import ingest, slots, telemetry
+from chargeflow.plans import workspace
 
 
 def cleaned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +26,19 @@ def zone_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-site hour-of-week base from raw sessions and telemetry."""
-    return slots.build_slot_base(
+    """The per-site hour-of-week base from raw sessions and telemetry.
+
+    The current readings feed two passes of the telemetry profile, so they are
+    written once to the shared work folder (the de-duplicating shuffle then
+    runs once); the base itself, at most 168 rows per site, is written too, so
+    the jobs that use it several times read it instead of recomputing it.
+    """
+    current = workspace.materialize(current_readings(spark, data_dir), "current-readings")
+    base = slots.build_slot_base(
         slots.session_slots(cleaned_sessions(spark, data_dir)),
-        telemetry.telemetry_profile(current_readings(spark, data_dir)),
+        telemetry.telemetry_profile(current),
     )
+    return workspace.materialize(base, "slot-base")
 
 
 def valid_runs(spark: SparkSession, data_dir: str) -> DataFrame:
