@@ -157,8 +157,11 @@ def slot_histograms(base: DataFrame, ratios: DataFrame, bins: int = config.HISTO
     lo, hi = F.min(v).over(site_measure), F.max(v).over(site_measure)
     with_bin = long.withColumns({"_lo": lo, "_hi": hi})
     width = (F.col("_hi") - F.col("_lo")) / bins
+    # The position is rounded to 9 places before flooring, so a value on a bin
+    # edge lands in the upper bin whatever order its inputs were summed in.
+    position = F.round((v - F.col("_lo")) / width, 9)
     bin_no = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.floor((v - F.col("_lo")) / width) + 1, F.lit(bins))
+        F.least(F.floor(position) + 1, F.lit(bins))
     ).cast("int")
     per_bin = with_bin.groupBy("site_id", "measure", "_lo", "_hi", bin_no.alias("bin")).agg(
         F.count(F.lit(1)).alias("count")

@@ -427,3 +427,379 @@ SELECT t.site_id, count(*) AS raw_rows, count(*) - any_value(rep.distinct_rows)
        count(*) FILTER (WHERE t.volume IS NULL) AS null_volume_rows,
        count(*) FILTER (WHERE t.occupancy > t.charger_count) AS overloaded_rows
 FROM tagged t JOIN rep USING (site_id) GROUP BY t.site_id"""
+
+_RUNS = r"""
+runs_filled AS (
+  SELECT DISTINCT run_id, site_id, coalesce(base_price, 15.0) AS base_price,
+         coalesce(price_floor, 10.0) AS price_floor, coalesce(price_cap, 22.0) AS price_cap,
+         coalesce(low_threshold, 0.36) AS low_threshold, coalesce(high_threshold, 0.48) AS high_threshold,
+         coalesce(epsilon, 0.25) AS epsilon, coalesce(alpha, 4.0) AS alpha, coalesce(beta, 4.0) AS beta,
+         coalesce(learning_rate, 0.1) AS learning_rate, coalesce(lr_decay, 0.001) AS lr_decay,
+         coalesce(train_ratio, 0.6) AS train_ratio, split_seed, advice_enabled
+  FROM tariff_runs
+), runs AS (
+  SELECT * FROM runs_filled
+  WHERE price_floor > 0 AND price_floor < price_cap AND price_floor <= base_price AND base_price <= price_cap
+    AND low_threshold > 0 AND low_threshold < high_threshold AND high_threshold < 1
+    AND epsilon BETWEEN 0.1 AND 5 AND alpha BETWEEN 1 AND 10 AND beta BETWEEN 1 AND 10
+)"""
+
+_OUTCOMES = r"""
+lagged AS (
+  SELECT *, count(*) OVER (PARTITION BY site_id) AS n_slots,
+         CASE WHEN time_step = min(time_step) OVER (PARTITION BY site_id) THEN zone_utilization
+              ELSE lag(zone_utilization) OVER (PARTITION BY site_id ORDER BY time_step) END AS prev_u
+  FROM base
+), run_rows AS (
+  SELECT r.run_id, r.base_price, r.price_floor, r.price_cap, r.low_threshold AS lo, r.high_threshold AS hi,
+         r.epsilon, r.alpha, r.beta, l.*, (l.time_step - floor(l.n_slots * r.train_ratio))::INT AS step,
+         least(greatest(l.prev_u, 0.0), 1.0) AS u_pred, l.zone_utilization AS u_actual
+  FROM runs r JOIN lagged l USING (site_id)
+  WHERE l.n_slots - floor(l.n_slots * r.train_ratio) >= 10 AND l.time_step >= floor(l.n_slots * r.train_ratio)
+), o1 AS (
+  SELECT *, CASE WHEN u_pred > hi THEN 'surge' WHEN u_pred < lo THEN 'discount'
+                 WHEN u_pred IS NOT NULL THEN 'neutral' END AS regime,
+         CASE WHEN total_volume > 0 THEN total_volume ELSE greatest(1.0, session_kwh / 9.0) END AS v,
+         CASE WHEN u_actual IS NOT NULL THEN greatest(0.0, 10 * (u_actual - 0.5)) END AS q_actual,
+         CASE WHEN u_pred IS NOT NULL THEN greatest(0.0, 10 * (u_pred - 0.5)) END AS q_pred
+  FROM run_rows
+), o2 AS (
+  SELECT *, least(greatest(CASE regime
+              WHEN 'surge' THEN base_price * (1 + alpha * (u_pred - hi))
+              WHEN 'discount' THEN base_price - beta * (lo - u_pred)
+              WHEN 'neutral' THEN base_price * (1 + 0.1 * (u_pred - lo) / (hi - lo)) END,
+            price_floor), price_cap) AS p_new,
+         avg(q_actual) OVER (PARTITION BY run_id) AS qb
+  FROM o1
+), o3 AS (
+  SELECT *, CASE regime
+              WHEN 'surge' THEN greatest(-epsilon * (p_new - base_price) / base_price, -0.30)
+              WHEN 'discount' THEN least(-epsilon * (p_new - base_price) / base_price, 0.40)
+              WHEN 'neutral' THEN least(greatest(-epsilon * (p_new - base_price) / base_price, -0.25), 0.25)
+            END AS demand_shift
+  FROM o2
+), o4 AS (
+  SELECT *, 9.0 * base_price * v AS revenue_baseline,
+         9.0 * p_new * greatest(0.01 * v, v * (1 + demand_shift)) AS revenue_new,
+         least(greatest(u_actual + 0.1 * demand_shift, 0.0), 1.0) AS utilization_new
+  FROM o3
+), o5 AS (
+  SELECT *, CASE WHEN revenue_new IS NOT NULL THEN
+              CASE WHEN revenue_baseline = 0 THEN 0.0
+                   ELSE 100.0 * (revenue_new - revenue_baseline) / revenue_baseline END END AS revenue_gain_pct,
+         least(100.0 * (q_actual - qb) / greatest(qb, 0.1), 100.0) AS cong
+  FROM o4
+), outcomes AS (
+  SELECT run_id, step, time_step, hour_of_day, is_peak_hour, regime, p_new, u_pred, u_actual, q_pred, q_actual,
+         demand_shift, revenue_baseline, revenue_new, revenue_gain_pct,
+         revenue_new / (9.0 * v) AS pricing_efficiency, utilization_new,
+         0.33 * revenue_gain_pct + 0.33 * (100.0 * (utilization_new - u_actual)) - 0.34 * cong AS reward,
+         revenue_gain_pct AS reward_revenue_component,
+         100.0 * (utilization_new - u_actual) AS reward_utilization_component,
+         cong AS reward_congestion_component, epsilon, alpha, beta, true AS fallback_used
+  FROM o5
+)"""
+
+_RUN_ALL = _with(_SESSIONS, _SESSION_SLOTS, _READINGS, _BASE, _RUNS, _OUTCOMES)
+
+FIXED_TARIFF_OUTCOMES_SQL = _RUN_ALL + "\nSELECT * FROM outcomes"
+
+SCENARIO_SWEEP_SQL = _with(_SESSIONS, _SESSION_SLOTS, _READINGS, _BASE, _RUNS) + r"""
+, priced AS (
+  SELECT r.run_id, r.site_id, b.time_step IS NOT NULL AS has_slot, r.base_price, r.price_floor, r.price_cap,
+         r.epsilon, b.zone_utilization AS u,
+         CASE WHEN b.zone_utilization > r.high_threshold THEN 'surge'
+              WHEN b.zone_utilization < r.low_threshold THEN 'discount'
+              WHEN b.zone_utilization IS NOT NULL THEN 'neutral' END AS regime,
+         r.low_threshold AS lo, r.high_threshold AS hi, r.alpha, r.beta,
+         CASE WHEN b.total_volume > 0 THEN b.total_volume ELSE greatest(1.0, b.session_kwh / 9.0) END AS v
+  FROM runs r LEFT JOIN base b USING (site_id)
+), p2 AS (
+  SELECT *, least(greatest(CASE regime
+              WHEN 'surge' THEN base_price * (1 + alpha * (u - hi))
+              WHEN 'discount' THEN base_price - beta * (lo - u)
+              WHEN 'neutral' THEN base_price * (1 + 0.1 * (u - lo) / (hi - lo)) END,
+            price_floor), price_cap) AS price
+  FROM priced
+), p3 AS (
+  SELECT *, CASE regime
+              WHEN 'surge' THEN greatest(-epsilon * (price - base_price) / base_price, -0.30)
+              WHEN 'discount' THEN least(-epsilon * (price - base_price) / base_price, 0.40)
+              WHEN 'neutral' THEN least(greatest(-epsilon * (price - base_price) / base_price, -0.25), 0.25)
+            END AS shift
+  FROM p2
+), agg AS (
+  SELECT run_id, site_id, count(*) FILTER (WHERE has_slot) AS slots,
+         count(*) FILTER (WHERE regime = 'surge') AS surge_slots,
+         count(*) FILTER (WHERE regime = 'neutral') AS neutral_slots,
+         count(*) FILTER (WHERE regime = 'discount') AS discount_slots,
+         coalesce(sum(CASE WHEN has_slot THEN 9.0 * base_price * v END), 0.0) AS revenue_flat,
+         coalesce(sum(9.0 * price * greatest(0.01 * v, v * (1 + shift))), 0.0) AS revenue_new
+  FROM p3 GROUP BY run_id, site_id
+)
+SELECT *, CASE WHEN revenue_flat = 0 THEN 0.0 ELSE 100.0 * (revenue_new - revenue_flat) / revenue_flat END AS gain_pct
+FROM agg"""
+
+_JOINED = r"""
+joined AS (
+  SELECT o.run_id, o.step, b.time_step, o.p_new, b.zone_utilization, b.total_volume, b.session_count,
+         b.session_kwh, b.is_peak_hour, r.base_price
+  FROM outcomes o JOIN runs r USING (run_id) JOIN base b ON b.site_id = r.site_id AND b.time_step = o.time_step
+)"""
+
+OUTCOMES_WITH_SLOTS_SQL = _RUN_ALL + "," + _JOINED + """
+SELECT run_id, step, time_step, p_new, zone_utilization, total_volume, session_count, session_kwh, is_peak_hour
+FROM joined"""
+
+_KPI_JOINED = r"""
+rev AS (
+  SELECT run_id, sum(9.0 * p_new * total_volume) AS new_revenue, sum(9.0 * base_price * total_volume) AS old_revenue
+  FROM joined GROUP BY run_id
+), revenue_gain AS (
+  SELECT run_id, CASE WHEN old_revenue > 0 THEN 100.0 * (new_revenue - old_revenue) / old_revenue ELSE 0.0 END
+           AS revenue_gain_pct, new_revenue, old_revenue
+  FROM rev
+), util AS (
+  SELECT run_id, avg(zone_utilization) AS utilization_before,
+         avg(least(greatest(zone_utilization * (1 - 0.25 * (p_new - base_price) / base_price), 0.0), 1.0))
+           AS utilization_after
+  FROM joined GROUP BY run_id
+), utilization_change AS (
+  SELECT *, CASE WHEN utilization_before <> 0
+                 THEN 100.0 * (utilization_after - utilization_before) / utilization_before END
+           AS utilization_change_pct
+  FROM util
+), customer_response AS (
+  SELECT run_id,
+         avg(CASE WHEN session_count = 0 OR p_new IS NULL THEN 0.0
+                  ELSE 100.0 * abs(0.25 * (base_price - p_new) / base_price * session_count) / session_count END)
+           AS customer_response_rate,
+         sum(abs(0.25 * (base_price - p_new) / base_price * session_count)) AS sessions_shifted_total
+  FROM joined GROUP BY run_id
+), eff AS (
+  SELECT run_id, any_value(base_price) AS pricing_efficiency_baseline,
+         sum(9.0 * p_new * total_volume) AS nr, sum(9.0 * total_volume) AS kwh
+  FROM joined GROUP BY run_id
+), pricing_efficiency AS (
+  SELECT run_id, pricing_efficiency_baseline,
+         CASE WHEN kwh <> 0 THEN nr / kwh ELSE 0.0 END AS pricing_efficiency_dynamic,
+         100.0 * ((CASE WHEN kwh <> 0 THEN nr / kwh ELSE 0.0 END) - pricing_efficiency_baseline)
+           / pricing_efficiency_baseline AS pricing_efficiency_improvement_pct
+  FROM eff
+), repriced AS (
+  SELECT r.run_id, r.low_threshold AS lo, b.is_peak_hour, b.zone_utilization AS u, r.base_price, r.epsilon,
+         least(greatest(CASE
+           WHEN b.zone_utilization > r.high_threshold THEN r.base_price * (1 + r.alpha * (b.zone_utilization - r.high_threshold))
+           WHEN b.zone_utilization < r.low_threshold THEN r.base_price - r.beta * (r.low_threshold - b.zone_utilization)
+           WHEN b.zone_utilization IS NOT NULL
+             THEN r.base_price * (1 + 0.1 * (b.zone_utilization - r.low_threshold) / (r.high_threshold - r.low_threshold))
+           END, r.price_floor), r.price_cap) AS p_sim
+  FROM runs r JOIN base b USING (site_id)
+), repriced2 AS (
+  SELECT *, least(greatest(u * (1 - epsilon * (p_sim - base_price) / base_price), 0.0), 1.0) AS u_after FROM repriced
+), off_counts AS (
+  SELECT r.run_id, count(*) FILTER (WHERE p.u < p.lo) AS off_peak_before,
+         count(*) FILTER (WHERE p.u_after < p.lo) AS off_peak_after
+  FROM runs r LEFT JOIN repriced2 p USING (run_id) GROUP BY r.run_id
+), off_peak_uplift AS (
+  SELECT run_id, off_peak_before, off_peak_after, off_peak_after - off_peak_before AS off_peak_uplift,
+         CASE WHEN off_peak_before <> 0 THEN 100.0 * (off_peak_after - off_peak_before) / off_peak_before
+              ELSE 0.0 END AS off_peak_uplift_pct
+  FROM off_counts
+), waits AS (
+  SELECT run_id, count(*) FILTER (WHERE is_peak_hour = 1) AS peaks,
+         avg(CASE WHEN u IS NOT NULL THEN greatest(0.0, 10 * (u - 0.5)) END) FILTER (WHERE is_peak_hour = 1) AS pb,
+         avg(CASE WHEN u IS NOT NULL THEN greatest(0.0, 10 * (u - 0.5)) END) AS ab,
+         avg(CASE WHEN u_after IS NOT NULL THEN greatest(0.0, 10 * (u_after - 0.5)) END)
+           FILTER (WHERE is_peak_hour = 1) AS pa,
+         avg(CASE WHEN u_after IS NOT NULL THEN greatest(0.0, 10 * (u_after - 0.5)) END) AS aa
+  FROM repriced2 GROUP BY run_id
+), wait_reduction AS (
+  SELECT run_id, CASE WHEN peaks > 0 THEN pb ELSE ab END AS queue_before_peak,
+         CASE WHEN peaks > 0 THEN pa ELSE aa END AS queue_after_peak,
+         (CASE WHEN peaks > 0 THEN pb ELSE ab END) - (CASE WHEN peaks > 0 THEN pa ELSE aa END) AS queue_reduction,
+         CASE WHEN (CASE WHEN peaks > 0 THEN pb ELSE ab END) > 0
+              THEN 100.0 * ((CASE WHEN peaks > 0 THEN pb ELSE ab END) - (CASE WHEN peaks > 0 THEN pa ELSE aa END))
+                   / (CASE WHEN peaks > 0 THEN pb ELSE ab END)
+              ELSE 0.0 END AS queue_reduction_pct
+  FROM waits
+)"""
+
+_KPI_ALL = _RUN_ALL + "," + _JOINED + "," + _KPI_JOINED
+
+REVENUE_GAIN_SQL = _KPI_ALL + "\nSELECT * FROM revenue_gain"
+UTILIZATION_CHANGE_SQL = _KPI_ALL + "\nSELECT * FROM utilization_change"
+CUSTOMER_RESPONSE_SQL = _KPI_ALL + "\nSELECT * FROM customer_response"
+PRICING_EFFICIENCY_SQL = _KPI_ALL + "\nSELECT * FROM pricing_efficiency"
+OFF_PEAK_UPLIFT_SQL = _KPI_ALL + "\nSELECT * FROM off_peak_uplift"
+WAIT_REDUCTION_SQL = _KPI_ALL + "\nSELECT * FROM wait_reduction"
+KPI_SCORECARD_SQL = _KPI_ALL + """
+SELECT * FROM revenue_gain JOIN utilization_change USING (run_id) JOIN off_peak_uplift USING (run_id)
+JOIN wait_reduction USING (run_id) JOIN customer_response USING (run_id) JOIN pricing_efficiency USING (run_id)"""
+
+OUTCOME_REGIME_DISTRIBUTION_SQL = _RUN_ALL + """
+SELECT run_id, regime, count, count / steps AS share FROM (
+  SELECT run_id, count(*) AS steps, count(*) FILTER (WHERE regime = 'surge') AS surge,
+         count(*) FILTER (WHERE regime = 'neutral') AS neutral,
+         count(*) FILTER (WHERE regime = 'discount') AS discount
+  FROM outcomes GROUP BY run_id) UNPIVOT (count FOR regime IN (surge, neutral, discount))"""
+
+RUN_SUMMARY_SQL = _RUN_ALL + """
+SELECT run_id, count(*) AS steps, avg(revenue_gain_pct) AS mean_gain, avg(reward) AS mean_reward,
+       arg_max(epsilon, step) AS final_epsilon, arg_max(alpha, step) AS final_alpha, arg_max(beta, step) AS final_beta
+FROM outcomes GROUP BY run_id"""
+
+OUTCOME_TRAJECTORY_SQL = _RUN_ALL + """
+SELECT run_id, step, p_new, regime, epsilon, alpha, beta, revenue_gain_pct, revenue_gain_pct >= 0 AS gain_nonnegative,
+       100.0 * u_pred AS u_pred_pct
+FROM outcomes WHERE step < 168"""
+
+CONVERGENCE_CHECKS_SQL = _RUN_ALL + """
+, w AS (
+  SELECT run_id, step,
+         var_pop(revenue_gain_pct) OVER win AS gv, count(revenue_gain_pct) OVER win AS ng,
+         stddev_pop(utilization_new) OVER win AS us, max(utilization_new) OVER win AS um,
+         count(utilization_new) OVER win AS nu,
+         avg(q_actual) OVER win AS qm, count(q_actual) OVER win AS nq,
+         avg(q_actual) OVER (PARTITION BY run_id) AS qb
+  FROM outcomes
+  WINDOW win AS (PARTITION BY run_id ORDER BY step ROWS BETWEEN 39 PRECEDING AND CURRENT ROW)
+), m AS (
+  SELECT run_id, step,
+         CASE WHEN step >= 39 AND ng = 40 THEN gv END AS gain_var,
+         CASE WHEN step >= 39 THEN 0.0 END AS theta_move,
+         CASE WHEN step >= 39 AND nu = 40 THEN us END AS u_std,
+         CASE WHEN step >= 39 AND nu = 40 THEN um END AS u_max,
+         CASE WHEN step >= 39 AND nq = 40 THEN qm END AS queue_mean, qb
+  FROM w
+)
+SELECT run_id, step, gain_var, theta_move, u_std, u_max, queue_mean,
+       coalesce(gain_var < 1 AND theta_move < 0.01 AND u_std < 0.15 AND u_max < 0.80 AND queue_mean < 0.8 * qb, false)
+         AS passed
+FROM m"""
+
+RECENT_HISTORY_SQL = _RUN_ALL + """
+SELECT run_id, step,
+       CASE WHEN step >= 2 THEN [lag(revenue_gain_pct, 2) OVER w, lag(revenue_gain_pct, 1) OVER w, revenue_gain_pct] END
+         AS gains,
+       CASE WHEN step >= 2 THEN [lag(u_actual, 2) OVER w, lag(u_actual, 1) OVER w, u_actual] END AS utilizations,
+       CASE WHEN step >= 2 THEN [lag(regime, 2) OVER w, lag(regime, 1) OVER w, regime] END AS regimes
+FROM outcomes WINDOW w AS (PARTITION BY run_id ORDER BY step)"""
+
+# The elasticity cut's cool-down is a recurrence, so it is a recursive CTE here.
+RULE_DELTAS_SQL = _RUN_ALL.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, h AS (
+  SELECT run_id, step, regime,
+         lag(revenue_gain_pct, 2) OVER w AS g0, lag(revenue_gain_pct, 1) OVER w AS g1, revenue_gain_pct AS g2,
+         lag(regime, 2) OVER w AS r0, lag(regime, 1) OVER w AS r1
+  FROM outcomes WINDOW w AS (PARTITION BY run_id ORDER BY step)
+), c AS (
+  SELECT *, coalesce(g0 < 0 AND g1 < 0 AND g2 < 0, false) AS losing,
+         coalesce(g0 > 2 AND g1 > 2 AND g2 > 2, false) AS winning,
+         coalesce(g0 < 5 AND g1 < 5 AND g2 < 5, false) AS below_five,
+         coalesce(r0 = 'surge', false) OR coalesce(r1 = 'surge', false) OR coalesce(regime = 'surge', false) AS any_surge,
+         coalesce(r0 = 'discount', false) OR coalesce(r1 = 'discount', false)
+           OR coalesce(regime = 'discount', false) AS any_discount
+  FROM h WHERE step >= 2
+), cuts AS (
+  SELECT run_id, min(step) AS step FROM c WHERE regime = 'neutral' AND losing GROUP BY run_id
+  UNION ALL
+  SELECT run_id, nxt FROM (
+    SELECT k.run_id, (SELECT min(c2.step) FROM c c2 WHERE c2.run_id = k.run_id AND c2.regime = 'neutral'
+                      AND c2.losing AND c2.step >= k.step + 5) AS nxt
+    FROM cuts k) WHERE nxt IS NOT NULL
+)
+SELECT c.run_id, c.step,
+       CASE WHEN k.step IS NOT NULL THEN -0.02 WHEN c.regime = 'neutral' AND c.winning THEN 0.01 ELSE 0.0 END
+         AS delta_epsilon,
+       CASE WHEN c.any_surge AND c.below_five THEN 0.05 ELSE 0.0 END AS delta_alpha,
+       CASE WHEN c.any_discount AND c.losing THEN 0.05 ELSE 0.0 END AS delta_beta
+FROM c LEFT JOIN cuts k USING (run_id, step)"""
+
+SPLIT_REGIME_DISTRIBUTION_SQL = _ALL + """
+, split AS (
+  SELECT site_id, time_step, zone_utilization,
+         CASE WHEN row_number() OVER (PARTITION BY site_id ORDER BY time_step) - 1
+                   >= floor(count(*) OVER (PARTITION BY site_id) * 0.6) THEN 'test' ELSE 'train' END AS split,
+         count(*) OVER (PARTITION BY site_id) - floor(count(*) OVER (PARTITION BY site_id) * 0.6) AS n_test
+  FROM base
+), kept AS (SELECT * FROM split WHERE n_test >= 10),
+counts AS (
+  SELECT site_id, split, count(*) AS n, count(*) FILTER (WHERE zone_utilization > 0.48) AS surge,
+         count(*) FILTER (WHERE zone_utilization < 0.36) AS discount
+  FROM kept GROUP BY 1, 2
+)
+SELECT site_id, split, regime, count, count / n AS share FROM (
+  SELECT site_id, split, n, surge, n - surge - discount AS neutral, discount FROM counts)
+UNPIVOT (count FOR regime IN (surge, neutral, discount))"""
+
+STANDIN_FORECAST_ACCURACY_SQL = _ALL + """
+, f AS (
+  SELECT site_id, time_step, zone_utilization AS u,
+         least(greatest(CASE WHEN time_step = min(time_step) OVER (PARTITION BY site_id) THEN zone_utilization
+                             ELSE lag(zone_utilization) OVER (PARTITION BY site_id ORDER BY time_step) END, 0.0), 1.0)
+           AS p,
+         row_number() OVER (PARTITION BY site_id ORDER BY time_step) - 1 AS pos,
+         count(*) OVER (PARTITION BY site_id) AS n_all
+  FROM base
+), t AS (
+  SELECT * FROM f WHERE n_all - floor(n_all * 0.6) >= 10 AND pos >= floor(n_all * 0.6)
+    AND u IS NOT NULL AND p IS NOT NULL
+)
+SELECT site_id, count(*) AS n, sqrt(avg((p - u) * (p - u))) AS rmse, avg(abs(p - u)) AS mae,
+       CASE WHEN var_pop(u) * count(*) > 0 THEN 1 - sum((p - u) * (p - u)) / (var_pop(u) * count(*)) ELSE 0.0 END AS r2
+FROM t GROUP BY site_id"""
+
+CONVERGENCE_POINT_SQL = CONVERGENCE_CHECKS_SQL.replace(
+    "\nSELECT run_id, step, gain_var, theta_move, u_std, u_max, queue_mean,",
+    "\n, checks AS (\nSELECT run_id, step, gain_var, theta_move, u_std, u_max, queue_mean,", 1) + """)
+, streaks AS (
+  SELECT run_id, step,
+         step - coalesce(max(CASE WHEN NOT passed THEN step END)
+                         OVER (PARTITION BY run_id ORDER BY step ROWS UNBOUNDED PRECEDING), -1) AS streak
+  FROM checks
+)
+SELECT run_id, min(step) FILTER (WHERE streak >= 40) IS NOT NULL AS converged,
+       (min(step) FILTER (WHERE streak >= 40))::INT AS converged_step,
+       coalesce(min(step) FILTER (WHERE streak >= 40) + 1, count(*)) AS steps_kept
+FROM streaks GROUP BY run_id"""
+
+_NUMERIC_BASE_COLUMNS = (
+    "time_step", "hour_of_day", "day_of_week", "is_weekend", "is_peak_hour", "session_count", "session_kwh",
+    "session_avg_kwh", "session_revenue", "zone_utilization", "total_volume", "rolling_3h_volume",
+    "queue_length_proxy", "occupancy_density", "mean_capacity", "mean_fast_count", "is_cbd", "dynamic_pricing",
+)
+
+DESCRIBE_SLOTS_SQL = _ALL + """
+, long AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT site_id, '{c}' AS \"column\", {c}::DOUBLE AS value FROM base" for c in _NUMERIC_BASE_COLUMNS) + """
+)
+SELECT site_id, "column", count(value) AS count, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max
+FROM long GROUP BY 1, 2"""
+
+SLOT_HISTOGRAMS_SQL = _ALL + """
+, long AS (
+  SELECT site_id, 'zone_utilization' AS measure, zone_utilization AS value FROM base
+  UNION ALL
+  SELECT site_id, 'revenue_per_session', CASE WHEN session_count <> 0 THEN session_revenue / session_count END FROM base
+  UNION ALL
+  SELECT site_id, 'kwh_per_session', CASE WHEN session_count <> 0 THEN session_kwh / session_count END FROM base
+), ranged AS (
+  SELECT site_id, measure, value, min(value) OVER g AS lo, max(value) OVER g AS hi
+  FROM long WHERE value IS NOT NULL WINDOW g AS (PARTITION BY site_id, measure)
+), binned AS (
+  SELECT site_id, measure, lo, hi,
+         CASE WHEN hi = lo THEN 1 ELSE least(floor(round((value - lo) / ((hi - lo) / 30), 9)) + 1, 30) END::INT AS bin
+  FROM ranged
+), grid AS (
+  SELECT DISTINCT site_id, measure, lo, hi, unnest(range(1, 31)) AS bin FROM ranged
+)
+SELECT g.site_id, g.measure, g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 30) AS lower,
+       CASE WHEN g.bin = 30 THEN g.hi ELSE g.lo + g.bin * ((g.hi - g.lo) / 30) END AS upper,
+       count(b.bin) AS count
+FROM grid g LEFT JOIN binned b USING (site_id, measure, bin)
+GROUP BY g.site_id, g.measure, g.bin, g.lo, g.hi"""

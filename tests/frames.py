@@ -29,8 +29,9 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], (list, np.ndarray)):
-            out[c] = s.map(lambda v: None if v is None else tuple(v))
+        elif s.dtype == object and any(isinstance(v, (list, tuple, np.ndarray)) for v in s):
+            out[c] = s.map(lambda v: None if not isinstance(v, (list, tuple, np.ndarray))
+                           else tuple(None if _is_missing(x) else x for x in v))
     return out
 
 
@@ -75,6 +76,8 @@ def _is_missing(v) -> bool:
 
 
 def _equal(u, v, rel, abs_tol) -> bool:
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_equal(a, b, rel, abs_tol) for a, b in zip(u, v))
     if _is_missing(u) or _is_missing(v):
         return _is_missing(u) and _is_missing(v)
     if isinstance(u, (float, np.floating)) or isinstance(v, (float, np.floating)):

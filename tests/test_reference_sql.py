@@ -11,6 +11,8 @@ from tests.frames import assert_frames_match, assert_same_rows, duckdb_over
 
 SLOT = ["site_id", "hour_of_day", "day_of_week"]
 STEP = ["site_id", "time_step"]
+RUN = ["run_id"]
+RUN_STEP = ["run_id", "step"]
 CASES = {
     "ingest_sessions": (jobs.ingest_sessions, R.CLEAN_SESSIONS_SQL, None),
     "session_quality_report": (jobs.session_quality_report, R.SESSION_QUALITY_REPORT_SQL, ["site_id"]),
@@ -50,6 +52,29 @@ CASES = {
     "ordered_split": (jobs.ordered_split, R.ORDERED_SPLIT_SQL, STEP),
     "classify_regimes": (jobs.classify_regimes, R.CLASSIFY_REGIMES_SQL, STEP),
     "step_economics": (jobs.step_economics, R.STEP_ECONOMICS_SQL, STEP),
+    "describe_slots": (jobs.describe_slots, R.DESCRIBE_SLOTS_SQL, ["site_id", "column"]),
+    "slot_histograms": (jobs.slot_histograms, R.SLOT_HISTOGRAMS_SQL, ["site_id", "measure", "bin"]),
+    "split_regime_distribution": (jobs.split_regime_distribution, R.SPLIT_REGIME_DISTRIBUTION_SQL,
+                                  ["site_id", "split", "regime"]),
+    "standin_forecast_accuracy": (jobs.standin_forecast_accuracy, R.STANDIN_FORECAST_ACCURACY_SQL, ["site_id"]),
+    "fixed_tariff_outcomes": (jobs.fixed_tariff_outcomes, R.FIXED_TARIFF_OUTCOMES_SQL, RUN_STEP),
+    "scenario_sweep": (jobs.scenario_sweep, R.SCENARIO_SWEEP_SQL, RUN),
+    "outcomes_with_slots": (jobs.outcomes_with_slots, R.OUTCOMES_WITH_SLOTS_SQL, RUN_STEP),
+    "revenue_gain": (jobs.revenue_gain, R.REVENUE_GAIN_SQL, RUN),
+    "utilization_change": (jobs.utilization_change, R.UTILIZATION_CHANGE_SQL, RUN),
+    "customer_response": (jobs.customer_response, R.CUSTOMER_RESPONSE_SQL, RUN),
+    "pricing_efficiency": (jobs.pricing_efficiency, R.PRICING_EFFICIENCY_SQL, RUN),
+    "off_peak_uplift": (jobs.off_peak_uplift, R.OFF_PEAK_UPLIFT_SQL, RUN),
+    "wait_reduction": (jobs.wait_reduction, R.WAIT_REDUCTION_SQL, RUN),
+    "kpi_scorecard": (jobs.kpi_scorecard, R.KPI_SCORECARD_SQL, RUN),
+    "outcome_regime_distribution": (jobs.outcome_regime_distribution, R.OUTCOME_REGIME_DISTRIBUTION_SQL,
+                                    ["run_id", "regime"]),
+    "run_summary": (jobs.run_summary, R.RUN_SUMMARY_SQL, RUN),
+    "outcome_trajectory": (jobs.outcome_trajectory, R.OUTCOME_TRAJECTORY_SQL, RUN_STEP),
+    "recent_history": (jobs.recent_history, R.RECENT_HISTORY_SQL, RUN_STEP),
+    "rule_deltas": (jobs.rule_deltas, R.RULE_DELTAS_SQL, RUN_STEP),
+    "convergence_checks": (jobs.convergence_checks, R.CONVERGENCE_CHECKS_SQL, RUN_STEP),
+    "convergence_point": (jobs.convergence_point, R.CONVERGENCE_POINT_SQL, RUN),
 }
 DATASETS = ("sf0.01", "odd")
 
