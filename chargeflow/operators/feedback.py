@@ -58,8 +58,8 @@ def rule_deltas(outcomes: DataFrame) -> DataFrame:
     collected per run (bounded by its test steps) and folded in step order with
     ``aggregate``, which keeps the recurrence on the JVM.
     """
-    hist = recent_history(outcomes).join(outcomes.select("run_id", "step", "regime"), ["run_id", "step"])
-    hist = hist.filter(F.col("step") >= config.HISTORY_LENGTH - 1)
+    hist = recent_history(outcomes).filter(F.col("step") >= config.HISTORY_LENGTH - 1)
+    hist = hist.withColumn("regime", F.element_at("regimes", -1))
     neutral = F.col("regime") == T.NEUTRAL
     losing = _all("gains", lambda g: g < 0)
     winning = _all("gains", lambda g: g > config.EPSILON_RAISE_GAIN)

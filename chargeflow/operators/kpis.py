@@ -78,9 +78,9 @@ def repriced_slots(base: DataFrame, runs: DataFrame) -> DataFrame:
     df = runs.select("run_id", "site_id", *Terms.__dataclass_fields__).join(
         base.select("site_id", "zone_utilization", "is_peak_hour"), "site_id")
     u = F.col("zone_utilization")
-    price = T.dynamic_price(u, t)
-    return df.withColumns({"p_sim": price}).withColumn(
-        "u_after", T.elastic_utilization(u, F.col("p_sim"), t.base_price, t.epsilon))
+    return df.withColumn("_regime", T.regime(u, t)).withColumn(
+        "p_sim", T.regime_price(F.col("_regime"), u, t)).withColumn(
+        "u_after", T.elastic_utilization(u, F.col("p_sim"), t.base_price, t.epsilon)).drop("_regime")
 
 
 def off_peak_uplift(base: DataFrame, runs: DataFrame) -> DataFrame:

@@ -18,27 +18,32 @@ def classify_regimes(base: DataFrame, terms: Terms | None = None) -> DataFrame:
                        T.regime(F.col("zone_utilization"), t).alias("regime"))
 
 
-def price_terms(u: F.Column, total_volume: F.Column, session_kwh: F.Column, t: Terms) -> dict[str, F.Column]:
-    """Regime, price, demand shift and flat and dynamic revenue for utilization ``u``."""
-    reg = T.regime(u, t)
-    price = T.regime_price(reg, u, t)
-    shift = T.demand_shift(reg, price, t)
-    volume = T.volume_units(total_volume, session_kwh)
-    flat = T.flat_revenue(volume, t)
-    new = T.dynamic_revenue(price, shift, volume)
-    return {"regime": reg, "price": price, "shift": shift, "volume_units": volume,
-            "revenue_flat": flat, "revenue_new": new, "gain_pct": T.gain_pct(new, flat)}
+def with_prices(df: DataFrame, u: str, t: Terms, prefix: str = "") -> DataFrame:
+    """Adds regime, price, shift, volume units and flat and dynamic revenue for
+    utilization column ``u``, one stage per projection so each term is built
+    from the columns of the stage before instead of re-expanding its inputs."""
+    reg, price, shift = prefix + "regime", prefix + "price", prefix + "shift"
+    return (
+        df.withColumn(reg, T.regime(F.col(u), t))
+        .withColumns({
+            price: T.regime_price(F.col(reg), F.col(u), t),
+            "volume_units": T.volume_units(F.col("total_volume"), F.col("session_kwh")),
+        })
+        .withColumn(shift, T.demand_shift(F.col(reg), F.col(price), t))
+        .withColumns({
+            "revenue_flat": T.flat_revenue(F.col("volume_units"), t),
+            "revenue_new": T.dynamic_revenue(F.col(price), F.col(shift), F.col("volume_units")),
+        })
+        .withColumn("gain_pct", T.gain_pct(F.col("revenue_new"), F.col("revenue_flat")))
+    )
 
 
 def hourly_tariff_quote(base: DataFrame, params: config.TariffParams = config.DEFAULTS) -> DataFrame:
     """What each hour of the week costs per site under the tariff, and what it
     earns against the flat price."""
-    t = Terms.literal(params)
-    terms = price_terms(F.col("zone_utilization"), F.col("total_volume"), F.col("session_kwh"), t)
-    return base.select(
-        "site_id", "time_step", "hour_of_day", "day_of_week",
-        *[terms[k].alias(k) for k in ("regime", "price", "shift", "revenue_flat", "revenue_new", "gain_pct")],
-    )
+    priced = with_prices(base, "zone_utilization", Terms.literal(params))
+    return priced.select("site_id", "time_step", "hour_of_day", "day_of_week", "regime", "price", "shift",
+                         "revenue_flat", "revenue_new", "gain_pct")
 
 
 def slot_tariffs(base: DataFrame, params: config.TariffParams = config.DEFAULTS) -> DataFrame:
@@ -46,15 +51,17 @@ def slot_tariffs(base: DataFrame, params: config.TariffParams = config.DEFAULTS)
     a readable rationale, and ``fallback_used`` (no adviser involved)."""
     t = Terms.literal(params)
     u = F.col("zone_utilization")
-    reg = T.regime(u, t)
-    price = T.regime_price(reg, u, t)
+    staged = base.withColumn("_regime", T.regime(u, t))
+    reg = F.col("_regime")
+    staged = staged.withColumn("_price", T.regime_price(reg, u, t))
+    price = F.col("_price")
     rationale = F.when(
         reg.isNull(), F.lit("no utilization measured; no price set")
     ).otherwise(
         F.format_string("rule: utilization %s%% is %s; price %s per kWh",
                         F.format_number(u * 100.0, 1), reg, F.format_number(price, 2))
     )
-    return base.select(
+    return staged.select(
         "site_id", "time_step",
         reg.alias("regime"),
         price.alias("price"),
@@ -71,26 +78,21 @@ def step_outcomes(df: DataFrame, t: Terms, q_baseline: F.Column) -> DataFrame:
 
     ``df`` carries u_pred, u_actual, total_volume and session_kwh.
     """
-    u_pred, u_actual = F.col("u_pred"), F.col("u_actual")
-    reg = T.regime(u_pred, t)
-    price = T.regime_price(reg, u_pred, t)
-    shift = T.demand_shift(reg, price, t)
-    volume = T.volume_units(F.col("total_volume"), F.col("session_kwh"))
-    flat = T.flat_revenue(volume, t)
-    new = T.dynamic_revenue(price, shift, volume)
-    gain = T.gain_pct(new, flat)
-    u_new = T.adjusted_utilization(u_actual, shift)
-    q_actual = T.queue_estimate(u_actual)
-    out = df.withColumns({
-        "regime": reg, "p_new": price, "demand_shift": shift, "revenue_baseline": flat,
-        "revenue_new": new, "revenue_gain_pct": gain,
-        "pricing_efficiency": new / (config.KWH_PER_SESSION * volume),
-        "utilization_new": u_new, "q_actual": q_actual,
+    priced = with_prices(df, "u_pred", t, prefix="_").withColumns({
+        "q_actual": T.queue_estimate(F.col("u_actual")),
+        "_qb": q_baseline,
+    })
+    out = priced.withColumnsRenamed({
+        "_regime": "regime", "_price": "p_new", "_shift": "demand_shift", "revenue_flat": "revenue_baseline",
+        "gain_pct": "revenue_gain_pct",
+    }).withColumns({
+        "pricing_efficiency": F.col("revenue_new") / (config.KWH_PER_SESSION * F.col("volume_units")),
+        "utilization_new": T.adjusted_utilization(F.col("u_actual"), F.col("demand_shift")),
     })
     return out.withColumns(
-        T.reward_components(F.col("revenue_gain_pct"), F.col("utilization_new"), u_actual,
-                            F.col("q_actual"), q_baseline)
-    )
+        T.reward_components(F.col("revenue_gain_pct"), F.col("utilization_new"), F.col("u_actual"),
+                            F.col("q_actual"), F.col("_qb"))
+    ).drop("_qb", "volume_units")
 
 
 STEP_ECONOMICS_COLUMNS = [
@@ -163,23 +165,21 @@ def fixed_tariff_outcomes(base: DataFrame, runs: DataFrame) -> DataFrame:
 def scenario_sweep(base: DataFrame, runs: DataFrame) -> DataFrame:
     """Every slot of each valid run's site priced under the run's parameters, with
     regime counts and revenue totals against the flat price."""
-    t = Terms.from_columns()
-    priced = runs.select("run_id", "site_id", *Terms.__dataclass_fields__).join(
-        base.select("site_id", "zone_utilization", "total_volume", "session_kwh",
-                    F.lit(True).alias("_slot")),
-        "site_id", "left",
+    slot_rows = base.select("site_id", "zone_utilization", "total_volume", "session_kwh",
+                            F.lit(True).alias("_slot"))
+    priced = with_prices(
+        runs.select("run_id", "site_id", *Terms.__dataclass_fields__).join(slot_rows, "site_id", "left"),
+        "zone_utilization", Terms.from_columns(),
     )
-    terms = price_terms(F.col("zone_utilization"), F.col("total_volume"), F.col("session_kwh"), t)
     has_slot = F.col("_slot").isNotNull()
-    reg = terms["regime"]
-    flat = F.when(has_slot, terms["revenue_flat"])
+    reg = F.col("regime")
     agg = priced.groupBy("run_id", "site_id").agg(
         F.count_if(has_slot).alias("slots"),
         F.count_if(reg == T.SURGE).alias("surge_slots"),
         F.count_if(reg == T.NEUTRAL).alias("neutral_slots"),
         F.count_if(reg == T.DISCOUNT).alias("discount_slots"),
-        F.coalesce(F.sum(flat), F.lit(0.0)).alias("revenue_flat"),
-        F.coalesce(F.sum(terms["revenue_new"]), F.lit(0.0)).alias("revenue_new"),
+        F.coalesce(F.sum(F.when(has_slot, F.col("revenue_flat"))), F.lit(0.0)).alias("revenue_flat"),
+        F.coalesce(F.sum("revenue_new"), F.lit(0.0)).alias("revenue_new"),
     )
     return agg.withColumn(
         "gain_pct",
