@@ -22,16 +22,19 @@ from chargeflow.sources import table_path
 MODEL_INPUTS = ("charge_sessions", "zone_readings", "tick_clock", "zone_info")
 
 
-def _fingerprint(data_dir: str, params: forecast.BoostingParams, extra: str) -> str:
+def _fingerprint(spark: SparkSession, data_dir: str, params: forecast.BoostingParams, extra: str) -> str:
     h = hashlib.sha1(repr(params).encode())
     h.update(extra.encode())
     for name in MODEL_INPUTS:
         path = table_path(data_dir, name)
-        h.update(os.path.abspath(path).encode())
-        for root, _, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+        h.update(path.encode())
+        if workspace.is_dir(spark, path):
+            entries = workspace.list_dir(spark, path)
+        else:
+            parent, leaf = os.path.split(path)
+            entries = [e for e in workspace.list_dir(spark, parent) if e[0] == leaf]
+        for entry in sorted(entries):
+            h.update(repr(entry).encode())
     return h.hexdigest()[:16]
 
 
@@ -40,13 +43,13 @@ def demand_model(spark: SparkSession, data_dir: str, train_features: DataFrame,
                  key_extra: str = "ordered-0.6") -> tuple[PipelineModel, str]:
     """Load the stored model for these inputs, or fit and store it."""
     root = workspace.shared_root(spark).rstrip("/")
-    path = f"{root}/chargeflow/models/demand-{_fingerprint(data_dir, params, key_extra)}"
-    if workspace.exists(os.path.join(path, "metadata")):
+    path = f"{root}/chargeflow/models/demand-{_fingerprint(spark, data_dir, params, key_extra)}"
+    if workspace.exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path), path
     model = forecast.fit_demand(train_features, params)
     try:
         model.write().save(path)
     except Exception:
-        if not workspace.exists(os.path.join(path, "metadata")):
+        if not workspace.exists(spark, f"{path}/metadata"):
             raise
     return model, path

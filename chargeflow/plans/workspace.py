@@ -57,8 +57,30 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_dir(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, size, modification time) of the entries of folder ``path``; [] if missing."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [(st.getPath().getName(), int(st.getLen()), int(st.getModificationTime()))
+            for st in fs.listStatus(hpath)]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 _SHIPPED: set[str] = set()
@@ -68,15 +90,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Operators that run Python on executors (pandas UDFs, ``applyInPandas``)
-    call this; it zips the package into the shared folder and adds it with
-    ``addPyFile``, as ``--py-files`` would. Where the package is installed on
-    every node this is harmless.
+    call this. In a local session, whose Python workers do not share the
+    driver's import path, it zips the package into the shared folder and adds
+    it with ``addPyFile``, as ``--py-files`` would. On a cluster the package is
+    expected to be installed on every node (or passed with ``--py-files``), so
+    nothing is done there.
     """
     import shutil
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     target = local_path(fresh_path(spark, "pyfiles"))

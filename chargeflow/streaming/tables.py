@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chargeflow.plans.workspace import local_path
+from chargeflow.plans.workspace import exists, is_dir, list_dir
 
 _BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
 
@@ -28,7 +28,7 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, schema: Str
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(local_path(path)):
+    if is_dir(spark, path):
         return reader.parquet(path)
     # A single file is streamed through a one-file glob under its folder.
     return reader.option("basePath", data_dir).parquet(path[:-1] + "[" + path[-1] + "]")
@@ -41,22 +41,20 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
     return path
 
 
-def committed_batches(table: str) -> dict[int, str]:
+def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
     """Committed attempt folder per batch id (one per id, the lexically first)."""
-    root = local_path(table)
     found: dict[int, str] = {}
-    if not os.path.isdir(root):
-        return found
-    for name in sorted(os.listdir(root)):
+    for name, _, _ in sorted(list_dir(spark, table)):
         m = _BATCH_DIR.match(name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            found.setdefault(int(m.group(1)), f"{table.rstrip('/')}/{name}")
+        folder = f"{table.rstrip('/')}/{name}"
+        if m and exists(spark, f"{folder}/_SUCCESS"):
+            found.setdefault(int(m.group(1)), folder)
     return found
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType, latest_only: bool = False) -> DataFrame:
     """All committed batches of ``table`` (or only the newest one)."""
-    batches = committed_batches(table)
+    batches = committed_batches(spark, table)
     if not batches:
         return spark.createDataFrame([], schema)
     paths = [batches[max(batches)]] if latest_only else [batches[k] for k in sorted(batches)]
