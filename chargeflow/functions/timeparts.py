@@ -57,8 +57,15 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
-def calendar_columns(ts: Column) -> dict[str, Column]:
-    """hour_of_day, day_of_week (Monday 0) and is_weekend of ``ts`` in UTC."""
+def calendar_columns(ts: Column, time_zone: str | Column | None = None) -> dict[str, Column]:
+    """hour_of_day, day_of_week (Monday 0) and is_weekend of ``ts``, in UTC or in
+    ``time_zone`` (a zone name, or a column of names such as a site's zone;
+    a NULL zone counts as UTC). The wall-clock shift is done by
+    ``from_utc_timestamp``, then parts come from epoch arithmetic, so the
+    session time zone never enters."""
+    if time_zone is not None:
+        zone = time_zone if isinstance(time_zone, Column) else F.lit(time_zone)
+        ts = F.from_utc_timestamp(ts, F.coalesce(zone, F.lit("UTC")))
     dow = utc_weekday(ts)
     return {
         "hour_of_day": utc_hour(ts),

@@ -145,3 +145,18 @@ def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
     counts = [r["count"] for r in out]
     assert counts[0] == 1 and counts[15] == 1 and counts[29] == 2 and sum(counts) == 4
     assert out[29].upper == 1.0
+
+
+def test_calendar_parts_in_a_site_time_zone(spark):
+    from chargeflow.functions.timeparts import calendar_columns
+
+    df = spark.createDataFrame([(dt.datetime(2024, 5, 4, 23, 30, tzinfo=UTC), "Asia/Shanghai"),
+                                (dt.datetime(2024, 5, 4, 23, 30, tzinfo=UTC), None)],
+                               "ts timestamp, zone string")
+    for session_zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        rows = df.select(*[c.alias(k) for k, c in calendar_columns(F.col("ts"), F.col("zone")).items()]).collect()
+        # 23:30 UTC on Saturday is 07:30 on Sunday in Shanghai.
+        assert (rows[0].hour_of_day, rows[0].day_of_week, rows[0].is_weekend) == (7, 6, 1)
+        assert (rows[1].hour_of_day, rows[1].day_of_week) == (23, 5)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
