@@ -165,3 +165,27 @@ def standin_forecast(base: DataFrame) -> DataFrame:
     prev = F.lag(u, 1).over(by_site_step())
     first = F.row_number().over(by_site_step()) == 1
     return base.withColumn("u_pred", clip(F.when(first, u).otherwise(prev), 0.0, 1.0))
+
+
+def local_session_slots(sessions: DataFrame, sites: DataFrame,
+                        base_price: float = config.DEFAULTS.base_price) -> DataFrame:
+    """Session count, energy and flat revenue per site and *local* hour-of-week
+    slot, using each site's time zone (NULL or unknown site: UTC).
+
+    UTC slots put a morning peak in Berlin and one in Los Angeles in different
+    hours of the week; local slots line them up for pricing. The site table
+    has one row per site, so the lookup is a small join Spark broadcasts by
+    size.
+    """
+    from chargeflow.functions.timeparts import calendar_columns
+
+    zones = sites.select("site_id", "time_zone")
+    timed = sessions.filter(F.col("connect_ts").isNotNull()).drop("hour_of_day", "day_of_week", "is_weekend")
+    local = timed.join(zones, "site_id", "left").withColumns(
+        calendar_columns(F.col("connect_ts"), F.col("time_zone")))
+    return local.groupBy("site_id", "time_zone", "hour_of_day", "day_of_week", "is_weekend").agg(
+        F.count(F.lit(1)).alias("session_count"),
+        F.sum("kwh").alias("session_kwh"),
+        F.avg("kwh").alias("session_avg_kwh"),
+        (F.sum("kwh") * float(base_price)).alias("session_revenue"),
+    )

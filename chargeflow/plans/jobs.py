@@ -127,6 +127,13 @@ def session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.session_slots(inputs.cleaned_sessions(spark, data_dir))
 
 
+def local_session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session slots by each site's local hour of week."""
+    from chargeflow.sources.readers import read_charge_sites
+
+    return slots.local_session_slots(inputs.cleaned_sessions(spark, data_dir), read_charge_sites(spark, data_dir))
+
+
 def build_slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hour-of-week base and write it, replacing any earlier version."""
     path = write_overwrite(inputs.slot_base(spark, data_dir), workspace.fresh_path(spark, "slot_base"))

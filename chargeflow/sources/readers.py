@@ -59,3 +59,7 @@ def read_tariff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_advice_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "advice_replies"), schemas.ADVICE_REPLIES)
+
+
+def read_charge_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "charge_sites"), schemas.CHARGE_SITES)

@@ -160,3 +160,21 @@ def test_calendar_parts_in_a_site_time_zone(spark):
         assert (rows[0].hour_of_day, rows[0].day_of_week, rows[0].is_weekend) == (7, 6, 1)
         assert (rows[1].hour_of_day, rows[1].day_of_week) == (23, 5)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_local_session_slots_match_a_brute_force_count(spark, sf001):
+    import pandas as pd
+
+    from chargeflow.plans import jobs
+
+    got = {(r.site_id, r.hour_of_day, r.day_of_week): r.session_count
+           for r in jobs.local_session_slots(spark, sf001).collect()}
+    sessions = jobs.ingest_sessions(spark, sf001).toPandas()
+    sites = pd.read_parquet(f"{sf001}/charge_sites.parquet")
+    zone = dict(zip(sites.site_id, sites.time_zone))
+    want = {}
+    for row in sessions[sessions.connect_ts.notna()].itertuples():
+        when = pd.Timestamp(row.connect_ts).tz_localize("UTC").tz_convert(zone.get(row.site_id) or "UTC")
+        key = (row.site_id, when.hour, when.weekday())
+        want[key] = want.get(key, 0) + 1
+    assert got == want
