@@ -129,9 +129,9 @@ SCORECARD_COLUMNS = [
 def kpi_scorecard(outcomes: DataFrame, base: DataFrame, runs: DataFrame, align: str = "slot") -> DataFrame:
     """All nineteen KPIs side by side, one row per run with outcomes.
 
-    The four outcome-based KPIs share one joined input, so they are one
-    aggregate each over the same cached join; the two repricing KPIs scan the
-    slot base. Every piece has one row per run, so the final joins are small.
+    The four outcome-based KPIs are aggregates over the same join of outcomes
+    to slots; the two repricing KPIs scan the slot base. Every piece has one
+    row per run, so the final joins are small.
     """
     joined = outcomes_with_slots(outcomes, base, runs, align)
     parts = [revenue_gain(joined), utilization_change(joined), off_peak_uplift(base, runs),
