@@ -33,42 +33,66 @@ def outcomes_with_slots(outcomes: DataFrame, base: DataFrame, runs: DataFrame, a
     )
 
 
-def revenue_gain(joined: DataFrame) -> DataFrame:
-    """Revenue at the dynamic prices against the flat price, no demand response."""
+def _revenue_gain_parts():
     p, p0, v = F.col("p_new"), F.col("base_price"), F.col("total_volume")
-    agg = joined.groupBy("run_id").agg(F.sum(NINE * p * v).alias("new_revenue"),
-                                       F.sum(NINE * p0 * v).alias("old_revenue"))
+    aggs = [F.sum(NINE * p * v).alias("new_revenue"), F.sum(NINE * p0 * v).alias("old_revenue")]
     old, new = F.col("old_revenue"), F.col("new_revenue")
-    return agg.select("run_id", F.when(old > 0, 100.0 * (new - old) / old).otherwise(F.lit(0.0))
-                      .alias("revenue_gain_pct"), "new_revenue", "old_revenue")
+    finals = [F.when(old > 0, 100.0 * (new - old) / old).otherwise(F.lit(0.0)).alias("revenue_gain_pct"),
+              "new_revenue", "old_revenue"]
+    return aggs, finals
 
 
-def utilization_change(joined: DataFrame, elasticity: float = config.KPI_ELASTICITY) -> DataFrame:
+def _utilization_change_parts(elasticity: float = config.KPI_ELASTICITY):
     u = F.col("zone_utilization")
     after = T.elastic_utilization(u, F.col("p_new"), F.col("base_price"), elasticity)
-    agg = joined.groupBy("run_id").agg(F.avg(u).alias("utilization_before"), F.avg(after).alias("utilization_after"))
+    aggs = [F.avg(u).alias("utilization_before"), F.avg(after).alias("utilization_after")]
     b, a = F.col("utilization_before"), F.col("utilization_after")
-    return agg.select("run_id", "utilization_before", "utilization_after",
-                      F.when(b != 0, 100.0 * (a - b) / b).alias("utilization_change_pct"))
+    finals = ["utilization_before", "utilization_after",
+              F.when(b != 0, 100.0 * (a - b) / b).alias("utilization_change_pct")]
+    return aggs, finals
 
 
-def customer_response(joined: DataFrame, elasticity: float = config.KPI_ELASTICITY) -> DataFrame:
-    """Mean percent of sessions moved by the price change, and total sessions moved."""
+def _customer_response_parts(elasticity: float = config.KPI_ELASTICITY):
     p, p0, n = F.col("p_new"), F.col("base_price"), F.col("session_count").cast("double")
     moved = F.abs(elasticity * (p0 - p) / p0 * n)
     response = F.when((n == 0) | p.isNull(), F.lit(0.0)).otherwise(100.0 * moved / n)
-    return joined.groupBy("run_id").agg(F.avg(response).alias("customer_response_rate"),
-                                        F.sum(moved).alias("sessions_shifted_total"))
+    aggs = [F.avg(response).alias("customer_response_rate"), F.sum(moved).alias("sessions_shifted_total")]
+    return aggs, ["customer_response_rate", "sessions_shifted_total"]
 
 
-def pricing_efficiency(joined: DataFrame) -> DataFrame:
+def _pricing_efficiency_parts():
     p, v = F.col("p_new"), F.col("total_volume")
-    agg = joined.groupBy("run_id").agg(F.sum(NINE * p * v).alias("_new"), F.sum(NINE * v).alias("_kwh"),
-                                       F.first("base_price").alias("pricing_efficiency_baseline"))
+    aggs = [F.sum(NINE * p * v).alias("_new"), F.sum(NINE * v).alias("_kwh"),
+            F.first("base_price").alias("pricing_efficiency_baseline")]
     dyn = F.when(F.col("_kwh") != 0, F.col("_new") / F.col("_kwh")).otherwise(F.lit(0.0))
     base = F.col("pricing_efficiency_baseline")
-    return agg.select("run_id", "pricing_efficiency_baseline", dyn.alias("pricing_efficiency_dynamic"),
-                      (100.0 * (dyn - base) / base).alias("pricing_efficiency_improvement_pct"))
+    finals = ["pricing_efficiency_baseline", dyn.alias("pricing_efficiency_dynamic"),
+              (100.0 * (dyn - base) / base).alias("pricing_efficiency_improvement_pct")]
+    return aggs, finals
+
+
+def _per_run(joined: DataFrame, *parts) -> DataFrame:
+    aggs = [a for agg_list, _ in parts for a in agg_list]
+    finals = [f for _, final_list in parts for f in final_list]
+    return joined.groupBy("run_id").agg(*aggs).select("run_id", *finals)
+
+
+def revenue_gain(joined: DataFrame) -> DataFrame:
+    """Revenue at the dynamic prices against the flat price, no demand response."""
+    return _per_run(joined, _revenue_gain_parts())
+
+
+def utilization_change(joined: DataFrame, elasticity: float = config.KPI_ELASTICITY) -> DataFrame:
+    return _per_run(joined, _utilization_change_parts(elasticity))
+
+
+def customer_response(joined: DataFrame, elasticity: float = config.KPI_ELASTICITY) -> DataFrame:
+    """Mean percent of sessions moved by the price change, and total sessions moved."""
+    return _per_run(joined, _customer_response_parts(elasticity))
+
+
+def pricing_efficiency(joined: DataFrame) -> DataFrame:
+    return _per_run(joined, _pricing_efficiency_parts())
 
 
 def repriced_slots(base: DataFrame, runs: DataFrame) -> DataFrame:
@@ -83,38 +107,50 @@ def repriced_slots(base: DataFrame, runs: DataFrame) -> DataFrame:
         "u_after", T.elastic_utilization(u, F.col("p_sim"), t.base_price, t.epsilon)).drop("_regime")
 
 
-def off_peak_uplift(base: DataFrame, runs: DataFrame) -> DataFrame:
-    """Slots below the discount threshold before and after repricing (a negative
-    uplift means discounts lifted slots out of the off-peak band)."""
-    df = repriced_slots(base, runs)
+def _off_peak_parts():
     lo = F.col("low_threshold")
-    agg = runs.select("run_id").join(
-        df.groupBy("run_id").agg(F.count_if(F.col("zone_utilization") < lo).alias("off_peak_before"),
-                                 F.count_if(F.col("u_after") < lo).alias("off_peak_after")),
-        "run_id", "left").na.fill(0, ["off_peak_before", "off_peak_after"])
+    aggs = [F.count_if(F.col("zone_utilization") < lo).alias("off_peak_before"),
+            F.count_if(F.col("u_after") < lo).alias("off_peak_after")]
     b, a = F.col("off_peak_before"), F.col("off_peak_after")
-    return agg.select("run_id", b.cast("long").alias("off_peak_before"), a.cast("long").alias("off_peak_after"),
-                      (a - b).cast("long").alias("off_peak_uplift"),
-                      F.when(b != 0, 100.0 * (a - b) / b).otherwise(F.lit(0.0)).alias("off_peak_uplift_pct"))
+    finals = [b.cast("long").alias("off_peak_before"), a.cast("long").alias("off_peak_after"),
+              (a - b).cast("long").alias("off_peak_uplift"),
+              F.when(b != 0, 100.0 * (a - b) / b).otherwise(F.lit(0.0)).alias("off_peak_uplift_pct")]
+    return aggs, finals
 
 
-def wait_reduction(base: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mean estimated queue in peak slots (all slots when a site has none) before
-    and after repricing."""
-    df = repriced_slots(base, runs)
+def _wait_parts():
     peak = F.col("is_peak_hour") == 1
     q_before, q_after = T.queue_estimate(F.col("zone_utilization")), T.queue_estimate(F.col("u_after"))
-    agg = df.groupBy("run_id").agg(
-        F.count_if(peak).alias("_peaks"),
-        F.avg(F.when(peak, q_before)).alias("_pb"), F.avg(q_before).alias("_ab"),
-        F.avg(F.when(peak, q_after)).alias("_pa"), F.avg(q_after).alias("_aa"),
-    )
+    aggs = [F.count_if(peak).alias("_peaks"),
+            F.avg(F.when(peak, q_before)).alias("_pb"), F.avg(q_before).alias("_ab"),
+            F.avg(F.when(peak, q_after)).alias("_pa"), F.avg(q_after).alias("_aa")]
     has_peak = F.col("_peaks") > 0
     b = F.when(has_peak, F.col("_pb")).otherwise(F.col("_ab"))
     a = F.when(has_peak, F.col("_pa")).otherwise(F.col("_aa"))
-    return agg.select("run_id", b.alias("queue_before_peak"), a.alias("queue_after_peak"),
-                      (b - a).alias("queue_reduction"),
-                      F.when(b > 0, 100.0 * (b - a) / b).otherwise(F.lit(0.0)).alias("queue_reduction_pct"))
+    finals = [b.alias("queue_before_peak"), a.alias("queue_after_peak"), (b - a).alias("queue_reduction"),
+              F.when(b > 0, 100.0 * (b - a) / b).otherwise(F.lit(0.0)).alias("queue_reduction_pct")]
+    return aggs, finals
+
+
+def _repriced_per_run(base: DataFrame, runs: DataFrame, *parts) -> DataFrame:
+    """Per valid run over its site's repriced slots; runs whose site has no slots
+    keep a row (counts 0)."""
+    per_run = _per_run(repriced_slots(base, runs), *parts)
+    return runs.select("run_id").join(per_run, "run_id", "left")
+
+
+def off_peak_uplift(base: DataFrame, runs: DataFrame) -> DataFrame:
+    """Slots below the discount threshold before and after repricing (a negative
+    uplift means discounts lifted slots out of the off-peak band)."""
+    out = _repriced_per_run(base, runs, _off_peak_parts())
+    return out.na.fill({"off_peak_before": 0, "off_peak_after": 0, "off_peak_uplift": 0,
+                        "off_peak_uplift_pct": 0.0})
+
+
+def wait_reduction(base: DataFrame, runs: DataFrame) -> DataFrame:
+    """Mean estimated queue in peak slots (all slots when a site has none) before
+    and after repricing."""
+    return _per_run(repriced_slots(base, runs), _wait_parts())
 
 
 SCORECARD_COLUMNS = [
@@ -129,14 +165,12 @@ SCORECARD_COLUMNS = [
 def kpi_scorecard(outcomes: DataFrame, base: DataFrame, runs: DataFrame, align: str = "slot") -> DataFrame:
     """All nineteen KPIs side by side, one row per run with outcomes.
 
-    The four outcome-based KPIs are aggregates over the same join of outcomes
-    to slots; the two repricing KPIs scan the slot base. Every piece has one
-    row per run, so the final joins are small.
+    One aggregate over the join of outcomes to slots gives the four
+    outcome-based KPIs, and one over the repriced slots gives the off-peak and
+    waiting KPIs; both have one row per run, so the final join is small.
     """
     joined = outcomes_with_slots(outcomes, base, runs, align)
-    parts = [revenue_gain(joined), utilization_change(joined), off_peak_uplift(base, runs),
-             wait_reduction(base, runs), customer_response(joined), pricing_efficiency(joined)]
-    card = parts[0]
-    for part in parts[1:]:
-        card = card.join(part, "run_id")
-    return card.select(*SCORECARD_COLUMNS)
+    from_outcomes = _per_run(joined, _revenue_gain_parts(), _utilization_change_parts(),
+                             _customer_response_parts(), _pricing_efficiency_parts())
+    from_slots = _per_run(repriced_slots(base, runs), _off_peak_parts(), _wait_parts())
+    return from_outcomes.join(from_slots, "run_id").select(*SCORECARD_COLUMNS)
