@@ -131,3 +131,39 @@ def test_session_slot_counts_survive_restart(spark, scratch):
     kwh = {(r.site_id, r.hour_of_day, r.day_of_week): r.session_kwh for r in want}
     for r in got:
         assert r.session_kwh == pytest.approx(kwh[(r.site_id, r.hour_of_day, r.day_of_week)])
+
+
+def test_adaptive_tariff_stream_survives_restart(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from chargeflow.operators import backtest
+    from chargeflow.plans import inputs, streams, workspace
+    from chargeflow.streaming import tariffs as stream_tariffs
+
+    base = workspace.materialize(inputs.slot_base(spark, sf001), "slot_base")
+    runs = inputs.valid_runs(spark, sf001)
+    parsed = streams.backtest_advice(spark, sf001)
+    rows = workspace.materialize(backtest.backtest_inputs(base, runs, parsed), "forecast-rows")
+    feed = os.path.join(scratch, "feed")
+    paths = []
+    for block in range(0, 8):
+        path = os.path.join(feed, f"steps-{block:02d}")
+        rows.filter((F.col("step") >= 10 * block) & (F.col("step") < 10 * (block + 1))).coalesce(1) \
+            .write.parquet(path)
+        paths.append(path)
+    live, table, checkpoint = (os.path.join(scratch, n) for n in ("live", "table", "checkpoint"))
+
+    def start():
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", True).parquet(live)
+        return stream_tariffs.adaptive_tariff_stream(stream, table, checkpoint)
+
+    _run_in_installments(spark, paths, live, start)
+    got = {(r.run_id, r.step): r for r in spark.read.schema(backtest.OUTCOMES).parquet(table).collect()}
+    want = {(r.run_id, r.step): r for r in backtest.tariff_backtest(base, runs, parsed).collect()}
+    assert got.keys() == want.keys() and want
+    for key, row in want.items():
+        for c in ("regime", "p_new", "epsilon", "alpha", "beta", "revenue_gain_pct", "fallback_used",
+                  "tuning_fallback_used"):
+            a, b = got[key][c], row[c]
+            assert (a == pytest.approx(b)) if isinstance(b, float) else (a == b), (key, c)
