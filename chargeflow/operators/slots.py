@@ -109,11 +109,23 @@ def slot_session_ratios(base: DataFrame) -> DataFrame:
     )
 
 
-def slot_queue_estimate(base: DataFrame) -> DataFrame:
-    """Queue estimate per slot from utilization, and its site mean as the baseline queue."""
+def slot_queue_estimate(base: DataFrame, measured: str | None = None) -> DataFrame:
+    """Queue estimate per slot from utilization, and its site mean as the baseline queue.
+
+    With ``measured`` (a column of observed queue lengths) a slot uses the
+    observed value when it is positive and the estimate otherwise, and the
+    baseline is the site mean of the observed column.
+    """
     q = queue_estimate(F.col("zone_utilization"))
-    return base.select("site_id", "time_step", q.alias("queue_estimate")).withColumn(
-        "baseline_queue", F.avg("queue_estimate").over(Window.partitionBy("site_id"))
+    site = Window.partitionBy("site_id")
+    if measured is None:
+        return base.select("site_id", "time_step", q.alias("queue_estimate")).withColumn(
+            "baseline_queue", F.avg("queue_estimate").over(site))
+    observed = F.col(measured)
+    return base.select(
+        "site_id", "time_step",
+        F.when(observed > 0, observed).otherwise(q).alias("queue_estimate"),
+        F.avg(observed).over(site).alias("baseline_queue"),
     )
 
 

@@ -178,3 +178,15 @@ def test_local_session_slots_match_a_brute_force_count(spark, sf001):
         key = (row.site_id, when.hour, when.weekday())
         want[key] = want.get(key, 0) + 1
     assert got == want
+
+
+def test_queue_estimate_prefers_a_positive_measured_queue(spark):
+    observed = F.array(F.lit(3.0), F.lit(0.0), F.lit(None).cast("double"))
+    base = _base(spark, [0.7, 0.4, 0.9]).withColumn("peak_queue",
+                                                    F.element_at(observed, F.col("time_step") + 1))
+    plain = {r.time_step: r for r in slots.slot_queue_estimate(base).collect()}
+    assert plain[0].queue_estimate == pytest.approx(2.0) and plain[1].queue_estimate == 0.0
+    assert plain[0].baseline_queue == pytest.approx(2.0)
+    measured = {r.time_step: r for r in slots.slot_queue_estimate(base, "peak_queue").collect()}
+    assert [measured[t].queue_estimate for t in range(3)] == [3.0, 0.0, pytest.approx(4.0)]
+    assert measured[0].baseline_queue == pytest.approx(1.5)
