@@ -122,8 +122,10 @@ def run_test_rows(base: DataFrame, runs: DataFrame, forecast: DataFrame | None =
     on, with ``step`` counted from 0; runs with fewer than 10 test rows yield none.
 
     ``time_step`` already ranks a site's slots from 0, so the ordered split is a
-    filter, not a window. The slot side holds at most 168 rows per site; a site
-    with very many runs is a skewed join key that AQE splits at run time.
+    filter, not a window. The slot side holds at most 168 rows per site and is
+    normally a written table that Spark broadcasts by size, so a site with very
+    many runs needs no shuffle of the runs; when it is too large to broadcast,
+    AQE splits the skewed join partitions instead.
     ``forecast`` (site_id, time_step, u_pred) replaces the lagged stand-in.
     """
     with_pred = standin_forecast(base) if forecast is None else base.join(
