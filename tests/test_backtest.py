@@ -112,3 +112,30 @@ def test_model_beats_mean_on_held_out_slots(spark, sf001):
 
     out = jobs.model_beats_mean(spark, sf001).collect()
     assert out and sum(r.beats for r in out) > len(out) / 2
+
+
+def test_stratified_split_quotas_on_real_slots(spark, base):
+    import math
+    from collections import Counter
+
+    rows = splits.stratified_split(base).collect()
+    again = {(r.site_id, r.time_step): r.split for r in splits.stratified_split(base.repartition(3)).collect()}
+    assert {(r.site_id, r.time_step): r.split for r in rows} == again
+    us = {(r.site_id, r.time_step): r.zone_utilization for r in base.collect()}
+    by_site = {}
+    for r in rows:
+        by_site.setdefault(r.site_id, []).append(r)
+    for site, site_rows in by_site.items():
+        n = len(site_rows)
+        sizes = Counter(r.stratum for r in site_rows)
+        train = Counter(r.stratum for r in site_rows if r.split == "train")
+        assert sum(train.values()) == math.floor(n * 0.6)
+        floors = {s: math.floor(k * 0.6) for s, k in sizes.items()}
+        left = math.floor(n * 0.6) - sum(floors.values())
+        order = sorted(sizes, key=lambda s: (-(sizes[s] * 0.6 - floors[s]), -sizes[s], s))
+        want = {s: floors[s] + (1 if s in order[:left] else 0) for s in sizes}
+        assert {s: train.get(s, 0) for s in sizes} == want, site
+        for r in site_rows:
+            u = us[(site, r.time_step)]
+            assert r.stratum == ("low" if u is not None and u < 0.3 else "high" if u is not None and u > 0.8
+                                 else "mid")
