@@ -81,3 +81,48 @@ def test_discount_step_with_tuned_elasticity(spark):
     assert out.demand_shift == pytest.approx(0.000086, abs=1e-6)
     assert out.revenue_gain_pct == pytest.approx(-0.0243, abs=1e-4)
     assert out.reward == pytest.approx(3.6670, abs=1e-4)
+
+
+def test_python_step_matches_column_formulas(spark):
+    """The plain-Python step used by the adaptive loop prices and scores exactly
+    like the Column formulas, on random and edge inputs (seeded)."""
+    import random
+
+    from chargeflow.operators import stepper
+
+    rng = random.Random(7)
+    edges = [0.0, 0.36, 0.48, 0.5, 1.0, 1.3, None]
+    rows = []
+    for i in range(300):
+        lo = round(rng.uniform(0.1, 0.5), 3)
+        hi = round(rng.uniform(lo + 0.01, 0.95), 3)
+        floor_ = round(rng.uniform(5, 14), 2)
+        cap = round(rng.uniform(16, 30), 2)
+        p0 = round(rng.uniform(floor_, cap), 2)
+        u_pred = rng.choice(edges) if i % 5 == 0 else rng.uniform(0, 1.2)
+        u_actual = rng.choice(edges) if i % 7 == 0 else rng.uniform(0, 1.2)
+        volume = rng.choice([0.0, None, rng.uniform(0, 500)])
+        kwh = rng.choice([None, 0.0, rng.uniform(0, 900)])
+        rows.append((i, u_pred, u_actual, volume, kwh, p0, floor_, cap, lo, hi, rng.uniform(0.1, 5),
+                     rng.uniform(1, 10), rng.uniform(1, 10), rng.uniform(0, 0.5)))
+    schema = ("id int, u_pred double, u_actual double, total_volume double, session_kwh double, "
+              "base_price double, price_floor double, price_cap double, low_threshold double, "
+              "high_threshold double, epsilon double, alpha double, beta double, qb double")
+    df = spark.createDataFrame(rows, schema)
+    got = {r.id: r for r in tariffs.step_outcomes(df, Terms.from_columns(), F.col("qb")).collect()}
+    for row in rows:
+        (i, u_pred, u_actual, volume, kwh, p0, floor_, cap, lo, hi, eps, alpha, beta, qb) = row
+        s = stepper.RunSettings(p0, floor_, cap, lo, hi, eps, alpha, beta, 0.0, 0.0, qb)
+        st = stepper.RunState(epsilon=eps, alpha=alpha, beta=beta)
+        want = stepper.advance({"step": 0, "u_pred": u_pred, "u_actual": u_actual, "total_volume": volume,
+                                "session_kwh": kwh}, s, st)
+        r = got[i]
+        for col in ("regime", "p_new", "demand_shift", "revenue_baseline", "revenue_new", "revenue_gain_pct",
+                    "pricing_efficiency", "utilization_new", "q_actual", "reward"):
+            a, b = r[col], want[col]
+            if b is None or a is None:
+                assert a is None and b is None, (i, col, a, b)
+            elif isinstance(b, str):
+                assert a == b, (i, col)
+            else:
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-9), (i, col, a, b)
