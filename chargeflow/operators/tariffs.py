@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chargeflow import config
 from chargeflow.functions import tariff as T
-from chargeflow.functions.numeric import clip
 from chargeflow.functions.tariff import Terms
 from chargeflow.operators.slots import standin_forecast
 

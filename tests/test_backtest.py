@@ -1,8 +1,6 @@
 """The adaptive backtest against fixed-parameter outcomes, splits, KPI alignment
 and forecast accuracy."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
