@@ -8,9 +8,11 @@ machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
-import os
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +54,6 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     return spark.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local sessions."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,29 +80,36 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, on whatever file system the cluster uses."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Operators that run Python on executors (pandas UDFs, ``applyInPandas``)
-    call this. In a local session, whose Python workers do not share the
-    driver's import path, it zips the package into the shared folder and adds
-    it with ``addPyFile``, as ``--py-files`` would. On a cluster the package is
-    expected to be installed on every node (or passed with ``--py-files``), so
-    nothing is done there.
+    Jobs whose operators run Python on executors call this. It puts an archive
+    of the package into the shared folder and hands it to Spark, as
+    ``--py-files`` would. A package that already comes from an archive has been
+    handed over before.
     """
-    import shutil
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED or not sc.master.startswith("local"):
+    package_dir = Path(__file__).resolve().parent.parent
+    if sc.applicationId in _SHIPPED or not package_dir.is_dir():
         return
-    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = local_path(fresh_path(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "chargeflow"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="chargeflow")
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        for source in sorted(package_dir.rglob("*.py")):
+            z.write(source, source.relative_to(package_dir.parent))
+    path = f"{fresh_path(spark, 'pyfiles')}/chargeflow.zip"
+    write_bytes(spark, path, archive.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
