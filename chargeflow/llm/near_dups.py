@@ -56,25 +56,25 @@ def sketch(elements: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return registers(smallest)
 
 
-def likely_similarity(above: np.ndarray, below: np.ndarray, count_a: np.ndarray, count_b: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity given how many registers of A are above and below those of B.
+def likely_similarity(above: np.ndarray, below: np.ndarray, count_a: int, count_b: np.ndarray) -> np.ndarray:
+    """Most likely Jaccard similarity of set A with each B, given how many registers of A are above and below B's.
 
     The chance that A's register is the larger one is p(u - v J), with u and v the shares of the set sizes
     and p(x) = -log_b(1 - x (b - 1) / b). The likelihood is taken on a grid of 1/100.
     """
-    u = count_a / (count_a + count_b)
-    v = 1 - u
-    best, found = np.full(np.shape(u), -np.inf), np.zeros(np.shape(u))
+    out = np.zeros(len(above))
+    grid = np.arange(101)[:, None] / 100
     chance = lambda x: -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
-    for step in range(101):
-        j = step / 100
-        larger, smaller = chance(u - v * j), chance(v - u * j)
-        value = (above * np.log(larger) + below * np.log(smaller)
-                 + (REGISTERS - above - below) * np.log(np.maximum(1 - larger - smaller, 1e-12)))
-        value = np.where(j <= np.minimum(u / v, v / u) + 0.01, value, -np.inf)
-        better = value > best
-        best, found = np.where(better, value, best), np.where(better, j, found)
-    return found
+    for k in range(0, len(above), 5000):
+        part = slice(k, k + 5000)
+        u = count_a / (count_a + count_b[part])
+        v = 1 - u
+        larger, smaller = chance(u - v * grid), chance(v - u * grid)
+        value = (above[part] * np.log(larger) + below[part] * np.log(smaller)
+                 + (REGISTERS - above[part] - below[part]) * np.log(np.maximum(1 - larger - smaller, 1e-12)))
+        value[grid > np.minimum(u / v, v / u) + 0.01] = -np.inf
+        out[part] = value.argmax(axis=0) / 100
+    return out
 
 
 def reachable(n: int, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -183,10 +183,13 @@ def _candidate_links(members: DataFrame, least: float) -> DataFrame:
             def alike(front, rest):
                 hit = np.zeros(len(rest), bool)
                 for item in front:
-                    above = (own[item] > own[rest]).sum(axis=1)
-                    below = (own[item] < own[rest]).sum(axis=1)
-                    open_ = ~hit & (above + below < REGISTERS * (1.15 - least))
-                    hit[open_] = likely_similarity(above[open_], below[open_], sizes[item], sizes[rest[open_]]) >= least
+                    left = np.flatnonzero(~hit)
+                    if not len(left):
+                        break
+                    above = (own[item] > own[rest[left]]).sum(axis=1)
+                    below = (own[item] < own[rest[left]]).sum(axis=1)
+                    near = likely_similarity(above, below, sizes[item], sizes[rest[left]]) >= least
+                    hit[left[near]] = True
                 return hit
 
             yield _links(ids, reachable(len(ids), alike))
