@@ -61,7 +61,7 @@ def merge_in_rounds(runs: DataFrame, parts: int, fan: int, rounds: int, smallest
     for k in range(rounds):
         # the partitions whose places differ only in digit k deal their runs by digit k of the digest
         unit = fan ** k
-        number = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
+        number = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long")
         digit = F.floor(number / unit) % fan
         place = F.col("place") + (digit - F.floor(F.col("place") / unit) % fan) * unit
         runs = (runs.withColumn("place", place.cast("long"))
