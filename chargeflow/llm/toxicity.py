@@ -158,10 +158,13 @@ def places(starts: np.ndarray, ends: np.ndarray, after: int) -> np.ndarray:
 def window_logits(network: Network, inputs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The logit of every window and the number of its text."""
     starts, text = windows(first)
-    projected, out = network.project(inputs), np.zeros(len(starts))
-    for k in range(0, len(starts), 2048):
+    ends, out = first[text + 1], np.zeros(len(starts))
+    for k in range(0, len(starts), 2048):  # consecutive windows share their words
         part = slice(k, k + 2048)
-        out[part] = network.score(projected, places(starts[part], first[text[part] + 1], len(inputs)))[0]
+        low = starts[k]
+        high = min(starts[part][-1] + WINDOW, ends[part][-1])
+        projected = network.project(inputs[low:high])
+        out[part] = network.score(projected, places(starts[part] - low, ends[part] - low, high - low))[0]
     return out, text
 
 
@@ -178,10 +181,9 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 3)
     teaches = (random.random(len(toxic)) >= 0.25) & (words > 0)
     if not (toxic & teaches).any() or not (~toxic & teaches).any():
         return Scorer(network, 1e9, 1.0)
-    owner = np.repeat(np.arange(len(words)), words)
-    pairs = np.unique(owner[:, None] * np.int64(3 * BUCKETS) + inputs)
-    held, bucket = pairs // (3 * BUCKETS), pairs % (3 * BUCKETS)
-    share = [np.bincount(bucket[(teaches & side)[held]], minlength=3 * BUCKETS) for side in (toxic, ~toxic)]
+    share = np.zeros((2, 3 * BUCKETS))
+    for k in np.flatnonzero(teaches):
+        share[0 if toxic[k] else 1, np.unique(inputs[first[k]:first[k + 1]])] += 1
     odds = np.log((share[0] + 0.5) / ((toxic & teaches).sum() + 1)) - np.log((share[1] + 0.5) / ((~toxic & teaches).sum() + 1))
     odds = np.where(share[0] + share[1] >= 3, odds, 0)
     network.vectors[:, 0] = np.clip(odds, -1, 4) / 4
@@ -198,7 +200,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 3)
         chosen = np.concatenate((worst[teaches[text[worst]]],
                                  random.choice(clean, min(len(clean), 2 * int((~toxic & teaches).sum())), False)))
         balance = (~toxic[text[chosen]]).sum() / max(1, toxic[text[chosen]].sum())
-        for _ in range(max(epochs, 30_000 // len(chosen))):
+        for _ in range(epochs):
             random.shuffle(chosen)
             for k in range(0, len(chosen), 256):
                 own = chosen[k:k + 256]
