@@ -86,8 +86,8 @@ def token_counts_by_limit(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document by a network trained on labelled ones: doc_id, held_out, score, predicted."""
     docs = documents(spark, folder).select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out(4, 2))
-    scorer = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(4, 2))
+    scorer = toxicity.learn_toxicity(docs, labels)
     found = toxicity.score_toxicity(docs, scorer, drop=("text",))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
 

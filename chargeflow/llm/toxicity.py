@@ -245,16 +245,20 @@ def _cut(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(above + below) / 2, float(6 / max(spread, 1e-3))
 
 
-def learn_toxicity(docs: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = SAMPLE) -> Scorer:
-    """Train on about ``sample`` texts of each label, drawn by a hash; rows without a text or a label teach nothing.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id",
+                   sample: int = SAMPLE) -> Scorer:
+    """Train on the texts of about ``sample`` labels of each kind, drawn by a hash of the id.
 
-    Without texts of both labels all scores are about 0.
+    ``labels`` has the ids of ``docs`` and 0 or 1. Rows without a text or a label teach nothing. Without texts of both
+    kinds all scores are about 0.
     """
-    docs = (docs.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-            .where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= SAMPLE_BYTES)))
-    counts = {r["toxic"]: r["count"] for r in docs.groupBy("toxic").count().collect()}
+    labels = (labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic"))
+              .where(F.col("toxic").isin(0, 1)))
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, sample / counts.get(1, 1))).otherwise(min(1.0, sample / counts.get(0, 1)))
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share).toArrow()
+    few = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)  # about 2 * sample rows
+    drawn = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+             .where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(few), "doc_id").select("text", "toxic").toArrow())
     drawn = drawn.sort_by([("text", "ascending")]).combine_chunks()
     if not drawn.num_rows:
         return Scorer(Network(), 1e9, 1.0)

@@ -132,7 +132,7 @@ def test_toxicity(spark):
     assert ((scorer.texts(pa.array([text(x) for x in held])) >= toxicity.THRESHOLD) == held).mean() > 0.9
     scored = toxicity.score_toxicity(odd_documents(spark), scorer).collect()
     assert {r.score for r in scored if r.doc_id in (6, 7, 8)} == {0.0} and len(scored) == len(TEXTS)
-    nothing = toxicity.learn_toxicity(no_documents(spark).selectExpr("text", "1 AS toxic"))
+    nothing = toxicity.learn_toxicity(odd_documents(spark), no_documents(spark).selectExpr("doc_id", "1 AS toxic"))
     assert {r.predicted for r in toxicity.score_toxicity(odd_documents(spark), nothing).collect()} == {0}
 
 
