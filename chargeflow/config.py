@@ -81,7 +81,6 @@ CONVERGENCE_THETA_STEP = 0.01
 CONVERGENCE_U_STD = 0.15
 CONVERGENCE_U_MAX = 0.80
 CONVERGENCE_QUEUE_RATIO = 0.8
-MAX_STEPS = 1000
 
 # Splits and profiles.
 MIN_TEST_ROWS = 10

@@ -1,8 +1,8 @@
 """Decoding of adviser replies: find the JSON object, parse it strictly, and
 coerce proposed parameter changes.
 
-This is plain Python per reply; ``decode_replies`` runs it over Arrow batches
-in a pandas UDF. Spark's own JSON readers are too lenient here (``from_json``
+Column functions find the text that should hold the object, and only that text
+goes to the strict parser, over Arrow batches in a pandas UDF. Spark's own JSON readers are too lenient here (``from_json``
 accepts single quotes and ``try_parse_json`` accepts trailing text).
 """
 
@@ -25,18 +25,13 @@ class _Invalid(ValueError):
     pass
 
 
-def json_candidate(reply: str) -> str:
-    """The text that should hold the object: inside a ```json fence (or the first
-    ``` fence), then from the first '{' to the last '}' when both exist in order."""
-    text = reply
-    if "```json" in text:
-        text = text.split("```json", 1)[1].split("```", 1)[0]
-    elif "```" in text:
-        text = text.split("```", 2)[1]
-    start, end = text.find("{"), text.rfind("}")
-    if 0 <= start < end:
-        text = text[start:end + 1]
-    return text
+def object_text(reply: Column) -> Column:
+    """The text that should hold the object: what a json fence, or else the first
+    fence, encloses, and of that everything from the first to the last brace."""
+    fence = F.when(reply.contains("```json"), F.regexp_extract(reply, r"(?s)```json(.*?)(```|\z)", 1)).when(
+        reply.contains("```"), F.regexp_extract(reply, r"(?s)```(.*?)(```|\z)", 1)).otherwise(reply)
+    braces = F.regexp_extract(fence, r"(?s)\{.*\}", 0)
+    return F.when(braces != "", braces).otherwise(fence)
 
 
 def _reject_constant(name: str) -> float:
@@ -50,7 +45,7 @@ def strict_object(text: str) -> dict | None:
     duplicate keys win.
     """
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=float)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
@@ -82,20 +77,19 @@ def coerce_delta(value: object) -> float:
     return _number(value)
 
 
-def decode_reply(reply: str | None, kind: str | None) -> dict:
-    """Decode one reply into the fields of ``DECODED``."""
+def decode_object(text: str | None, kind: str | None) -> dict:
+    """Decode the object text of one reply into the fields of ``DECODED``."""
     out = {"ok": False, "has_regime": False, "regime": None, "rationale": None,
            "deltas_ok": False, "delta_epsilon": None, "delta_alpha": None, "delta_beta": None}
-    if reply is None:
-        return out
-    obj = strict_object(json_candidate(reply))
+    obj = None if text is None else strict_object(text)
     if obj is None:
         return out
     out["ok"] = True
     out["has_regime"] = "regime" in obj
     for key in ("regime", "rationale"):
         if isinstance(obj.get(key), str):
-            out[key] = obj[key]
+            # halves of a surrogate pair can't be stored as UTF-8
+            out[key] = obj[key].encode("utf-8", "replace").decode()
     if kind == "tuning":
         try:
             deltas = {k: coerce_delta(obj.get(k)) for k in DELTA_KEYS}
@@ -119,12 +113,12 @@ DECODED = StructType([
 
 
 @F.pandas_udf(DECODED)
-def _decode_batch(reply: pd.Series, kind: pd.Series) -> pd.DataFrame:
-    rows = [decode_reply(None if pd.isna(r) else r, None if pd.isna(k) else k)
-            for r, k in zip(reply, kind)]
+def _decode_batch(text: pd.Series, kind: pd.Series) -> pd.DataFrame:
+    rows = [decode_object(None if pd.isna(t) else t, None if pd.isna(k) else k)
+            for t, k in zip(text, kind)]
     return pd.DataFrame(rows, columns=DECODED.fieldNames())
 
 
 def decode_replies(reply: Column, kind: Column) -> Column:
     """Struct column of decoded reply fields (see ``DECODED``)."""
-    return _decode_batch(reply, kind)
+    return _decode_batch(object_text(reply), kind)

@@ -26,7 +26,9 @@ def parse_instant(text: Column) -> Column:
     zone. Anything else (blank, junk, naive times, impossible dates) is NULL.
     The weekday prefix of RFC 1123 is checked for shape only.
     """
-    iso = F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))
+    # +hhmm and +hh are offsets as well
+    full = F.regexp_replace(F.regexp_replace(text, r"(T.*[+-]\d\d)$", "$1:00"), r"(T.*[+-]\d\d)(\d\d)$", "$1:$2")
+    iso = F.try_to_timestamp(full, F.lit(ISO_INSTANT_PATTERN))
     rfc_body = F.regexp_extract(text, RFC1123_SHAPE, 1)
     rfc = F.try_to_timestamp(F.nullif(rfc_body, F.lit("")), F.lit(RFC1123_BODY_PATTERN))
     return F.coalesce(iso, rfc)

@@ -81,17 +81,16 @@ def _none(v):
     return None if pd.isna(v) else v
 
 
-def run_backtest(group: pd.DataFrame, window: int = config.CONVERGENCE_WINDOW,
-                 max_steps: int = config.MAX_STEPS) -> pd.DataFrame:
+def run_backtest(group: pd.DataFrame, window: int = config.CONVERGENCE_WINDOW) -> pd.DataFrame:
     """Advance one run through its test steps in order; stop after convergence."""
     group = group.sort_values("step")
     first = group.iloc[0]
     settings = RunSettings(**{k: float(first[k]) for k in _SETTINGS},
-                           q_baseline=_none(first["q_baseline"]), window=window, max_steps=max_steps)
+                           q_baseline=_none(first["q_baseline"]), window=window)
     state = RunState(epsilon=settings.epsilon, alpha=settings.alpha, beta=settings.beta,
                      window=deque(maxlen=window))
     records = []
-    for row in group.head(max_steps).to_dict("records"):
+    for row in group.to_dict("records"):
         rec = advance({k: _none(v) for k, v in row.items()}, settings, state)
         rec["run_id"] = int(first["run_id"])
         records.append(rec)
@@ -104,7 +103,7 @@ def run_backtest(group: pd.DataFrame, window: int = config.CONVERGENCE_WINDOW,
 
 
 def tariff_backtest(base: DataFrame, runs: DataFrame, parsed: DataFrame | None = None,
-                    window: int = config.CONVERGENCE_WINDOW, max_steps: int = config.MAX_STEPS,
+                    window: int = config.CONVERGENCE_WINDOW,
                     forecast: DataFrame | None = None) -> DataFrame:
     """Adaptive tariff per valid run: price each test step, score it, tune the
     parameters from advice or rules, and stop at convergence.
@@ -116,7 +115,7 @@ def tariff_backtest(base: DataFrame, runs: DataFrame, parsed: DataFrame | None =
     ship_package(base.sparkSession)
     inputs = backtest_inputs(base, runs, parsed, forecast)
     return inputs.groupBy("run_id").applyInPandas(
-        lambda pdf: run_backtest(pdf, window, max_steps), schema=OUTCOMES
+        lambda pdf: run_backtest(pdf, window), schema=OUTCOMES
     )
 
 

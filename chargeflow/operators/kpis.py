@@ -149,8 +149,8 @@ def off_peak_uplift(base: DataFrame, runs: DataFrame) -> DataFrame:
 
 def wait_reduction(base: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean estimated queue in peak slots (all slots when a site has none) before
-    and after repricing."""
-    return _per_run(repriced_slots(base, runs), _wait_parts())
+    and after repricing; NULL for runs whose site has no slots."""
+    return _repriced_per_run(base, runs, _wait_parts())
 
 
 SCORECARD_COLUMNS = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,13 +59,14 @@ def stratified_split(base: DataFrame, ratio: float = config.DEFAULTS.train_ratio
     """
     df = base.select("site_id", "time_step", stratum(F.col("zone_utilization")).alias("stratum"))
     site = Window.partitionBy("site_id")
+    share = F.lit(Decimal(str(ratio)))  # exact, so that equal remainders are equal
     sizes = df.groupBy("site_id", "stratum").agg(F.count(F.lit(1)).alias("size"))
     sizes = sizes.withColumns({
         "_n": F.sum("size").over(site),
-        "_exact": F.col("size") * F.lit(ratio),
+        "_exact": F.col("size").cast("decimal(18,0)") * share,
     }).withColumns({
         "_floor": F.floor("_exact").cast("long"),
-        "_train_total": F.floor(F.col("_n") * F.lit(ratio)).cast("long"),
+        "_train_total": F.floor(F.col("_n").cast("decimal(18,0)") * share).cast("long"),
     })
     sizes = sizes.withColumn("_frac", F.col("_exact") - F.col("_floor"))
     leftover = F.col("_train_total") - F.sum("_floor").over(site)

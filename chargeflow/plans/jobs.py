@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow import sources
+from chargeflow import config, sources
 from chargeflow.operators import (
     advice,
     backtest,
@@ -445,16 +445,16 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- demand model -----------------------------------------------------------------
 
-def _model_inputs(spark: SparkSession, data_dir: str):
+def _model_inputs(spark: SparkSession, data_dir: str, ratio: float = config.DEFAULTS.train_ratio):
     base = workspace.materialize(_base(spark, data_dir), "slot_base")
-    split = splits.ordered_split(base)
+    split = splits.ordered_split(base, ratio)
     feats = forecast.demand_features(base)
     train = feats.join(split.filter(F.col("split") == "train").select("site_id", "time_step"),
                        ["site_id", "time_step"])
     test_slots = base.join(split.filter(F.col("split") == "test").select("site_id", "time_step", "step"),
                            ["site_id", "time_step"])
     test = feats.join(test_slots.select("site_id", "time_step"), ["site_id", "time_step"])
-    model, _ = models.demand_model(spark, data_dir, train)
+    model, _ = models.demand_model(spark, data_dir, train, key_extra=f"ordered-{ratio}")
     return base, split, train, test, test_slots, model
 
 
@@ -489,10 +489,15 @@ def model_beats_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_tariff_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast-price-tune job: split, fit, predict the test steps, run the
-    adaptive backtest on the model's forecast and write the outcomes."""
-    base, _, _, test, test_slots, model = _model_inputs(spark, data_dir)
+    adaptive backtest on the model's forecast and write the outcomes.
+
+    One model serves all runs. It learns from the slots that come before every
+    run's test part, so each test step of each run has a forecast and none was
+    learned from."""
+    runs = _runs(spark, data_dir)
+    ratio = runs.agg(F.min("train_ratio")).first()[0] or config.DEFAULTS.train_ratio
+    base, _, _, test, test_slots, model = _model_inputs(spark, data_dir, ratio)
     predicted = forecast.predict_demand(model, test, test_slots).select("site_id", "time_step", "u_pred")
-    outcomes = backtest.tariff_backtest(base, _runs(spark, data_dir), _parsed(spark, data_dir),
-                                        forecast=predicted)
+    outcomes = backtest.tariff_backtest(base, runs, _parsed(spark, data_dir), forecast=predicted)
     path = write_overwrite(outcomes, workspace.fresh_path(spark, "outcomes"))
     return spark.read.parquet(path)

@@ -44,16 +44,19 @@ def read_session_json(spark: SparkSession, path: str, site_id: str | None = None
     applies, ids are read as text, and the result has the columns of the
     ``charge_sessions`` table, so ``clean_sessions`` applies unchanged (a
     missing station becomes 'unknown' there); no sessions give an empty table.
+    A file or line that can't be read, such as one cut short, gives a row of
+    nulls, which the quality report counts among the sessions without an id.
     """
     if lines:
-        rows = spark.read.schema(SESSION_RECORD).json(path).filter(F.col("sessionID").isNotNull())
+        rows = spark.read.schema(SESSION_RECORD).json(path)
     else:
         doc = spark.read.text(path, wholetext=True).select(F.trim("value").alias("doc"))
         as_array = F.from_json("doc", ArrayType(SESSION_RECORD))
         as_envelope = F.from_json("doc", StructType([StructField("sessions", ArrayType(SESSION_RECORD))]))
         records = doc.select(
             F.when(F.col("doc").startswith("["), as_array).otherwise(as_envelope["sessions"]).alias("records"))
-        rows = records.select(F.explode("records").alias("r")).select("r.*")
+        unreadable = F.array(F.lit(None).cast(SESSION_RECORD))
+        rows = records.select(F.explode(F.coalesce("records", unreadable)).alias("r")).select("r.*")
     return rows.select(
         F.col("sessionID").alias("session_id"),
         F.lit(site_id).cast("string").alias("site_id"),

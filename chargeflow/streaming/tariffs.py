@@ -123,7 +123,7 @@ def _advance_run(window: int):
             window=deque(maxlen=window))
         records = []
         for row in rows.to_dict("records"):
-            if st.converged or int(row["step"]) <= st.last_step or int(row["step"]) >= settings.max_steps:
+            if st.converged or int(row["step"]) <= st.last_step:
                 continue
             rec = advance({k: backtest._none(v) for k, v in row.items()}, settings, st)
             rec["run_id"] = int(key[0])

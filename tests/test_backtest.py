@@ -1,6 +1,8 @@
 """The adaptive backtest against fixed-parameter outcomes, splits, KPI alignment
 and forecast accuracy."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,7 +116,6 @@ def test_model_beats_mean_on_held_out_slots(spark, sf001):
 
 def test_stratified_split_quotas_on_real_slots(spark, base):
     import math
-    from collections import Counter
 
     rows = splits.stratified_split(base).collect()
     again = {(r.site_id, r.time_step): r.split for r in splits.stratified_split(base.repartition(3)).collect()}
@@ -130,10 +131,19 @@ def test_stratified_split_quotas_on_real_slots(spark, base):
         assert sum(train.values()) == math.floor(n * 0.6)
         floors = {s: math.floor(k * 0.6) for s, k in sizes.items()}
         left = math.floor(n * 0.6) - sum(floors.values())
-        order = sorted(sizes, key=lambda s: (-(sizes[s] * 0.6 - floors[s]), -sizes[s], s))
+        order = sorted(sizes, key=lambda s: (-(sizes[s] * 6 % 10), -sizes[s], s))
         want = {s: floors[s] + (1 if s in order[:left] else 0) for s in sizes}
         assert {s: train.get(s, 0) for s in sizes} == want, site
         for r in site_rows:
             u = us[(site, r.time_step)]
             assert r.stratum == ("low" if u is not None and u < 0.3 else "high" if u is not None and u > 0.8
                                  else "mid")
+
+
+def test_equal_remainders_go_to_the_larger_stratum(spark):
+    sizes = {0.1: 11, 0.5: 151, 0.9: 6}  # all remainders are 0.6; one place is left
+    us = [u for u, n in sizes.items() for _ in range(n)]
+    base = spark.createDataFrame([("s", k, u) for k, u in enumerate(us)],
+                                 "site_id string, time_step int, zone_utilization double")
+    train = Counter(r.stratum for r in splits.stratified_split(base).collect() if r.split == "train")
+    assert train == {"low": 6, "mid": 91, "high": 3}

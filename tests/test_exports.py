@@ -63,3 +63,15 @@ def test_wide_telemetry_csv(spark, scratch):
     assert zones == {101: 10, 102: 0}
     current = ingest.current_readings(tables["zone_readings"], tables["tick_clock"], tables["zone_info"])
     assert current.count() == 4
+
+
+def test_unreadable_exports_leave_a_row(spark, scratch):
+    # made-up exports: one cut short, one line without an id
+    with open(os.path.join(scratch, "cut.json"), "w") as f:
+        f.write('{"sessions": [{"sessionID": "1", "stationID": ')
+    assert [r.session_id for r in exports.read_session_json(spark, scratch).collect()] == [None]
+    lines = os.path.join(scratch, "lines")
+    os.makedirs(lines)
+    with open(os.path.join(lines, "a.json"), "w") as f:
+        f.write('{"stationID": "A"}\n{"sessionID": "2"}\n')
+    assert exports.read_session_json(spark, lines, lines=True).count() == 2

@@ -2,16 +2,30 @@
 
 import pytest
 
-from chargeflow.functions.replies import coerce_delta, decode_reply, json_candidate, strict_object
+from pyspark.sql import functions as F
 
+from chargeflow.functions.replies import coerce_delta, decode_replies
+from chargeflow.plans.workspace import ship_package
 
-def test_fenced_object_is_found():
+
+@pytest.fixture(scope="module")
+def decode_reply(spark):
+    ship_package(spark)
+
+    def decode(text, kind):
+        row = spark.createDataFrame([(text, kind)], "reply string, kind string")
+        return row.select(decode_replies(F.col("reply"), F.col("kind")).alias("d")).first().d.asDict()
+
+    return decode
+
+
+def test_fenced_object_is_found(decode_reply):
     text = 'Sure:\n```json\n{"regime": "surge", "rationale": "busy"}\n```\nthanks'
     out = decode_reply(text, "pricing")
     assert out["ok"] and out["regime"] == "surge" and out["rationale"] == "busy"
 
 
-def test_plain_fence_and_prose_wrapping():
+def test_plain_fence_and_prose_wrapping(decode_reply):
     assert decode_reply('```\n{"regime": "neutral"}\n```', "pricing")["regime"] == "neutral"
     assert decode_reply('Here is my view. {"regime": "discount"} Hope it helps.', "pricing")["ok"]
 
@@ -24,18 +38,17 @@ def test_plain_fence_and_prose_wrapping():
     '[1, 2]',
     '{"a": NaN}',
 ])
-def test_lenient_or_broken_text_gives_no_advice(text):
-    assert strict_object(json_candidate(text)) is None
+def test_lenient_or_broken_text_gives_no_advice(decode_reply, text):
     assert not decode_reply(text, "tuning")["ok"]
 
 
-def test_null_reply_and_missing_label():
+def test_null_reply_and_missing_label(decode_reply):
     assert not decode_reply(None, "pricing")["ok"]
     out = decode_reply('{"rationale": "x"}', "pricing")
     assert out["ok"] and not out["has_regime"] and out["regime"] is None
 
 
-def test_later_duplicate_keys_win():
+def test_later_duplicate_keys_win(decode_reply):
     assert decode_reply('{"regime": "surge", "regime": "discount"}', "pricing")["regime"] == "discount"
 
 
@@ -50,9 +63,21 @@ def test_delta_coercion_failures(value):
         coerce_delta(value)
 
 
-def test_tuning_reply_with_bad_delta_voids_the_proposal():
+def test_tuning_reply_with_bad_delta_voids_the_proposal(decode_reply):
     out = decode_reply('{"delta_epsilon": "abc", "delta_alpha": 0.02, "delta_beta": 0.0}', "tuning")
     assert out["ok"] and not out["deltas_ok"] and out["delta_alpha"] is None
     good = decode_reply('{"delta_epsilon": "0.2", "delta_alpha": [0.01]}', "tuning")
     assert good["deltas_ok"] and (good["delta_epsilon"], good["delta_alpha"], good["delta_beta"]) == (0.2, 0.01, 0.0)
     assert not decode_reply('{"regime": "surge"}', "pricing")["deltas_ok"]
+
+
+def test_fence_forms(decode_reply):
+    assert decode_reply('```\n{"a": 1}\n```\n```json\n{"regime": "surge"}\n```', "pricing")["regime"] == "surge"
+    assert decode_reply('```json {"regime": "surge"}', "pricing")["regime"] == "surge"
+    assert not decode_reply("```json```", "pricing")["ok"]
+
+
+def test_half_a_surrogate_pair_and_huge_numbers_end_no_job(decode_reply):
+    assert decode_reply('{"rationale": "busy \\ud83d"}', "pricing")["rationale"] == "busy ?"
+    huge = decode_reply('{"delta_epsilon": ' + "9" * 5000 + "}", "tuning")
+    assert huge["ok"] and not huge["deltas_ok"]

@@ -126,3 +126,13 @@ def test_python_step_matches_column_formulas(spark):
                 assert a == b, (i, col)
             else:
                 assert a == pytest.approx(b, rel=1e-9, abs=1e-9), (i, col, a, b)
+
+
+def test_offset_forms(spark):
+    from chargeflow.functions.timeparts import parse_instant
+
+    texts = ["2024-05-03T14:22:05+02:00", "2024-05-03T14:22:05+0200", "2024-05-03T14:22:05+02", "2024-05-03T12:22:05Z",
+             "2024-05-03T12:22:05"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    got = rows.select("k", F.unix_timestamp(parse_instant(F.col("t"))).alias("s")).orderBy("k").collect()
+    assert [r.s for r in got] == [1714738925] * 4 + [None]
