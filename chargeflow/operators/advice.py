@@ -11,7 +11,6 @@ from chargeflow.functions import tariff as T
 from chargeflow.functions.numeric import clip
 from chargeflow.functions.replies import decode_replies
 from chargeflow.functions.tariff import Terms
-from chargeflow.plans.workspace import ship_package
 
 PARSED_COLUMNS = ["reply_id", "run_id", "step", "kind", "ok", "regime", "rationale", "deltas_ok",
                   "delta_epsilon", "delta_alpha", "delta_beta"]
@@ -20,7 +19,6 @@ PARSED_COLUMNS = ["reply_id", "run_id", "step", "kind", "ok", "regime", "rationa
 def parse_advice(replies: DataFrame, keep_regime_key: bool = False) -> DataFrame:
     """One row per reply: whether it holds one strict JSON object, its label and
     rationale, and for tuning replies the coerced deltas."""
-    ship_package(replies.sparkSession)
     decoded = replies.withColumn("_d", decode_replies(F.col("reply"), F.col("kind")))
     cols = [F.col(c) for c in ("reply_id", "run_id", "step", "kind")]
     cols += [F.col(f"_d.{c}").alias(c) for c in PARSED_COLUMNS[4:]]
@@ -49,10 +47,23 @@ ARBITRATION_COLUMNS = ["run_id", "step", "u_pred", "rule_regime", "advised_regim
                        "regime", "p_new", "fallback_used"]
 
 
+def decide(u: F.Column, t: Terms, usable: F.Column, label: F.Column) -> tuple[F.Column, F.Column]:
+    """The regime of utilization ``u`` after advice, and whether the rule stood in for missing or unknown advice.
+
+    Advice overrides the rule only when the rule is unsure (confidence above 0.15) and the label is one of the
+    three regimes (exact text).
+    """
+    rule = T.regime(u, t)
+    confidence = T.rule_confidence(u, rule, t)
+    usable = F.coalesce(usable, F.lit(False))
+    known_label = F.coalesce(label.isin(*T.REGIMES), F.lit(False))
+    unsure = F.coalesce(confidence > config.ADVICE_CONFIDENCE_CUT, F.lit(False))
+    regime = F.when(usable & unsure & known_label, label).otherwise(rule)
+    return regime, ~usable | (unsure & ~known_label) | confidence.isNull()
+
+
 def arbitrate_advice(outcomes: DataFrame, runs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Regime and price per test step of advised runs: advice overrides the rule
-    only when the rule is unsure (confidence above 0.15) and the label is one of
-    the three regimes (exact text)."""
+    """Regime and price per test step of advised runs, as ``decide`` settles them."""
     advised_runs = runs.filter(F.col("advice_enabled")).select("run_id", *Terms.__dataclass_fields__)
     pricing = latest_advice(parsed, "pricing").select(
         "run_id", "step", "ok",
@@ -67,21 +78,15 @@ def arbitrate_advice(outcomes: DataFrame, runs: DataFrame, parsed: DataFrame) ->
     )
     u = F.col("u_pred")
     rule = T.regime(u, t)
-    rule_price = T.regime_price(rule, u, t)
-    conf = T.rule_confidence(u, rule, t)
-    usable = F.coalesce(F.col("ok"), F.lit(False))
-    label = F.col("label")
-    known_label = F.coalesce(label.isin(*T.REGIMES), F.lit(False))
-    rule_wins = conf.isNull() | (conf <= config.ADVICE_CONFIDENCE_CUT)
-    take_label = usable & ~rule_wins & known_label
-    return df.select(
+    regime, fallback = decide(u, t, F.col("ok"), F.col("label"))
+    return df.withColumns({"regime": regime, "fallback_used": fallback}).select(
         "run_id", "step", "u_pred",
         rule.alias("rule_regime"),
-        F.when(usable, label).alias("advised_regime"),
-        conf.alias("confidence"),
-        F.when(take_label, label).otherwise(rule).alias("regime"),
-        F.when(take_label, T.regime_price(label, u, t)).otherwise(rule_price).alias("p_new"),
-        (~usable | (~rule_wins & ~known_label) | conf.isNull()).alias("fallback_used"),
+        F.when(F.col("ok"), F.col("label")).alias("advised_regime"),
+        T.rule_confidence(u, rule, t).alias("confidence"),
+        "regime",
+        T.regime_price(F.col("regime"), u, t).alias("p_new"),
+        "fallback_used",
     )
 
 

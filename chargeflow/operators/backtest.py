@@ -2,121 +2,87 @@
 
 from __future__ import annotations
 
-from collections import deque
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from chargeflow import config
 from chargeflow.functions import tariff as T
-from chargeflow.operators.advice import latest_advice
-from chargeflow.operators.stepper import RunSettings, RunState, advance
-from chargeflow.operators.tariffs import run_test_rows
-from chargeflow.plans.workspace import ship_package
-
-_D, _I, _S, _B = DoubleType(), IntegerType(), StringType(), BooleanType()
-OUTCOMES = StructType(
-    [StructField("run_id", LongType()), StructField("step", _I), StructField("time_step", _I),
-     StructField("hour_of_day", _I), StructField("is_peak_hour", _I), StructField("regime", _S)]
-    + [StructField(c, _D) for c in (
-        "p_new", "u_pred", "u_actual", "q_pred", "q_actual", "demand_shift", "revenue_baseline",
-        "revenue_new", "revenue_gain_pct", "pricing_efficiency", "utilization_new", "reward",
-        "reward_revenue_component", "reward_utilization_component", "reward_congestion_component",
-        "epsilon", "alpha", "beta")]
-    + [StructField("fallback_used", _B), StructField("tuning_fallback_used", _B),
-       StructField("converged", _B)]
-)
-
-_SETTINGS = ["base_price", "price_floor", "price_cap", "low_threshold", "high_threshold", "epsilon",
-             "alpha", "beta", "learning_rate", "lr_decay"]
-
-
-def backtest_inputs(base: DataFrame, runs: DataFrame, parsed: DataFrame | None,
-                    forecast: DataFrame | None = None) -> DataFrame:
-    """Test rows of each valid run with its settings, baseline queue and the
-    latest usable advice for each step."""
-    rows = run_test_rows(base, runs, forecast).withColumn("u_actual", F.col("zone_utilization"))
-    rows = rows.withColumn(
-        "q_baseline", F.avg(T.queue_estimate(F.col("u_actual"))).over(Window.partitionBy("run_id"))
-    )
-    if parsed is not None:
-        advised = runs.filter(F.col("advice_enabled")).select("run_id")
-        pricing = latest_advice(parsed, "pricing").join(advised, "run_id").select(
-            "run_id", "step",
-            F.col("ok").alias("pricing_ok"),
-            F.when(F.col("has_regime"), F.col("regime")).otherwise(F.lit(T.NEUTRAL)).alias("pricing_label"),
-        )
-        tuning = latest_advice(parsed, "tuning").join(advised, "run_id").select(
-            "run_id", "step",
-            F.col("deltas_ok").alias("tuning_ok"),
-            F.col("delta_epsilon").alias("tuning_epsilon"),
-            F.col("delta_alpha").alias("tuning_alpha"),
-            F.col("delta_beta").alias("tuning_beta"),
-        )
-        rows = rows.join(pricing, ["run_id", "step"], "left").join(tuning, ["run_id", "step"], "left")
-    else:
-        rows = rows.withColumns({
-            "pricing_ok": F.lit(None).cast("boolean"), "pricing_label": F.lit(None).cast("string"),
-            "tuning_ok": F.lit(None).cast("boolean"), "tuning_epsilon": F.lit(None).cast("double"),
-            "tuning_alpha": F.lit(None).cast("double"), "tuning_beta": F.lit(None).cast("double"),
-        })
-    return rows.select(
-        "run_id", "step", "time_step", "hour_of_day", "is_peak_hour", "u_pred", "u_actual",
-        "total_volume", "session_kwh", "q_baseline", *_SETTINGS,
-        "pricing_ok", "pricing_label", "tuning_ok", "tuning_epsilon", "tuning_alpha", "tuning_beta",
+from chargeflow.functions.tariff import Terms
+from chargeflow.operators import tuning
+from chargeflow.operators.advice import decide, latest_advice
+from chargeflow.operators.tariffs import FIXED_OUTCOME_COLUMNS, run_test_rows, step_outcomes
+
+OUTCOME_COLUMNS = [*FIXED_OUTCOME_COLUMNS, "tuning_fallback_used", "converged"]
+INPUT_COLUMNS = [
+    "run_id", "step", "time_step", "hour_of_day", "is_peak_hour", "u_pred", "u_actual", "total_volume", "session_kwh",
+    "q_pred", "q_actual", "q_baseline", *Terms.__dataclass_fields__, "learning_rate", "lr_decay", "decided_regime",
+    "fallback_used", "tuning_epsilon", "tuning_alpha", "tuning_beta",
+]
+
+
+def backtest_inputs(base: DataFrame, runs: DataFrame, parsed: DataFrame, forecast: DataFrame | None = None,
+                    measured: str | None = None) -> DataFrame:
+    """Test rows of each valid run with its settings, queues, decided regime and usable tuning advice.
+
+    ``forecast`` (site_id, time_step, u_pred) replaces the lagged stand-in, and the slot's queue proxy is then the
+    predicted queue. ``measured`` names a column of ``base`` with observed queues: a step uses it when it is positive
+    and the slot's queue proxy otherwise, and its mean is the run's baseline.
+    """
+    u_pred, u_actual, proxy = F.col("u_pred"), F.col("zone_utilization"), F.col("queue_length_proxy")
+    queue = T.queue_estimate(u_actual)
+    observed = queue if measured is None else F.col(measured)
+    rows = run_test_rows(base, runs, forecast).withColumns({
+        "u_actual": u_actual,
+        "q_pred": T.queue_estimate(u_pred) if forecast is None else proxy,
+        "q_actual": queue if measured is None else F.when(observed > 0, observed).otherwise(proxy),
+        "q_baseline": F.avg(observed).over(Window.partitionBy("run_id")),
+    })
+    advised = runs.filter(F.col("advice_enabled")).select("run_id")
+    pricing = latest_advice(parsed, "pricing").join(advised, "run_id").select(
+        "run_id", "step", "ok", F.when(F.col("has_regime"), F.col("regime")).otherwise(F.lit(T.NEUTRAL)).alias("label"))
+    deltas = latest_advice(parsed, "tuning").filter("deltas_ok").join(advised, "run_id").select(
+        "run_id", "step", *[F.col(f"delta_{name}").alias(f"tuning_{name}") for name in tuning.THETA])
+    regime, fallback = decide(u_pred, Terms.from_columns(), F.col("ok"), F.col("label"))
+    return (
+        rows.join(pricing, ["run_id", "step"], "left").join(deltas, ["run_id", "step"], "left")
+        .withColumns({"decided_regime": regime, "fallback_used": fallback}).select(*INPUT_COLUMNS)
     )
 
 
-def _none(v):
-    return None if pd.isna(v) else v
-
-
-def run_backtest(group: pd.DataFrame, window: int = config.CONVERGENCE_WINDOW) -> pd.DataFrame:
-    """Advance one run through its test steps in order; stop after convergence."""
-    group = group.sort_values("step")
-    first = group.iloc[0]
-    settings = RunSettings(**{k: float(first[k]) for k in _SETTINGS},
-                           q_baseline=_none(first["q_baseline"]), window=window)
-    state = RunState(epsilon=settings.epsilon, alpha=settings.alpha, beta=settings.beta,
-                     window=deque(maxlen=window))
-    records = []
-    for row in group.to_dict("records"):
-        rec = advance({k: _none(v) for k, v in row.items()}, settings, state)
-        rec["run_id"] = int(first["run_id"])
-        records.append(rec)
-        if state.converged:
-            break
-    out = pd.DataFrame.from_records(records, columns=OUTCOMES.fieldNames())
-    for c in ("step", "time_step", "hour_of_day", "is_peak_hour"):
-        out[c] = out[c].astype("Int32")
-    return out
-
-
-def tariff_backtest(base: DataFrame, runs: DataFrame, parsed: DataFrame | None = None,
-                    window: int = config.CONVERGENCE_WINDOW,
-                    forecast: DataFrame | None = None) -> DataFrame:
-    """Adaptive tariff per valid run: price each test step, score it, tune the
-    parameters from advice or rules, and stop at convergence.
-
-    Runs are independent, so each run is one group of ``applyInPandas`` (at most
-    one row per test slot); parallelism comes from the number of runs.
-    ``forecast`` (site_id, time_step, u_pred) replaces the lagged stand-in.
+def tuned_schema(inputs: DataFrame) -> StructType:
+    return StructType([*inputs.schema.fields]).add("converged", "boolean")
+
+
+def score_tuned(tuned: DataFrame) -> DataFrame:
+    """Price and score tuned rows, each under its own parameters."""
+    scored = step_outcomes(tuned, Terms.from_columns(), F.col("q_baseline"), F.col("decided_regime"), F.col("q_actual"))
+    ruled = F.when(F.col("step") >= config.HISTORY_LENGTH - 1, F.col("tuning_epsilon").isNull())
+    return scored.withColumn("tuning_fallback_used", ruled)
+
+
+def tuned_steps(inputs: DataFrame, runs: DataFrame, window: int = config.CONVERGENCE_WINDOW,
+                runs_per_group: int = 500) -> DataFrame:
+    """All rows of ``backtest_inputs`` up to each run's convergence, with the parameters in force.
+
+    Runs are dealt by hash to groups of about ``runs_per_group``, and a group advances its runs together. A run has
+    at most one row per slot of the week, so groups stay small however many runs there are.
     """
-    ship_package(base.sparkSession)
-    inputs = backtest_inputs(base, runs, parsed, forecast)
-    return inputs.groupBy("run_id").applyInPandas(
-        lambda pdf: run_backtest(pdf, window), schema=OUTCOMES
-    )
+    schema = tuned_schema(inputs)
+
+    def advance(rows):
+        return tuning.tune(rows, window)[schema.names]
+
+    group = F.pmod(F.xxhash64("run_id"), F.lit(runs.count() // runs_per_group + 1))
+    return inputs.groupBy(group.alias("run_group")).applyInPandas(advance, schema)
+
+
+def tariff_backtest(base: DataFrame, runs: DataFrame, parsed: DataFrame, window: int = config.CONVERGENCE_WINDOW,
+                    forecast: DataFrame | None = None, measured: str | None = None) -> DataFrame:
+    """Adaptive tariff per valid run: price each test step, score it, tune the parameters from advice or rules, and
+    stop at convergence. ``forecast`` and ``measured`` are those of ``backtest_inputs``."""
+    inputs = backtest_inputs(base, runs, parsed, forecast, measured)
+    return score_tuned(tuned_steps(inputs, runs, window)).select(*OUTCOME_COLUMNS, "q_baseline")
 
 
 def final_parameters(outcomes: DataFrame) -> DataFrame:
@@ -150,12 +116,12 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
 
 
 def outcome_trajectory(outcomes: DataFrame, max_steps: int = 168) -> DataFrame:
-    """The first ``max_steps`` steps of each run in order, for trajectory charts."""
+    """The first ``max_steps`` steps of each run, for trajectory charts."""
     return outcomes.filter(F.col("step") < max_steps).select(
         "run_id", "step", "p_new", "regime", "epsilon", "alpha", "beta", "revenue_gain_pct",
         (F.col("revenue_gain_pct") >= 0).alias("gain_nonnegative"),
         (F.col("u_pred") * 100.0).alias("u_pred_pct"),
-    ).orderBy("run_id", "step")
+    )
 
 
 def advice_coverage(arbitration: DataFrame, guarded: DataFrame) -> DataFrame:

@@ -34,12 +34,12 @@ class BoostingParams:
 
 
 def demand_features(base: DataFrame, include_target: bool = False) -> DataFrame:
-    """The model's features as an array of doubles (NULL -> 0) and the target u.
+    """Those of the model's features that the slots have, as an array of doubles (NULL -> 0), and the target u.
 
     With ``include_target`` the target is appended as a thirteenth feature, which
     leaks the answer and only serves to reproduce an in-sample fit.
     """
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES]
+    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES if c in base.columns]
     if include_target:
         cols.append(F.coalesce(F.col("zone_utilization"), F.lit(0.0)))
     return base.select("site_id", "time_step", F.array(*cols).alias("features"),
@@ -68,7 +68,7 @@ def fitted_rows(model: PipelineModel, train_features: DataFrame) -> DataFrame:
     err = F.col("prediction") - F.col("target")
     return scored.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("train_rows"),
-        F.lit(len(FEATURES)).alias("features"),
+        F.max(F.size("features")).alias("features"),
         F.sqrt(F.avg(err * err)).alias("train_rmse"),
     )
 

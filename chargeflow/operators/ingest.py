@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def clean_sessions(raw: DataFrame) -> DataFrame:
     return parsed.withColumns(calendar_columns(F.col("connect_ts"))).select(*SESSION_COLUMNS)
 
 
+def in_local_time(sessions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Cleaned sessions with ``local_ts``, the wall-clock time of connection at the site, and calendar parts from it.
+
+    Sites without an IANA zone name, and sessions of unknown sites, keep UTC.
+    """
+    zone = F.when(F.col("time_zone").isin(*sorted(available_timezones())), F.col("time_zone")).otherwise("UTC")
+    zones = sites.select("site_id", zone.alias("_zone"))
+    local = sessions.join(zones, "site_id", "left").withColumn(
+        "local_ts", F.from_utc_timestamp("connect_ts", F.coalesce("_zone", F.lit("UTC"))))
+    return local.withColumns(calendar_columns(F.col("local_ts"))).drop("_zone")
+
+
 def session_quality_report(raw: DataFrame) -> DataFrame:
     """Per site: raw rows, rows cleaning drops or defaults, unusable times, reversed
     sessions, and rows whose id is repeated anywhere in the table.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow import config
@@ -174,3 +174,41 @@ def kpi_scorecard(outcomes: DataFrame, base: DataFrame, runs: DataFrame, align:
                              _customer_response_parts(), _pricing_efficiency_parts())
     from_slots = _per_run(repriced_slots(base, runs), _off_peak_parts(), _wait_parts())
     return from_outcomes.join(from_slots, "run_id").select(*SCORECARD_COLUMNS)
+
+
+def tariff_scorecard(tariff: str, outcomes: DataFrame, base: DataFrame, runs: DataFrame) -> DataFrame:
+    """``kpi_scorecard`` of one kind of outcomes, with the parameters in force on each run's last step.
+
+    Those parameters also reprice the slots for the off-peak and waiting KPIs.
+    """
+    last = outcomes.groupBy("run_id").agg(F.max_by(F.struct("epsilon", "alpha", "beta"), "step").alias("last"))
+    final = runs.drop("epsilon", "alpha", "beta").join(last.select("run_id", "last.*"), "run_id")
+    return kpi_scorecard(outcomes, base, final).join(
+        final.select("run_id", "epsilon", "alpha", "beta"), "run_id"
+    ).select("run_id", F.lit(tariff).alias("tariff"), "epsilon", "alpha", "beta", *SCORECARD_COLUMNS[1:])
+
+
+def site_run_comparison(base: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs of each site ranked by revenue gain over all of the site's slots.
+
+    Runs test different slots, so each is scored on every slot of its site. Gains are compared to six decimals, and
+    equal gains share a rank. Runs are requests that people make, so one site's runs fit a window partition.
+    """
+    t = Terms.from_columns()
+    u = F.col("zone_utilization")
+    priced = (
+        runs.select("run_id", "site_id", *Terms.__dataclass_fields__)
+        .join(base.select("site_id", "time_step", "zone_utilization"), "site_id")
+        .withColumn("_regime", T.regime(u, t))
+        .select("run_id", F.col("time_step").alias("step"), "time_step",
+                T.regime_price(F.col("_regime"), u, t).alias("p_new"))
+    )
+    site = Window.partitionBy("site_id")
+    ranked = kpi_scorecard(priced, base, runs).join(
+        runs.select("run_id", "site_id", *Terms.__dataclass_fields__), "run_id")
+    return ranked.withColumn("_gain", F.round("revenue_gain_pct", 6)).select(
+        "site_id", "run_id", F.rank().over(site.orderBy(F.desc("_gain"))).alias("rank"),
+        F.count(F.lit(1)).over(site).alias("runs"), "revenue_gain_pct", "utilization_change_pct",
+        "off_peak_uplift_pct", "queue_reduction_pct", "customer_response_rate", "pricing_efficiency_dynamic",
+        *Terms.__dataclass_fields__,
+    )

@@ -47,18 +47,23 @@ def session_peak_hours(sessions: DataFrame, q: float = config.PEAK_QUANTILE) ->
 
 def session_slots(sessions: DataFrame, base_price: float = config.DEFAULTS.base_price) -> DataFrame:
     """Per slot: session count, total and mean kWh, peak-hour flag and flat revenue."""
-    timed = sessions.filter(F.col("connect_ts").isNotNull())
-    peaks = session_peak_hours(timed).select("site_id", "hour_of_day", F.lit(1).alias("_peak"))
-    per_slot = timed.groupBy(*SLOT).agg(
+    per_slot = sessions.filter(F.col("connect_ts").isNotNull()).groupBy(*SLOT).agg(
         F.count(F.lit(1)).alias("session_count"),
         F.sum("kwh").alias("session_kwh"),
         F.avg("kwh").alias("session_avg_kwh"),
     )
-    # At most 24 peak rows per site: Spark broadcasts this side from its size estimate.
-    return per_slot.join(peaks, ["site_id", "hour_of_day"], "left").select(
+    # The peak hours of session_peak_hours, from the slots' counts: each hour's total enters the quantile once.
+    hour = Window.partitionBy("site_id", "hour_of_day")
+    timed = per_slot.withColumns({
+        "_sessions": F.sum("session_count").over(hour),
+        "_first": F.row_number().over(hour.orderBy("day_of_week")) == 1,
+    })
+    hourly = F.when(F.col("_first"), F.col("_sessions"))
+    threshold = F.percentile(hourly, config.PEAK_QUANTILE).over(Window.partitionBy("site_id"))
+    return timed.withColumn("_threshold", threshold).select(
         *SLOT,
         weekend_flag(F.col("day_of_week")).alias("is_weekend"),
-        F.coalesce(F.col("_peak"), F.lit(0)).alias("is_peak_hour"),
+        (F.col("_sessions") >= F.col("_threshold")).cast("int").alias("is_peak_hour"),
         "session_count",
         "session_kwh",
         "session_avg_kwh",

@@ -17,13 +17,14 @@ def classify_regimes(base: DataFrame, terms: Terms | None = None) -> DataFrame:
                        T.regime(F.col("zone_utilization"), t).alias("regime"))
 
 
-def with_prices(df: DataFrame, u: str, t: Terms, prefix: str = "") -> DataFrame:
+def with_prices(df: DataFrame, u: str, t: Terms, prefix: str = "", decided: F.Column | None = None) -> DataFrame:
     """Adds regime, price, shift, volume units and flat and dynamic revenue for
     utilization column ``u``, one stage per projection so each term is built
-    from the columns of the stage before instead of re-expanding its inputs."""
+    from the columns of the stage before instead of re-expanding its inputs.
+    ``decided`` is a regime chosen otherwise than by the thresholds."""
     reg, price, shift = prefix + "regime", prefix + "price", prefix + "shift"
     return (
-        df.withColumn(reg, T.regime(F.col(u), t))
+        df.withColumn(reg, T.regime(F.col(u), t) if decided is None else decided)
         .withColumns({
             price: T.regime_price(F.col(reg), F.col(u), t),
             "volume_units": T.volume_units(F.col("total_volume"), F.col("session_kwh")),
@@ -72,13 +73,15 @@ def slot_tariffs(base: DataFrame, params: config.TariffParams = config.DEFAULTS)
     )
 
 
-def step_outcomes(df: DataFrame, t: Terms, q_baseline: F.Column) -> DataFrame:
+def step_outcomes(df: DataFrame, t: Terms, q_baseline: F.Column, decided: F.Column | None = None,
+                  q_actual: F.Column | None = None) -> DataFrame:
     """Price on ``u_pred`` and score against ``u_actual``: the per-step economics.
 
-    ``df`` carries u_pred, u_actual, total_volume and session_kwh.
+    ``df`` carries u_pred, u_actual, total_volume and session_kwh. Regimes come
+    from the thresholds and queues from utilization unless given.
     """
-    priced = with_prices(df, "u_pred", t, prefix="_").withColumns({
-        "q_actual": T.queue_estimate(F.col("u_actual")),
+    priced = with_prices(df, "u_pred", t, prefix="_", decided=decided).withColumns({
+        "q_actual": T.queue_estimate(F.col("u_actual")) if q_actual is None else q_actual,
         "_qb": q_baseline,
     })
     out = priced.withColumnsRenamed({

@@ -34,31 +34,14 @@ def zone_pressure(current: DataFrame) -> DataFrame:
     })
 
 
-def rolling_zone_volume(current: DataFrame, ticks: int = config.ROLLING_TICKS,
-                        bucket_ticks: int = 4096) -> DataFrame:
+def rolling_zone_volume(current: DataFrame, ticks: int = config.ROLLING_TICKS) -> DataFrame:
     """Mean non-NULL volume of the zone's readings with tick in [tick - 35, tick].
 
-    The window is partitioned by zone and a block of ``bucket_ticks`` ticks.
-    Rows within ``ticks - 1`` ticks of a later block are also sent to that
-    block as look-back rows, which are dropped after the window. A zone's
-    history then spreads over many tasks however long it is, at the cost of
-    under 1% extra rows with the default block.
+    A zone has one reading a tick, about 105,000 a year, so its history is a small window partition. Readings that
+    come partitioned by zone aren't shuffled again.
     """
-    reach = ticks - 1
-    spans = -(-reach // bucket_ticks)  # later blocks a row can be look-back for
-    block = F.floor(F.col("tick") / F.lit(bucket_ticks))
-    shifted = current.withColumn("_home", block).withColumn(
-        "_offset", F.explode(F.sequence(F.lit(0), F.lit(spans))))
-    target = F.col("_home") + F.col("_offset")
-    rows = shifted.filter(
-        (F.col("_offset") == 0) | (F.col("tick") >= target * F.lit(bucket_ticks) - F.lit(reach))
-    ).withColumn("_block", target)
-    frame = Window.partitionBy("zone_id", "_block").orderBy("tick").rangeBetween(-reach, 0)
-    return (
-        rows.withColumn("rolling_3h_volume", F.avg("volume").over(frame))
-        .filter(F.col("_offset") == 0)
-        .drop("_home", "_offset", "_block")
-    )
+    frame = Window.partitionBy("zone_id").orderBy("tick").rangeBetween(-(ticks - 1), 0)
+    return current.withColumn("rolling_3h_volume", F.avg("volume").over(frame))
 
 
 def blended_tick_utilization(zone_util: DataFrame) -> DataFrame:
@@ -212,3 +195,12 @@ def telemetry_profile(current: DataFrame) -> DataFrame:
     """
     hourly = hourly_utilization(blended_tick_utilization(zone_utilization(current)))
     return telemetry_slots(slot_utilization(hourly), volume_occupancy_profile(rolling_zone_volume(current)))
+
+
+def measured_queues(current: DataFrame) -> DataFrame:
+    """Per slot, the largest number of cars waiting at the site in any tick: those above capacity, over all zones."""
+    waiting = F.when(F.col("charger_count") > 0, F.greatest(F.col("occupancy") - F.col("charger_count"), F.lit(0.0)))
+    known = F.when(F.col("occupancy").isNotNull(), waiting)
+    per_tick = current.filter(F.col("ts").isNotNull()).groupBy(*SLOT, "tick").agg(
+        F.sum(F.coalesce(known, F.lit(0.0))).alias("queue"))
+    return per_tick.groupBy(*SLOT).agg(F.max("queue").alias("q_measured"))

@@ -13,9 +13,11 @@ def cleaned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.clean_sessions(sources.read_charge_sessions(spark, data_dir))
 
 
-def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_readings(spark: SparkSession, data_dir: str, by_zone: bool = False) -> DataFrame:
+    """Current readings. ``by_zone`` shuffles them by zone, once for the de-duplication and all zone windows."""
+    readings = sources.read_zone_readings(spark, data_dir)
     return ingest.current_readings(
-        sources.read_zone_readings(spark, data_dir),
+        readings.repartition("zone_id") if by_zone else readings,
         sources.read_tick_clock(spark, data_dir),
         sources.read_zone_info(spark, data_dir),
     )
@@ -28,18 +30,24 @@ def zone_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-site hour-of-week base from raw sessions and telemetry.
 
-    The current readings feed two passes of the telemetry profile, so they are
-    written once to the shared work folder (the de-duplicating shuffle then
-    runs once); the base itself, at most 168 rows per site, is written too, so
-    the jobs that use it several times read it instead of recomputing it.
+    The base, at most 168 rows per site, is written to the shared work folder, so the jobs that use it several times
+    read it instead of recomputing it.
     """
-    current = workspace.materialize(current_readings(spark, data_dir), "current-readings")
     base = slots.build_slot_base(
         slots.session_slots(cleaned_sessions(spark, data_dir)),
-        telemetry.telemetry_profile(current),
+        telemetry.telemetry_profile(current_readings(spark, data_dir, by_zone=True)),
     )
     return workspace.materialize(base, "slot-base")
 
 
+def local_slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot base by local hour of week. The telemetry clock shows local time already."""
+    sessions = ingest.in_local_time(cleaned_sessions(spark, data_dir), sources.read_charge_sites(spark, data_dir))
+    return slots.build_slot_base(
+        slots.session_slots(sessions),
+        telemetry.telemetry_profile(current_readings(spark, data_dir, by_zone=True)),
+    )
+
+
 def valid_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.valid_runs(sources.read_tariff_runs(spark, data_dir))

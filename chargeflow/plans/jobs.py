@@ -20,17 +20,19 @@ from chargeflow.operators import (
     splits,
     tariffs,
     telemetry,
+    usage,
 )
 from chargeflow.plans import inputs, models, workspace
-from chargeflow.sources import write_ignore, write_overwrite
+from chargeflow.sources import write_table
 
 
 # ---- ingest -------------------------------------------------------------------
 
 def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw session exports and write them; an existing output is left as is."""
-    path = write_ignore(inputs.cleaned_sessions(spark, data_dir), workspace.fresh_path(spark, "sessions"))
-    return spark.read.parquet(path)
+    """Clean raw session exports and write them; existing output of the same exports is left as is."""
+    exports = workspace.fingerprint(spark, data_dir, ("charge_sessions",))
+    table = workspace.table_folder(spark, data_dir, f"sessions-{exports}")
+    return spark.read.parquet(write_table(inputs.cleaned_sessions(spark, data_dir), table, keep_existing=True))
 
 
 def session_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +44,9 @@ def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     from chargeflow.functions.timeparts import utc_date
 
     current = inputs.current_readings(spark, data_dir).withColumn("reading_date", utc_date(F.col("ts")))
-    path = write_overwrite(current, workspace.fresh_path(spark, "readings"), partition_by=["reading_date"])
-    return spark.read.parquet(path).select(*ingest.CURRENT_READING_COLUMNS)
+    # Each date goes to few tasks, which split by size, so that dates get few files.
+    written = workspace.publish(current.hint("rebalance", "reading_date"), data_dir, "readings", ("reading_date",))
+    return written.select(*ingest.CURRENT_READING_COLUMNS)
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +64,9 @@ def tick_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate requested runs; valid runs go to one table, rejected runs with their
     reason to a quarantine table."""
-    checked = workspace.materialize(ingest.validate_run_params(sources.read_tariff_runs(spark, data_dir)),
-                                    "runs_checked")
-    write_overwrite(checked.filter(F.col("is_valid")), workspace.fresh_path(spark, "runs_valid"))
-    write_overwrite(checked.filter(~F.col("is_valid")), workspace.fresh_path(spark, "runs_quarantine"))
-    return checked
+    checked = ingest.validate_run_params(sources.read_tariff_runs(spark, data_dir))
+    valid = workspace.publish(checked.filter("is_valid"), data_dir, "runs_valid")
+    return valid.unionByName(workspace.publish(checked.filter("NOT is_valid"), data_dir, "runs_quarantine"))
 
 
 # ---- telemetry ----------------------------------------------------------------
@@ -80,7 +81,8 @@ def zone_tick_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_zone_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.rolling_zone_volume(inputs.current_readings(spark, data_dir)).select(
+    readings = ingest.latest_reading_per_key(sources.read_zone_readings(spark, data_dir).repartition("zone_id"))
+    return telemetry.rolling_zone_volume(readings).select(
         "site_id", "zone_id", "tick", "volume", "rolling_3h_volume")
 
 
@@ -101,7 +103,7 @@ def slot_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.volume_slots(telemetry.rolling_zone_volume(inputs.current_readings(spark, data_dir)))
+    return telemetry.volume_slots(telemetry.rolling_zone_volume(inputs.current_readings(spark, data_dir, by_zone=True)))
 
 
 def occupancy_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,7 @@ def occupancy_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.telemetry_profile(inputs.current_readings(spark, data_dir))
+    return telemetry.telemetry_profile(inputs.current_readings(spark, data_dir, by_zone=True))
 
 
 # ---- sessions and the slot base ----------------------------------------------
@@ -124,15 +126,17 @@ def session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session slots by each site's local hour of week."""
-    from chargeflow.sources.readers import read_charge_sites
-
-    return slots.local_session_slots(inputs.cleaned_sessions(spark, data_dir), read_charge_sites(spark, data_dir))
+    return slots.local_session_slots(inputs.cleaned_sessions(spark, data_dir), sources.read_charge_sites(spark, data_dir))
 
 
 def build_slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hour-of-week base and write it, replacing any earlier version."""
-    path = write_overwrite(inputs.slot_base(spark, data_dir), workspace.fresh_path(spark, "slot_base"))
-    return spark.read.parquet(path)
+    return workspace.publish(inputs.slot_base(spark, data_dir), data_dir, "slot_base")
+
+
+def local_slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour-of-week base by each site's local time, so that sessions and telemetry meet at the same local hour."""
+    return workspace.publish(inputs.local_slot_base(spark, data_dir), data_dir, "local_slot_base")
 
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,17 +237,10 @@ def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cumulative_revenue(_base(spark, data_dir))
 
 
-PROFILE_TABLES = (
-    "describe_slots", "headline_totals", "intraday_profile", "weekend_profile", "weekday_profile",
-    "peak_comparison", "peak_hour_list", "session_heatmap", "slot_histograms", "utilization_bands",
-    "regime_distribution", "slot_correlations", "sessions_revenue_r2", "summary_table", "cumulative_revenue",
-)
-
-
 def slot_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling job: build the slot base once, write every profile table, and
     return an index of what was written (table, path, rows)."""
-    base = workspace.materialize(inputs.slot_base(spark, data_dir), "slot_base")
+    base = _base(spark, data_dir)
     ratios = slots.slot_session_ratios(base)
     tables = {
         "describe_slots": profiles.describe_slots(base),
@@ -262,10 +259,9 @@ def slot_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "summary_table": profiles.summary_table(base, ratios),
         "cumulative_revenue": profiles.cumulative_revenue(base),
     }
-    root = workspace.fresh_path(spark, "profiles")
     index = None
     for name, df in tables.items():
-        path = write_overwrite(df, f"{root}/{name}")
+        path = write_table(df, workspace.table_folder(spark, data_dir, f"profiles/{name}"))
         entry = spark.read.parquet(path).groupBy().count().select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), F.col("count").alias("rows"))
         index = entry if index is None else index.unionByName(entry)
@@ -275,13 +271,13 @@ def slot_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- splits, tariffs and runs ----------------------------------------------------
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = workspace.materialize(_base(spark, data_dir), "slot_base")
+    base = _base(spark, data_dir)
     splits.report_undersized(splits.undersized_sites(base))
     return splits.ordered_split(base)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = workspace.materialize(_base(spark, data_dir), "slot_base")
+    base = _base(spark, data_dir)
     splits.report_undersized(splits.undersized_sites(base))
     return splits.stratified_split(base)
 
@@ -320,10 +316,12 @@ def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    workspace.ship_package(spark)
     return advice.parse_advice(sources.read_advice_replies(spark, data_dir), keep_regime_key=True)
 
 
 def parse_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    workspace.ship_package(spark)
     return advice.parse_advice(sources.read_advice_replies(spark, data_dir))
 
 
@@ -390,8 +388,8 @@ def outcome_regime_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def tariff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adaptive backtest of every valid run on the lagged stand-in forecast."""
-    base = workspace.materialize(_base(spark, data_dir), "slot_base")
-    return backtest.tariff_backtest(base, _runs(spark, data_dir), _parsed(spark, data_dir))
+    base = _base(spark, data_dir)
+    return backtest.tariff_backtest(base, _runs(spark, data_dir), _parsed(spark, data_dir)).drop("q_baseline")
 
 
 def final_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,17 +434,67 @@ def wait_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation job: one scorecard row per run, written to a table."""
-    base = workspace.materialize(_base(spark, data_dir), "slot_base")
+    base = _base(spark, data_dir)
     runs = _runs(spark, data_dir)
     card = kpis.kpi_scorecard(tariffs.fixed_tariff_outcomes(base, runs), base, runs)
-    path = write_overwrite(card, workspace.fresh_path(spark, "scorecard"))
-    return spark.read.parquet(path)
+    return workspace.publish(card, data_dir, "scorecard")
+
+
+def tuned_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's tuned tariff next to its fixed one and, for advised runs, next to tuning without advice.
+
+    Slots and outcomes are stored as CSV for other tools, and the scores come from the stored tables.
+    """
+    runs, parsed = _runs(spark, data_dir), _parsed(spark, data_dir)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = write_table(df, workspace.table_folder(spark, data_dir, name), fmt="csv")
+        return sources.read_table(spark, path, df.schema, fmt="csv")
+
+    base = stored(_base(spark, data_dir), "slots_csv")
+    unadvised = runs.filter("advice_enabled").withColumn("advice_enabled", F.lit(False))
+    adaptive = {"tuned": runs, "unadvised": unadvised}
+    cards = [kpis.tariff_scorecard("fixed", tariffs.fixed_tariff_outcomes(base, runs), base, runs)]
+    for tariff, requested in adaptive.items():
+        outcomes = stored(backtest.tariff_backtest(base, requested, parsed), f"outcomes_{tariff}_csv")
+        cards.append(kpis.tariff_scorecard(tariff, outcomes, base, requested))
+    return workspace.publish(cards[0].unionByName(cards[1]).unionByName(cards[2]), data_dir, "tuned_scorecard")
+
+
+def site_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the requested runs ranked by revenue gain over all slots, to choose a tariff to deploy."""
+    return kpis.site_run_comparison(_base(spark, data_dir), _runs(spark, data_dir))
+
+
+def measured_queue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adaptive backtest scored against queues that the telemetry shows."""
+    queues = telemetry.measured_queues(inputs.current_readings(spark, data_dir))
+    base = workspace.materialize(_base(spark, data_dir).join(queues, slots.SLOT, "left"), "slots-with-queues")
+    runs = _runs(spark, data_dir)
+    outcomes = backtest.tariff_backtest(base, runs, _parsed(spark, data_dir), measured="q_measured")
+    measured = runs.select("run_id", "site_id").join(base.select("site_id", "time_step", "q_measured"), "site_id")
+    return outcomes.join(measured.drop("site_id"), ["run_id", "time_step"]).select(
+        "run_id", "step", "time_step", "q_measured", "q_actual", F.col("q_baseline").alias("baseline_queue"), "regime",
+        "p_new", "revenue_gain_pct", "reward_congestion_component", "reward", "epsilon", "alpha", "beta")
+
+
+def session_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What past sessions would have earned under the dynamic tariff, per site and local month."""
+    sessions = ingest.in_local_time(inputs.cleaned_sessions(spark, data_dir), sources.read_charge_sites(spark, data_dir))
+    base = workspace.materialize(inputs.local_slot_base(spark, data_dir), "local-slot-base")
+    return usage.session_repricing(sessions, tariffs.hourly_tariff_quote(base))
+
+
+def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging time over available time per station and local hour of day."""
+    raw = sources.read_charge_sessions(spark, data_dir).filter(F.col("station_id").rlike(r"(?U)\S"))
+    return usage.station_utilization(ingest.clean_sessions(raw), sources.read_charge_sites(spark, data_dir))
 
 
 # ---- demand model -----------------------------------------------------------------
 
 def _model_inputs(spark: SparkSession, data_dir: str, ratio: float = config.DEFAULTS.train_ratio):
-    base = workspace.materialize(_base(spark, data_dir), "slot_base")
+    base = _base(spark, data_dir)
     split = splits.ordered_split(base, ratio)
     feats = forecast.demand_features(base)
     train = feats.join(split.filter(F.col("split") == "train").select("site_id", "time_step"),
@@ -499,5 +547,9 @@ def adaptive_tariff_run(spark: SparkSession, data_dir: str) -> DataFrame:
     base, _, _, test, test_slots, model = _model_inputs(spark, data_dir, ratio)
     predicted = forecast.predict_demand(model, test, test_slots).select("site_id", "time_step", "u_pred")
     outcomes = backtest.tariff_backtest(base, runs, _parsed(spark, data_dir), forecast=predicted)
-    path = write_overwrite(outcomes, workspace.fresh_path(spark, "outcomes"))
-    return spark.read.parquet(path)
+    return workspace.publish(outcomes.drop("q_baseline"), data_dir, "outcomes")
+
+
+def tariff_backtest_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes of ``adaptive_tariff_run`` with the columns of the fixed-tariff outcomes."""
+    return adaptive_tariff_run(spark, data_dir).select(*tariffs.FIXED_OUTCOME_COLUMNS)

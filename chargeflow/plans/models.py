@@ -10,46 +10,30 @@ new key, so a stale model is never reused.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeflow.operators import forecast
 from chargeflow.plans import workspace
-from chargeflow.sources import table_path
+from chargeflow.sources.storage import exists
 
 MODEL_INPUTS = ("charge_sessions", "zone_readings", "tick_clock", "zone_info")
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, params: forecast.BoostingParams, extra: str) -> str:
-    h = hashlib.sha1(repr(params).encode())
-    h.update(extra.encode())
-    for name in MODEL_INPUTS:
-        path = table_path(data_dir, name)
-        h.update(path.encode())
-        if workspace.is_dir(spark, path):
-            entries = workspace.list_dir(spark, path)
-        else:
-            parent, leaf = os.path.split(path)
-            entries = [e for e in workspace.list_dir(spark, parent) if e[0] == leaf]
-        for entry in sorted(entries):
-            h.update(repr(entry).encode())
-    return h.hexdigest()[:16]
-
-
 def demand_model(spark: SparkSession, data_dir: str, train_features: DataFrame,
                  params: forecast.BoostingParams = forecast.BoostingParams(),
                  key_extra: str = "ordered-0.6") -> tuple[PipelineModel, str]:
     """Load the stored model for these inputs, or fit and store it."""
-    root = workspace.shared_root(spark).rstrip("/")
-    path = f"{root}/chargeflow/models/demand-{_fingerprint(spark, data_dir, params, key_extra)}"
-    if workspace.exists(spark, f"{path}/metadata"):
+    settings = hashlib.sha1(f"{params} {key_extra}".encode()).hexdigest()[:8]
+    version = workspace.fingerprint(spark, data_dir, MODEL_INPUTS)
+    path = f"{workspace.shared_root(spark)}/chargeflow/models/demand-{version}-{settings}"
+    if exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path), path
     model = forecast.fit_demand(train_features, params)
     try:
         model.write().save(path)
     except Exception:
-        if not workspace.exists(spark, f"{path}/metadata"):
+        if not exists(spark, f"{path}/metadata"):
             raise
     return model, path

@@ -1,19 +1,18 @@
 """Streaming jobs over a folder of raw tables.
 
 Each job streams a raw table through its streaming operator with an
-``availableNow`` trigger into a fresh table and checkpoint under the shared
-work folder, waits for the input to be consumed, and returns the maintained
-table. Run again with the same table and checkpoint, a job resumes from its
-last committed micro-batch.
+``availableNow`` trigger, waits for the input to be consumed, and returns the
+maintained table. Table and checkpoint have fixed places in the shared work
+folder for each data folder, so a job that runs again takes up only the files
+that came since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargeflow import sources
-from chargeflow.operators import backtest
+from chargeflow.operators import advice, backtest
 from chargeflow.plans import inputs, workspace
 from chargeflow.sources import schemas
 from chargeflow.streaming import ingest as stream_ingest
@@ -22,13 +21,14 @@ from chargeflow.streaming import tariffs as stream_tariffs
 from chargeflow.streaming.tables import read_stream_table
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    return workspace.fresh_path(spark, f"{name}-table"), workspace.fresh_path(spark, f"{name}-checkpoint")
+def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    folder = workspace.table_folder(spark, data_dir, f"streams/{name}")
+    return f"{folder}/table", f"{folder}/checkpoint"
 
 
 def stream_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the zone report feed into the current-readings table."""
-    table, checkpoint = _paths(spark, "stream-readings")
+    table, checkpoint = _paths(spark, data_dir, "readings")
     feed = read_stream_table(spark, data_dir, "zone_readings", schemas.ZONE_READINGS)
     stream_ingest.upsert_readings(feed, sources.read_tick_clock(spark, data_dir),
                                   sources.read_zone_info(spark, data_dir), table, checkpoint).awaitTermination()
@@ -37,7 +37,7 @@ def stream_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append cleaned session exports to the session table."""
-    table, checkpoint = _paths(spark, "stream-sessions")
+    table, checkpoint = _paths(spark, data_dir, "sessions")
     feed = read_stream_table(spark, data_dir, "charge_sessions", schemas.CHARGE_SESSIONS)
     stream_ingest.append_sessions(feed, table, checkpoint).awaitTermination()
     return spark.read.schema(schemas.SESSIONS).parquet(table)
@@ -45,40 +45,37 @@ def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hour-of-week session counts current from the session export stream."""
-    table, checkpoint = _paths(spark, "stream-session-slots")
+    table, checkpoint = _paths(spark, data_dir, "session-slots")
     feed = read_stream_table(spark, data_dir, "charge_sessions", schemas.CHARGE_SESSIONS)
     stream_slots.session_slot_counts(feed, table, checkpoint).awaitTermination()
     return stream_slots.session_slot_view(spark, table)
 
 
-def stream_adaptive_tariff(spark: SparkSession, data_dir: str, steps_per_file: int = 12) -> DataFrame:
-    """The adaptive tariff of every valid run, fed step block by step block.
+def stream_hourly_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each site's hours as later reports close them."""
+    table, checkpoint = _paths(spark, data_dir, "hourly-tariff")
+    feed = read_stream_table(spark, data_dir, "zone_readings", schemas.ZONE_READINGS)
+    stream_tariffs.hourly_tariff_stream(feed, sources.read_tick_clock(spark, data_dir),
+                                        sources.read_zone_info(spark, data_dir), table, checkpoint).awaitTermination()
+    return stream_tariffs.hourly_tariff_view(spark, table)
+
 
-    The forecast rows (lagged stand-in forecast, settings and advice per test
-    step) are derived from the tables and written as a feed folder with one
-    file per block of ``steps_per_file`` steps; the stream reads one file per
-    micro-batch, so runs advance over many batches with their state carried in
-    the state store.
+def stream_adaptive_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adaptive tariff of every valid run over a feed of forecast rows.
+
+    Each call adds the forecast rows of the current tables (lagged stand-in forecast, settings and advice per test
+    step) to the feed, and the stream prices the steps that are new to a run.
     """
-    base = workspace.materialize(inputs.slot_base(spark, data_dir), "slot_base")
-    parsed = backtest_advice(spark, data_dir)
-    rows = workspace.materialize(
-        backtest.backtest_inputs(base, inputs.valid_runs(spark, data_dir), parsed), "forecast-rows")
-    feed_dir = workspace.fresh_path(spark, "forecast-feed")
-    # The file source takes files oldest first, so blocks are written in step order.
-    last_step = rows.agg(F.max("step")).first()[0]
-    for block in range(0, (last_step or 0) // steps_per_file + 1):
-        lo, hi = block * steps_per_file, (block + 1) * steps_per_file
-        rows.filter((F.col("step") >= lo) & (F.col("step") < hi)).coalesce(1).write.parquet(
-            f"{feed_dir}/steps-{block:05d}")
-    feed = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", True).parquet(feed_dir)
-    table, checkpoint = _paths(spark, "stream-adaptive")
-    stream_tariffs.adaptive_tariff_stream(feed, table, checkpoint).awaitTermination()
-    return spark.read.schema(backtest.OUTCOMES).parquet(table)
+    table, checkpoint = _paths(spark, data_dir, "adaptive-tariff")
+    feed = f"{checkpoint.rsplit('/', 1)[0]}/feed"
+    rows = backtest.backtest_inputs(inputs.slot_base(spark, data_dir), inputs.valid_runs(spark, data_dir),
+                                    backtest_advice(spark, data_dir))
+    rows.write.mode("append").parquet(feed)
+    stream = spark.readStream.schema(rows.schema).parquet(feed)
+    stream_tariffs.adaptive_tariff_stream(stream, table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
 
 
 def backtest_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chargeflow.operators import advice
-
+    workspace.ship_package(spark)
     return advice.parse_advice(sources.read_advice_replies(spark, data_dir), keep_regime_key=True)

@@ -8,6 +8,7 @@ machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import tempfile
 import uuid
@@ -16,29 +17,58 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeflow.sources import table_path, write_table
+from chargeflow.sources.storage import is_dir, list_dir, write_bytes
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions only."""
+    """The folder in ``spark.checkpoint.dir``; a local session without it gets a temporary one.
+
+    The setting is read itself: Spark's own checkpoint folder is a subfolder for one application, where the next
+    application would find neither tables nor models.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="chargeflow-")
-    sc.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="chargeflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name`` made from the tables of ``data_dir`` is published, in every application."""
+    source = data_dir.rstrip("/")
+    key = f"{source.rsplit('/', 1)[-1]}-{hashlib.sha1(source.encode()).hexdigest()[:8]}"
+    return f"{shared_root(spark)}/chargeflow/tables/{key}/{name}"
+
+
+def publish(df: DataFrame, data_dir: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the published table ``name`` of ``data_dir`` and read it back."""
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, table_folder(spark, data_dir, name), partition_by=partition_by))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A key of the files of tables ``names``: path, size and modification time."""
+    h = hashlib.sha1()
+    for name in names:
+        path = table_path(data_dir, name)
+        h.update(path.encode())
+        folder, leaf = path.rsplit("/", 1)
+        files = list_dir(spark, path) if is_dir(spark, path) else [e for e in list_dir(spark, folder) if e[0] == leaf]
+        h.update(repr(sorted(files)).encode())
+    return h.hexdigest()[:16]
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location for table ``name`` under the shared folder."""
-    root = shared_root(spark).rstrip("/")
-    return f"{root}/chargeflow/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/chargeflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared location and read it back.
 
     This cuts the lineage (a lost executor re-reads the table instead of
@@ -47,49 +77,10 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the cluster uses."""
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_dir(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(name, size, modification time) of the entries of folder ``path``; [] if missing."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [(st.getPath().getName(), int(st.getLen()), int(st.getModificationTime()))
-            for st in fs.listStatus(hpath)]
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, on whatever file system the cluster uses."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(content))
-    finally:
-        out.close()
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -3,22 +3,26 @@
 from chargeflow.sources.readers import (
     read_advice_replies,
     read_charge_sessions,
+    read_charge_sites,
+    read_table,
     read_tariff_runs,
     read_tick_clock,
     read_zone_info,
     read_zone_readings,
     table_path,
 )
-from chargeflow.sources.sinks import write_ignore, write_overwrite
+from chargeflow.sources.sinks import latest_version, write_table
 
 __all__ = [
+    "latest_version",
     "read_advice_replies",
     "read_charge_sessions",
+    "read_charge_sites",
+    "read_table",
     "read_tariff_runs",
     "read_tick_clock",
     "read_zone_info",
     "read_zone_readings",
     "table_path",
-    "write_ignore",
-    "write_overwrite",
+    "write_table",
 ]

@@ -32,9 +32,12 @@ def _nan_to_null(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with a fixed schema; NaN doubles become NULL."""
-    return _nan_to_null(spark.read.schema(schema).parquet(path), schema)
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table with a fixed schema (CSV with a header row); NaN doubles become NULL."""
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("enforceSchema", False)
+    return _nan_to_null(reader.load(path), schema)
 
 
 def read_charge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chargeflow.plans.workspace import exists, is_dir, list_dir
+from chargeflow.sources.storage import exists, is_dir, list_dir
 
 _BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
 

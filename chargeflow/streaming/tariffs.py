@@ -4,7 +4,6 @@ micro-batches of forecast rows."""
 from __future__ import annotations
 
 import json
-from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,9 +24,7 @@ from chargeflow import config
 from chargeflow.functions import tariff as T
 from chargeflow.functions.tariff import Terms
 from chargeflow.functions.timeparts import hour_floor
-from chargeflow.operators import backtest, ingest, telemetry
-from chargeflow.operators.stepper import RunSettings, RunState, advance
-from chargeflow.plans.workspace import ship_package
+from chargeflow.operators import backtest, ingest, telemetry, tuning
 from chargeflow.streaming.tables import read_batches, write_batch
 
 HOURLY_TARIFF = StructType([
@@ -92,47 +89,21 @@ def hourly_tariff_view(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- adaptive tariff over micro-batches ----------------------------------------------
 
-_RUN_STATE = StructType([StructField("state", StringType())])
+_RUN_STATE = StructType([StructField("steps", StringType())])
 
 
-def _dump(st: RunState) -> str:
-    return json.dumps({
-        "epsilon": st.epsilon, "alpha": st.alpha, "beta": st.beta, "last_step": st.last_step,
-        "last_cut": st.last_cut, "history": list(st.history), "window": [list(w) for w in st.window],
-        "streak": st.streak, "converged": st.converged,
-    })
-
-
-def _load(text: str, window: int) -> RunState:
-    d = json.loads(text)
-    st = RunState(epsilon=d["epsilon"], alpha=d["alpha"], beta=d["beta"], last_step=d["last_step"],
-                  last_cut=d["last_cut"], streak=d["streak"], converged=d["converged"])
-    st.history = deque((tuple(h) for h in d["history"]), maxlen=config.HISTORY_LENGTH)
-    st.window = deque(((w[0], tuple(w[1]), w[2], w[3]) for w in d["window"]), maxlen=window)
-    return st
-
-
-def _advance_run(window: int):
+def _advance_run(window: int, columns: list[str]):
+    """Tunes a run's new steps after its last ``window`` ones, which are all the state it needs."""
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("step")
-        first = rows.iloc[0]
-        settings = RunSettings(**{k: float(first[k]) for k in backtest._SETTINGS},
-                               q_baseline=backtest._none(first["q_baseline"]), window=window)
-        st = _load(state.get[0], window) if state.exists else RunState(
-            epsilon=settings.epsilon, alpha=settings.alpha, beta=settings.beta,
-            window=deque(maxlen=window))
-        records = []
-        for row in rows.to_dict("records"):
-            if st.converged or int(row["step"]) <= st.last_step:
-                continue
-            rec = advance({k: backtest._none(v) for k, v in row.items()}, settings, st)
-            rec["run_id"] = int(key[0])
-            records.append(rec)
-        state.update((_dump(st),))
-        out = pd.DataFrame.from_records(records, columns=backtest.OUTCOMES.fieldNames())
-        for c in ("step", "time_step", "hour_of_day", "is_peak_hour"):
-            out[c] = out[c].astype("Int32")
-        yield out
+        rows = pd.concat(list(batches)).drop_duplicates("step")
+        last = -1
+        if state.exists:
+            earlier = pd.DataFrame(json.loads(state.get[0]))
+            last = earlier["step"].max()
+            rows = pd.concat([earlier, rows[rows["step"] > last]])
+        tuned = tuning.tune(rows, window)
+        state.update((json.dumps(tuned.tail(window).astype(object).where(tuned.notna(), None).to_dict("list")),))
+        yield tuned.loc[tuned["step"] > last, columns]
 
     return run
 
@@ -141,20 +112,19 @@ def adaptive_tariff_stream(forecasts: DataFrame, table: str, checkpoint: str,
                            window: int = config.CONVERGENCE_WINDOW, trigger: dict | None = None) -> StreamingQuery:
     """Run the adaptive tariff per run over micro-batches of forecast rows.
 
-    ``forecasts`` has the columns of ``backtest.backtest_inputs``. State per run
-    (parameters, last step, last elasticity cut, the last three results, the
-    convergence window and streak) lives in the state store, so a restart from
-    the checkpoint continues each run where it stopped. Rows of a batch are
-    sorted by step per run; steps at or before the last one are ignored.
-    Outcomes are appended through the Parquet file sink (exactly once).
+    ``forecasts`` has the columns of ``backtest.backtest_inputs``. The last steps of each run, with parameters, cuts
+    and convergence tests, live in the state store, so a restart from the checkpoint continues each run where it
+    stopped. Rows of a batch are taken in step order per run; steps at or before the last one are ignored.
+    Outcomes are appended through the Parquet file sink (exactly once). Python workers need this package.
     """
-    ship_package(forecasts.sparkSession)
-    outcomes = forecasts.groupBy("run_id").applyInPandasWithState(
-        _advance_run(window), outputStructType=backtest.OUTCOMES, stateStructType=_RUN_STATE,
+    schema = backtest.tuned_schema(forecasts)
+    tuned = forecasts.groupBy("run_id").applyInPandasWithState(
+        _advance_run(window, schema.names), outputStructType=schema, stateStructType=_RUN_STATE,
         outputMode="append", timeoutConf="NoTimeout",
     )
     return (
-        outcomes.writeStream.format("parquet").option("path", table)
+        backtest.score_tuned(tuned).select(*backtest.OUTCOME_COLUMNS)
+        .writeStream.format("parquet").option("path", table)
         .option("checkpointLocation", checkpoint).outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()

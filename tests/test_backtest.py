@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from chargeflow.operators import backtest, forecast, kpis, splits, tariffs
+from chargeflow.operators import advice, backtest, feedback, forecast, kpis, splits, tariffs
 from chargeflow.plans import inputs, streams, workspace
 
 COMPARED = ["regime", "p_new", "u_pred", "u_actual", "q_pred", "q_actual", "demand_shift", "revenue_baseline",
@@ -25,13 +25,18 @@ def runs(spark, sf001):
     return inputs.valid_runs(spark, sf001)
 
 
+@pytest.fixture(scope="module")
+def parsed(spark, sf001):
+    return workspace.materialize(streams.backtest_advice(spark, sf001), "advice")
+
+
 def _by_key(rows):
     return {(r.run_id, r.step): r for r in rows}
 
 
-def test_zero_learning_rate_equals_fixed_outcomes(spark, base, runs):
+def test_zero_learning_rate_equals_fixed_outcomes(spark, base, runs, parsed):
     frozen = runs.withColumn("learning_rate", F.lit(0.0))
-    adaptive = _by_key(backtest.tariff_backtest(base, frozen, None, window=10_000).collect())
+    adaptive = _by_key(backtest.tariff_backtest(base, frozen.withColumn("advice_enabled", F.lit(False)), parsed, window=10_000).collect())
     fixed = _by_key(tariffs.fixed_tariff_outcomes(base, runs).collect())
     assert adaptive.keys() == fixed.keys() and fixed
     for key, row in fixed.items():
@@ -56,7 +61,7 @@ def test_prices_and_parameters_stay_in_bounds(spark, base, runs, sf001):
 def test_stream_equals_batch_backtest(spark, base, runs, sf001):
     parsed = streams.backtest_advice(spark, sf001)
     batch = _by_key(backtest.tariff_backtest(base, runs, parsed).collect())
-    streamed = _by_key(streams.stream_adaptive_tariff(spark, sf001, steps_per_file=7).collect())
+    streamed = _by_key(streams.stream_adaptive_tariff(spark, sf001).collect())
     assert batch.keys() == streamed.keys()
     for key, row in batch.items():
         for c in COMPARED + ["fallback_used", "tuning_fallback_used"]:
@@ -64,6 +69,31 @@ def test_stream_equals_batch_backtest(spark, base, runs, sf001):
             assert (a == pytest.approx(b)) if isinstance(b, float) else (a == b), (key, c)
 
 
+def test_tuning_follows_the_step_operators(spark, base, runs, parsed):
+    """Each step's parameters and each run's end are what the window operators make of the outcomes themselves."""
+    eager = runs.withColumn("learning_rate", F.lit(1.0))
+    out = workspace.materialize(backtest.tariff_backtest(base, eager, parsed, window=8), "outcomes")
+    guarded = advice.guard_deltas(feedback.rule_deltas(out), feedback.recent_history(out), eager, parsed)
+    deltas = _by_key(guarded.collect())
+    settings = {r.run_id: r for r in eager.collect()}
+    rows = _by_key(out.collect())
+    assert {r.source for r in deltas.values()} == {"advice", "rule"}
+    moved = 0
+    for (run, step), row in rows.items():
+        following = rows.get((run, step + 1))
+        if following is None:
+            continue
+        delta, s = deltas.get((run, step)), settings[run]
+        for name, (lo, hi) in {"epsilon": (0.1, 5), "alpha": (1, 10), "beta": (1, 10)}.items():
+            change = delta[f"delta_{name}"] / (1 + s.lr_decay * step) if delta else 0.0
+            assert following[name] == pytest.approx(min(max(row[name] + change, lo), hi)), (run, step, name)
+            moved += change != 0
+    assert moved
+    ends = {r.run_id: r.converged_step for r in feedback.convergence_point(feedback.convergence_checks(out, 8), 8).collect()}
+    got = {run: None for run, _ in rows} | {run: step for (run, step), r in rows.items() if r.converged}
+    assert got == ends
+
+
 def test_ordered_split_sizes(spark):
     rows = [("a", i, 0.5) for i in range(168)] + [("b", i, 0.5) for i in range(20)]
     df = spark.createDataFrame(rows, "site_id string, time_step int, zone_utilization double")

@@ -67,11 +67,11 @@ def test_slot_mean_is_a_mean_of_hourly_means(spark):
     assert out.zone_utilization == pytest.approx(0.6) and out.hours == 2
 
 
-def test_rolling_volume_window_and_block_edges(spark):
+def test_rolling_volume_window(spark):
     ts = dt.datetime(2025, 3, 3, tzinfo=UTC)
     base = [("s", 7, t, ts, 1.0, float(t), ts, 1, 0, 1.0, 0, 0, 0, 0, 0) for t in range(1, 120)]
     base[1] = base[1][:5] + (None,) + base[1][6:]
-    out = telemetry.rolling_zone_volume(_current(spark, base), bucket_ticks=16).collect()
+    out = telemetry.rolling_zone_volume(_current(spark, base)).collect()
     got = {r.tick: r.rolling_3h_volume for r in out}
     assert len(out) == 119
     vols = {t: (None if t == 2 else float(t)) for t in range(1, 120)}

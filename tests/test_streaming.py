@@ -159,7 +159,7 @@ def test_adaptive_tariff_stream_survives_restart(spark, sf001, scratch):
         return stream_tariffs.adaptive_tariff_stream(stream, table, checkpoint)
 
     _run_in_installments(spark, paths, live, start)
-    got = {(r.run_id, r.step): r for r in spark.read.schema(backtest.OUTCOMES).parquet(table).collect()}
+    got = {(r.run_id, r.step): r for r in spark.read.parquet(table).collect()}
     want = {(r.run_id, r.step): r for r in backtest.tariff_backtest(base, runs, parsed).collect()}
     assert got.keys() == want.keys() and want
     for key, row in want.items():

@@ -83,12 +83,14 @@ def test_discount_step_with_tuned_elasticity(spark):
     assert out.reward == pytest.approx(3.6670, abs=1e-4)
 
 
-def test_python_step_matches_column_formulas(spark):
-    """The plain-Python step used by the adaptive loop prices and scores exactly
-    like the Column formulas, on random and edge inputs (seeded)."""
+def test_tuning_gains_match_column_formulas(spark):
+    """Gains and demand shifts that tuning learns from are those of the Column
+    formulas, on random and edge inputs (seeded)."""
     import random
 
-    from chargeflow.operators import stepper
+    import numpy as np
+
+    from chargeflow.operators import tuning
 
     rng = random.Random(7)
     edges = [0.0, 0.36, 0.48, 0.5, 1.0, 1.3, None]
@@ -110,22 +112,15 @@ def test_python_step_matches_column_formulas(spark):
               "high_threshold double, epsilon double, alpha double, beta double, qb double")
     df = spark.createDataFrame(rows, schema)
     got = {r.id: r for r in tariffs.step_outcomes(df, Terms.from_columns(), F.col("qb")).collect()}
-    for row in rows:
-        (i, u_pred, u_actual, volume, kwh, p0, floor_, cap, lo, hi, eps, alpha, beta, qb) = row
-        s = stepper.RunSettings(p0, floor_, cap, lo, hi, eps, alpha, beta, 0.0, 0.0, qb)
-        st = stepper.RunState(epsilon=eps, alpha=alpha, beta=beta)
-        want = stepper.advance({"step": 0, "u_pred": u_pred, "u_actual": u_actual, "total_volume": volume,
-                                "session_kwh": kwh}, s, st)
-        r = got[i]
-        for col in ("regime", "p_new", "demand_shift", "revenue_baseline", "revenue_new", "revenue_gain_pct",
-                    "pricing_efficiency", "utilization_new", "q_actual", "reward"):
-            a, b = r[col], want[col]
-            if b is None or a is None:
-                assert a is None and b is None, (i, col, a, b)
-            elif isinstance(b, str):
-                assert a == b, (i, col)
-            else:
-                assert a == pytest.approx(b, rel=1e-9, abs=1e-9), (i, col, a, b)
+    x = {name: np.array([row[k] for row in rows], dtype=float) for k, name in enumerate(df.columns)}
+    sign = np.array([tuning.REGIME_SIGN.get(got[row[0]].regime, np.nan) for row in rows])
+    gains, shifts = tuning.gain_and_shift(sign, x, np.stack([x["epsilon"], x["alpha"], x["beta"]]))
+    for row, gain, shift in zip(rows, gains, shifts):
+        want = got[row[0]]
+        assert (want.revenue_gain_pct is None) == (want.demand_shift is None) == np.isnan(gain) == np.isnan(shift)
+        if not np.isnan(gain):
+            assert gain == pytest.approx(want.revenue_gain_pct, rel=1e-9, abs=1e-9), row
+            assert shift == pytest.approx(want.demand_shift, rel=1e-9, abs=1e-9), row
 
 
 def test_offset_forms(spark):
