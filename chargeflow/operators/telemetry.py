@@ -44,9 +44,13 @@ def rolling_zone_volume(current: DataFrame, ticks: int = config.ROLLING_TICKS) -
     return current.withColumn("rolling_3h_volume", F.avg("volume").over(frame))
 
 
+def blend(util: F.Column) -> F.Column:
+    """0.4 x mean + 0.6 x exact 90th percentile of the non-NULL values of a group."""
+    return config.BLEND_MEAN_WEIGHT * F.avg(util) + config.BLEND_P90_WEIGHT * F.percentile(util, 0.9)
+
+
 def blended_tick_utilization(zone_util: DataFrame) -> DataFrame:
-    """Per (site, tick): 0.4 x mean + 0.6 x exact 90th percentile of non-NULL zone
-    utilizations.
+    """Per (site, tick), the blend of the zones' utilizations.
 
     ``percentile`` keeps a value -> count map per group and merges partial maps,
     so its buffer grows with the distinct ratios of a site (bounded by charger
@@ -57,15 +61,7 @@ def blended_tick_utilization(zone_util: DataFrame) -> DataFrame:
     return (
         zone_util.filter(util.isNotNull())
         .groupBy("site_id", "tick", "ts")
-        .agg(
-            F.count(util).alias("zones"),
-            F.avg(util).alias("u_mean"),
-            F.percentile(util, 0.9).alias("u_p90"),
-        )
-        .select(
-            "site_id", "tick", "ts", "zones",
-            (config.BLEND_MEAN_WEIGHT * F.col("u_mean") + config.BLEND_P90_WEIGHT * F.col("u_p90")).alias("u"),
-        )
+        .agg(F.count(util).alias("zones"), blend(util).alias("u"))
     )
 
 
@@ -124,10 +120,9 @@ def volume_slots(rolling: DataFrame) -> DataFrame:
     )
 
 
-def lowest_zone_flag(flag: str) -> F.Column:
-    """The flag of the lowest zone id whose flag is known (a min over structs)."""
-    known = F.when(F.col(flag).isNotNull(), F.struct(F.col("zone_id"), F.col(flag).alias("v")))
-    return F.min(known)["v"].alias(flag)
+def lowest_zone(flag: str) -> F.Column:
+    """The lowest zone id whose flag is known, with the flag as ``v`` (a min over structs)."""
+    return F.min(F.when(F.col(flag).isNotNull(), F.struct(F.col("zone_id"), F.col(flag).alias("v"))))
 
 
 def occupancy_slots(pressure: DataFrame) -> DataFrame:
@@ -142,59 +137,46 @@ def occupancy_slots(pressure: DataFrame) -> DataFrame:
             F.avg("occupancy_density").alias("occupancy_density"),
             F.avg("charger_count").alias("mean_capacity"),
             F.avg("fast_count").alias("mean_fast_count"),
-            lowest_zone_flag("is_cbd"),
-            lowest_zone_flag("dynamic_pricing"),
+            *[lowest_zone(flag)["v"].alias(flag) for flag in ZONE_FLAGS],
         )
         .select(*SLOT, weekend_flag(F.col("day_of_week")).alias("is_weekend"), "queue_length_proxy",
                 "occupancy_density", "mean_capacity", "mean_fast_count", "is_cbd", "dynamic_pricing")
     )
 
 
-TELEMETRY_FILLED = ["total_volume", "rolling_3h_volume", "queue_length_proxy", "occupancy_density",
-                    "mean_capacity", "mean_fast_count", "is_cbd", "dynamic_pricing"]
-
-
-def telemetry_slots(util_slots: DataFrame, *profiles: DataFrame) -> DataFrame:
-    """Slot utilization left-joined to the volume and occupancy profiles (given as
-    separate frames or as one combined frame); missing values become 0."""
-    joined = util_slots.select(*SLOT, "is_weekend", "zone_utilization")
-    for profile in profiles:
-        joined = joined.join(profile.drop("is_weekend"), SLOT, "left")
-    return joined.select(
-        *SLOT, "is_weekend", "zone_utilization",
-        *[F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType)).alias(c) for c in TELEMETRY_FILLED],
-    )
-
-
-def volume_occupancy_profile(rolling: DataFrame) -> DataFrame:
-    """Volume and occupancy slot profile in one aggregate over the rolling-volume
-    output (which carries every current-reading column)."""
-
-    return (
-        zone_pressure(rolling).filter(F.col("ts").isNotNull())
-        .groupBy(*SLOT)
-        .agg(
-            F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume"),
-            F.avg("rolling_3h_volume").alias("rolling_3h_volume"),
-            F.avg("queue_length_proxy").alias("queue_length_proxy"),
-            F.avg("occupancy_density").alias("occupancy_density"),
-            F.avg("charger_count").alias("mean_capacity"),
-            F.avg("fast_count").alias("mean_fast_count"),
-            lowest_zone_flag("is_cbd"),
-            lowest_zone_flag("dynamic_pricing"),
-        )
-    )
+#: Columns of the telemetry profile that are means over readings, and what they are means of.
+PROFILE_MEANS = {"rolling_3h_volume": "rolling_3h_volume", "queue_length_proxy": "queue_length_proxy",
+                 "occupancy_density": "occupancy_density", "mean_capacity": "charger_count",
+                 "mean_fast_count": "fast_count"}
+ZONE_FLAGS = ("is_cbd", "dynamic_pricing")
 
 
 def telemetry_profile(current: DataFrame) -> DataFrame:
-    """Current readings to the per-slot telemetry row (utilization, volume, occupancy).
+    """Current readings to the per-slot telemetry row (utilization, volume, occupancy); missing values become 0.
 
-    Two passes over the current readings: one for the blended utilization per
-    tick, and one through the rolling-volume window for the volume and
-    occupancy profiles together.
+    One pass over the readings: ticks fold into hours and hours into slots. Utilization is averaged at each
+    level; sums, counts and lowest zones are carried up, so the other columns are those of ``volume_slots`` and
+    ``occupancy_slots``. Slots without any utilization have no row.
     """
-    hourly = hourly_utilization(blended_tick_utilization(zone_utilization(current)))
-    return telemetry_slots(slot_utilization(hourly), volume_occupancy_profile(rolling_zone_volume(current)))
+    readings = zone_pressure(zone_utilization(rolling_zone_volume(current))).filter(F.col("ts").isNotNull())
+    sums = {"total_volume": F.sum("volume")}
+    for name, measure in PROFILE_MEANS.items():
+        sums |= {f"{name}_sum": F.sum(measure), f"{name}_count": F.count(measure)}
+    ticks = readings.groupBy("site_id", "tick", "ts").agg(
+        blend(F.col("utilization")).alias("u"),
+        *[total.alias(name) for name, total in sums.items()],
+        *[lowest_zone(flag).alias(flag) for flag in ZONE_FLAGS],
+    )
+    carried = [F.sum(name).alias(name) for name in sums] + [F.min(flag).alias(flag) for flag in ZONE_FLAGS]
+    hours = ticks.groupBy("site_id", hour_floor(F.col("ts")).alias("hour_start")).agg(F.avg("u").alias("u"), *carried)
+    by_slot = hours.withColumns(calendar_columns(F.col("hour_start"))).groupBy(*SLOT).agg(
+        F.avg("u").alias("zone_utilization"), *carried)
+    means = [F.coalesce(F.try_divide(f"{name}_sum", f"{name}_count"), F.lit(0.0)).alias(name) for name in PROFILE_MEANS]
+    return by_slot.filter(F.col("zone_utilization").isNotNull()).select(
+        *SLOT, weekend_flag(F.col("day_of_week")).alias("is_weekend"), "zone_utilization",
+        F.coalesce("total_volume", F.lit(0.0)).alias("total_volume"), *means,
+        *[F.coalesce(F.col(flag)["v"], F.lit(0)).alias(flag) for flag in ZONE_FLAGS],
+    )
 
 
 def measured_queues(current: DataFrame) -> DataFrame:
