@@ -21,6 +21,7 @@ from chargeflow.operators import (
     tariffs,
     telemetry,
     usage,
+    zone_forecast,
 )
 from chargeflow.plans import inputs, models, workspace
 from chargeflow.sources import write_table
@@ -114,6 +115,18 @@ def telemetry_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.telemetry_profile(inputs.current_readings(spark, data_dir, by_zone=True))
 
 
+def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_forecast.hourly_zone_demand(inputs.zone_utilization(spark, data_dir), sources.read_zone_info(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's hourly utilization and load in the last week, forecast from the weeks before.
+
+    The hourly table, a twelfth of the readings' rows, is written once, as its last hour is needed first."""
+    hourly = workspace.materialize(hourly_zone_demand(spark, data_dir), "hourly-zone-demand")
+    return zone_forecast.zone_demand_forecast(hourly, hourly.agg(F.max("hour_start")).first()[0])
+
+
 # ---- sessions and the slot base ----------------------------------------------
 
 def session_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
