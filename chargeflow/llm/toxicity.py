@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.batches import add_columns, filter_rows
 from chargeflow.llm.licenses import WORD_BYTES
-from chargeflow.llm.words import FOLD, find_words, hash_words, text_bytes
+from chargeflow.llm.words import find_words, hash_words, text_bytes
 
 WINDOW, STRIDE = 32, 16
 #: Vectors for each of the three inputs of a word, their size, and the states of each direction.
@@ -28,11 +29,19 @@ SAMPLE, SAMPLE_BYTES = 2500, 20_000
 THRESHOLD = 0.3
 
 
+def small_letters(column: pa.Array) -> pa.Array:
+    """The texts in small letters, of all scripts; bytes that are no UTF-8 become replacement characters."""
+    try:
+        return pc.utf8_lower(column)
+    except pa.ArrowInvalid:
+        texts = [x if x is None else x.decode("utf-8", "replace") for x in column.cast(pa.binary()).to_pylist()]
+        return pc.utf8_lower(pa.array(texts, pa.string()))
+
+
 def word_inputs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The three vector numbers of each word, and the number of each text's first word."""
-    data, offsets = text_bytes(column)
+    """The three vector numbers of each word, in small letters, and the number of each text's first word."""
+    data, offsets = text_bytes(small_letters(column))
     starts, ends, first = find_words(data, offsets, WORD_BYTES)
-    data = FOLD[data]
     inputs = [hash_words(data, starts, np.minimum(ends, starts + most)) % np.uint64(BUCKETS) + np.uint64(k * BUCKETS)
               for k, most in enumerate((10**9, 4, 5))]
     return np.stack(inputs, axis=1).astype(np.int32), first

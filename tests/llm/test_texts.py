@@ -130,6 +130,9 @@ def test_toxicity(spark):
     scorer = toxicity.train(pa.array([text(x) for x in labels]), labels)
     held = np.arange(90) % 2 == 0
     assert ((scorer.texts(pa.array([text(x) for x in held])) >= toxicity.THRESHOLD) == held).mean() > 0.9
+    insult = text(True) + " übel"
+    small, title, capitals = scorer.texts(pa.array([insult, insult.title(), insult.upper()]))
+    assert small == title == capitals >= toxicity.THRESHOLD
     scored = toxicity.score_toxicity(odd_documents(spark), scorer).collect()
     assert {r.score for r in scored if r.doc_id in (6, 7, 8)} == {0.0} and len(scored) == len(TEXTS)
     nothing = toxicity.learn_toxicity(odd_documents(spark), no_documents(spark).selectExpr("doc_id", "1 AS toxic"))
