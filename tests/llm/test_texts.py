@@ -71,6 +71,11 @@ def test_language_model(spark, monkeypatch):
     assert got == sorted((str(i), len(t), sum(counts[w] > 0 for w in t),
                           round(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in t), 6))
                          for (i, *_), t in zip(TEXTS, words))
+    scores = lambda: sorted((str(r.doc_id), r.n_tokens, r.score) for r in language_model.score_texts(docs, model).collect())
+    near = scores()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 0)  # all questions go to the filter's segments
+    monkeypatch.setattr(language_model, "ASKED", 50)
+    assert [x[2] for x in scores()] == pytest.approx([x[2] for x in near], rel=1e-12)
     empty = language_model.learn_language_model(no_documents(spark))
     assert {r.n_known for r in language_model.score_texts(docs, empty).collect()} == {0}
 
