@@ -1,10 +1,11 @@
 """Packing of tokenised documents into training sequences that follow a mixture of sources.
 
-Each source has a queue, and deficit round-robin takes documents from them: in every round a source earns tokens by its
-share of the mixture and sends its next document once it can pay for it. What it has earned or owes carries over to the
-next sequence. Each task fills sequences to the last token and passes its unfinished one on, with the sources' balances,
-to a second step, which packs those of many tasks together. What is left there goes into sequences whose
-lengths are powers of two, so nothing is padded.
+The tokens of each source are dealt evenly over the packing tasks, however the rows are stored. There each source has a
+queue, and deficit round-robin takes tokens from them: in every round a source earns tokens by its share of the mixture and
+sends as many as it has earned, from as many documents as that takes or from a part of one. So each sequence holds
+the mixture, whatever the lengths of documents. Each task fills sequences to the last token and passes its unfinished one on
+to a second step, which packs those of many tasks together. What is left there goes into sequences whose lengths are
+powers of two, so nothing is padded.
 """
 
 from __future__ import annotations
@@ -33,10 +34,12 @@ from chargeflow.plans.workspace import materialize, ship_package
 
 LENGTH = 2048
 END = 1
-#: Tokens that wait in a task's queues before packing goes on, and tasks whose last sequences are packed together.
-QUEUED, TOGETHER = 4_000_000, 256
-#: Sources with a share of their own; the texts of all others are packed too, each source with the smallest share.
-SOURCES = 10_000
+#: Bytes of text for each packing task, about, and tasks whose last sequences are packed together.
+TASK_TEXT, TOGETHER = 16_000_000, 256
+#: Tokens of a source that go to one packing task before the next one gets some.
+DEALT = 512
+#: The fewest tokens that a source sends at a time; one with a smaller share waits for some sequences.
+LEAST = 32
 #: The pieces that the vocabulary makes of a word.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Encoded words that a Python worker remembers at a time; it then begins anew.
@@ -121,11 +124,11 @@ def encoder_of(content: str) -> WordEncoder:
 class Mixer:
     """Deficit round-robin over source queues, cut into sequences."""
 
-    def __init__(self, shares: dict[str | None, float], first_sequence: int, earned: dict | None = None):
+    def __init__(self, shares: dict[str | None, float], first_sequence: int):
         self.quantum = {s: max(x * LENGTH, 1e-3) for s, x in shares.items()}
         self.least = min(self.quantum.values(), default=1.0)
         self.queues: dict[str | None, deque] = defaultdict(deque)
-        self.earned: dict[str | None, float] = defaultdict(float, earned or {})
+        self.earned: dict[str | None, float] = {}
         self.turns: list[tuple[int, int, str | None]] = []
         self.order: dict[str | None, int] = {}
         self.round = self.queued = self.filled = 0
@@ -134,35 +137,40 @@ class Mixer:
         self.done: list[tuple] = []
 
     def _take_turn(self, source: str | None) -> None:
-        """Put the source in line for the round in which it can pay for its next document."""
-        need = len(self.queues[source][0][2]) // 4 - self.earned[source]
-        rounds = max(0, math.ceil(need / self.quantum.get(source, self.least)))
-        self.earned[source] += rounds * self.quantum.get(source, self.least)
-        heapq.heappush(self.turns, (self.round + rounds, self.order.setdefault(source, len(self.order)), source))
+        """Put the source in line for the next round in which it has earned enough to send."""
+        quantum = self.quantum.get(source, self.least)
+        rounds = max(1, math.ceil((LEAST - self.earned[source]) / quantum))
+        self.earned[source] += rounds * quantum
+        heapq.heappush(self.turns, (self.round + rounds, self.order[source], source))
 
     def add(self, source: str | None, doc_id: int | None, start: int, ids: bytes, doc_tokens: int) -> None:
-        self.queues[source].append((doc_id, start, ids, doc_tokens))
+        if source not in self.order:
+            self.order[source] = len(self.order)
+            self.earned[source] = LEAST * (0.618 * len(self.order) % 1)  # small sources begin in different rounds
+        self.queues[source].append((doc_id, start, memoryview(ids), doc_tokens))
         self.queued += len(ids) // 4
         if len(self.queues[source]) == 1:
             self._take_turn(source)
 
     def pack(self, leave: int = 0) -> None:
-        """Place documents until at most ``leave`` tokens wait."""
+        """Place tokens until about ``leave`` wait, or fewer."""
         while self.queued > leave:
             self.round, _, source = heapq.heappop(self.turns)
-            doc_id, start, ids, doc_tokens = self.queues[source].popleft()
-            tokens = len(ids) // 4
-            self.earned[source] -= tokens
-            self.queued -= tokens
-            if self.queues[source]:
-                self._take_turn(source)
-            at, view = 0, memoryview(ids)
-            while at < tokens:
-                length = min(tokens - at, LENGTH - self.filled)
-                self.open.append((source, doc_id, start + at, view[4 * at:4 * (at + length)], doc_tokens))
-                at, self.filled = at + length, self.filled + length
+            queue, due = self.queues[source], max(1, int(self.earned[source]))
+            while due and queue:
+                doc_id, start, ids, doc_tokens = queue.popleft()
+                length = min(due, len(ids) // 4, LENGTH - self.filled)
+                self.open.append((source, doc_id, start, ids[:4 * length], doc_tokens))
+                if 4 * length < len(ids):
+                    queue.appendleft((doc_id, start + length, ids[4 * length:], doc_tokens))
+                due -= length
+                self.earned[source] -= length
+                self.queued -= length
+                self.filled += length
                 if self.filled == LENGTH:
                     self.close()
+            if queue:
+                self._take_turn(source)
 
     def close(self) -> None:
         """End the open sequence."""
@@ -196,21 +204,36 @@ class Mixer:
         return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], _COLUMNS)
 
 
-def _source_shares(docs: DataFrame) -> dict[str | None, float]:
-    """Shares of the sources in the bytes of all texts."""
-    sizes = (docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
-             .orderBy(F.desc("bytes"), "source").limit(SOURCES).collect())
-    total = sum(r["bytes"] for r in sizes)
-    return {r["source"]: r["bytes"] / total for r in sizes}
+def _mixer(rows: list[tuple], shares: dict[str | None, float] | None, first_sequence: int) -> Mixer:
+    """A mixer that has packed all rows (source and what else ``Mixer.add`` takes); without ``shares``, by their own."""
+    if shares is None:
+        tokens: dict[str | None, int] = defaultdict(int)
+        for row in rows:
+            tokens[row[0]] += len(row[3]) // 4
+        total = sum(tokens.values())
+        shares = {s: n / total for s, n in tokens.items()}
+    mixer = Mixer(shares, first_sequence)
+    for row in rows:
+        mixer.add(*row)
+    mixer.pack()
+    return mixer
+
+
+_PART = ["source", "doc_id", "start", "ids", "doc_tokens"]
+_PARTS = pa.schema([("task", pa.int32()), ("source", pa.string()), ("doc_id", pa.int64()), ("start", pa.int64()),
+                    ("ids", pa.binary()), ("doc_tokens", pa.int64())])
+_REST = "task int, source string, ids binary"
 
 
-_REST = "task int, source string, ids binary, earned double"
+def _parts(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in _PARTS]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PARTS)], schema=_PARTS)
 
 
 def _with_rest(pieces: pa.RecordBatch, rest: list[dict]) -> pa.RecordBatch:
     """Finished pieces and, with ids, those still to be packed, in one layout."""
     schema = pa.schema([*((c, pa.int64()) for c in _COLUMNS), ("task", pa.int32()), ("source", pa.string()),
-                        ("ids", pa.binary()), ("earned", pa.float64())])
+                        ("ids", pa.binary())])
     if rest:
         return pa.RecordBatch.from_pylist(rest, schema)
     nulls = [pa.nulls(pieces.num_rows, f.type) for f in list(schema)[len(_COLUMNS):]]
@@ -224,54 +247,54 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     Returns (doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset): tokens ``start`` to
     ``start + length`` of a document lie in the sequence from ``offset`` on. A document's tokens are those of its text by
     the ``tokenizers`` file at path ``tokenizer``, then the end token 1; a null text counts as empty. ``shares`` are the
-    target proportions of tokens by source; by default they are the sources' shares of the corpus, so that all queues
-    end together. Sources without a target get the smallest one. A null source is a source of its own. Every row is packed,
-    also those that repeat an id.
+    target proportions of tokens by source; by default each packing task takes those of its own tokens, which are the corpus's
+    as far as the tokens of a source can be dealt evenly, so that all queues end together. Sources without a target get
+    the smallest one. A null source is a source of its own. Every row is packed, also those that repeat an id.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as f:
         content = f.read()
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.col(source).cast("string").alias("source"))
-    if shares is None:
-        shares = _source_shares(docs)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = 1 + size // TASK_TEXT
     vocabulary = docs.sparkSession.sparkContext.broadcast(content)  # the size of the vocabulary file
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        encoder, mixer = encoder_of(vocabulary.value), Mixer(shares, task << 32)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, encoder, dealt = TaskContext.get().partitionId(), encoder_of(vocabulary.value), {}
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch):
-                encoded = encoder.encode(part.column("text").to_pylist())
+                rows, encoded = [], encoder.encode(part.column("text").to_pylist())
                 for s, d, ids in zip(part.column("source").to_pylist(), part.column("doc_id").to_pylist(), encoded):
-                    mixer.add(s, d, 0, ids + end, len(ids) // 4 + 1)
-                if mixer.queued > QUEUED:
-                    mixer.pack(QUEUED // 2)
-                    yield _with_rest(mixer.pieces(), [])
-        mixer.pack()
+                    ids += end
+                    at, tokens = 0, len(ids) // 4
+                    place = dealt[s] if s in dealt else zlib.crc32(f"{own} {s}".encode()) % (tasks * DEALT)
+                    while at < tokens:
+                        length = min(tokens - at, DEALT - place % DEALT)
+                        rows.append((place // DEALT % tasks, s, d, at, ids[4 * at:4 * (at + length)], tokens))
+                        at, place = at + length, place + length
+                    dealt[s] = place
+                yield _parts(rows)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in _PART))]
+        mixer = _mixer(rows, shares, task << 32)
         yield _with_rest(mixer.pieces(), [])
         rest = [{"task": task // TOGETHER, "source": s, "doc_id": d, "start": a, "ids": bytes(ids), "doc_tokens": n}
                 for s, d, a, ids, n in mixer.open]
-        rest += [{"task": task // TOGETHER, "source": s, "earned": x} for s, x in mixer.earned.items()]
         if rest:
             yield _with_rest(mixer.pieces(), rest)
 
     def pack_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["task"]):
-            rows = group.to_pylist()
-            earned: dict[str | None, float] = defaultdict(float)
-            for r in rows:
-                if r["ids"] is None:
-                    earned[r["source"]] += r["earned"]
-            mixer = Mixer(shares, (2**30 + rows[0]["task"]) << 32, earned)
-            for r in rows:
-                if r["ids"] is not None:
-                    mixer.add(r["source"], r["doc_id"], r["start"], r["ids"], r["doc_tokens"])
-            mixer.pack()
+            rows = list(zip(*(group.column(c).to_pylist() for c in _PART)))
+            mixer = _mixer(rows, shares, (2**30 + group.column("task")[0].as_py()) << 32)
             mixer.close_in_powers()
             yield mixer.pieces()
 
-    packed = materialize(docs.mapInArrow(pack, f"{_PIECE}, {_REST}"), "packed")
+    parts = docs.mapInArrow(deal, "task int, source string, doc_id long, start long, ids binary, doc_tokens long")
+    packed = materialize(parts.repartitionById(tasks, "task").mapInArrow(pack, f"{_PIECE}, {_REST}"), "packed")
     rest = grouped(packed.where("task IS NOT NULL"), ["task"]).mapInArrow(pack_rest, _PIECE)
     return packed.where("task IS NULL").select(*_COLUMNS).unionByName(rest)

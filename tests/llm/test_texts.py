@@ -110,6 +110,22 @@ def test_sequences_follow_the_mixture():
     assert placed["a"] / placed.total() == pytest.approx(0.75, abs=0.02)
 
 
+def test_every_sequence_holds_the_mixture_of_sorted_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_TEXT", 400_000)
+    sizes = {"a": [9000] * 10, "b": [40] * 1000, "c": [300] * 100}  # words of each text
+    rows = [(1000 * k + n, "cat " * words, source) for k, (source, own) in enumerate(sizes.items(), 1)
+            for n, words in enumerate(own)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string, source string")
+    sequences = defaultdict(Counter)
+    for p in packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json")).collect():
+        sequences[p.sequence_id]["a" if p.doc_id < 2000 else "c" if p.doc_id >= 3000 else "b"] += p.length
+    whole = [own for own in sequences.values() if own.total() == 2048]
+    total = sum(sequences.values(), Counter())
+    assert total == {"a": 90_010, "b": 41_000, "c": 30_100} and len(whole) > 70
+    for own in whole:
+        assert all(own[s] / 2048 == pytest.approx(total[s] / total.total(), abs=0.05) for s in "abc")
+
+
 def test_length_histogram(spark):
     sizes = [0, 3, 3, 10]
     table = spark.createDataFrame([(n,) for n in [*sizes, None]], "n_tokens long")
