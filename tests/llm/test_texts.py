@@ -58,6 +58,27 @@ def test_licenses(spark):
     assert len(licenses.rules()) > 200 and licenses.scan_licenses(no_documents(spark)).count() == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("GNU GPL v3", "gpl-3.0"), ("LGPL v2.1", "lgpl-2.1"), ("the GPL, version 2", "gpl-2.0"), ("MPL-2.0", "mpl-2.0"),
+    ("SPDX-License-Identifier: MIT", "mit"), ("// SPDX-License-Identifier: MPL-2.0", "mpl-2.0"),
+    ("SPDX-License-Identifier: ISC\nint x;", "isc"), ("SPDX-License-Identifier: (ISC OR GPL-2.0-or-later)", "gpl-2.0,isc"),
+    ('{"license": "ISC"}', "isc"), ("er kam mit dem Zug", ""),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby "
+     "granted, provided that", "isc"),
+    ("Redistribution and use in source and binary forms, with or without", "bsd"),
+    ("Redistribution and use in source and binary forms are permitted provided that: 1. x 2. y 3. Neither the name of",
+     "bsd-3-clause"),
+    ("Redistribution and use in source and binary forms: 3. All advertising materials mentioning features 4. Neither the name "
+     "may not be used to endorse or promote products derived from", "bsd-4-clause"),
+    ("under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of "
+     "the License, or (at your option) any later version", "gpl,gpl-3.0"),
+])
+def test_licenses_in_common_forms(text, labels):
+    batch = pa.RecordBatch.from_pydict({"text": [text, "no terms at all"]})
+    assert licenses._scan("text")(batch)[5].to_pylist() == [labels, ""]
+
+
 def test_language_model(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 16)  # most words are looked up in the table
     docs = odd_documents(spark)
