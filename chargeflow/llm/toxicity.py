@@ -1,7 +1,10 @@
 """Toxicity scores from a small bidirectional gated recurrent network.
 
-The network reads windows of 32 words that overlap by half. A word comes in as the sum of three learned vectors: its own and
-those of its first four and five letters, so that unseen forms of a known stem count. One gated recurrent layer reads
+The network reads windows of 32 words that overlap by half. A word comes in as the sum of learned vectors: its own,
+those of its first four and five letters, so that unseen forms of a known stem count, and those
+of runs of three characters, so that altered spellings do: several hashes each pick the run with the smallest value from all
+of the word's, so two words share about as many as their spellings have in common. A sign within a word, such as a
+star for a letter, belongs to it. One gated recurrent layer reads
 the window forwards and one backwards, attention pools their states, and a logistic unit scores them. A text's
 score is that of its most toxic window. Everything is NumPy; the network is trained on a bounded sample.
 """
@@ -18,11 +21,19 @@ from pyspark.sql import functions as F
 
 from chargeflow.llm.batches import add_columns, filter_rows
 from chargeflow.llm.licenses import WORD_BYTES
-from chargeflow.llm.words import find_words, hash_words, text_bytes
+from chargeflow.llm.words import find_words, hash_words, mix, text_bytes
 
 WINDOW, STRIDE = 32, 16
-#: Vectors for each of the three inputs of a word, their size, and the states of each direction.
+#: Vectors for each kind of input of a word, their size, and the states of each direction.
 BUCKETS, SIZE, STATES = 2**15, 8, 8
+#: Odd factors of the hashes that pick runs of characters; all runs share one kind of vectors.
+PICKS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0xD3A2646D], np.uint32)
+#: All vectors; the last stays zero and stands in for inputs that an altered spelling would change.
+VECTORS = 4 * BUCKETS + 1
+#: Share of words that are altered in training, and of their runs of characters that change.
+ALTERED, CHANGED = 0.3, 0.4
+#: Signs that stand for letters; between two letters they count as one.
+SIGNS = np.isin(np.arange(256), list(b"*@$"))
 #: Labelled texts to learn from, about, of each label; longer texts than so many bytes are not drawn for it.
 SAMPLE, SAMPLE_BYTES = 2500, 20_000
 #: Texts are called toxic from this score on.
@@ -39,14 +50,35 @@ def small_letters(column: pa.Array) -> pa.Array:
 
 
 def word_inputs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The three vector numbers of each word, in small letters, and the number of each text's first word."""
+    """The vector numbers of each word, in small letters, and the number of each text's first word."""
     data, offsets = text_bytes(small_letters(column))
+    letter = WORD_BYTES[data]
+    within = SIGNS[data]
+    within[1:] &= letter[:-1]
+    within[:-1] &= letter[1:]
+    bounds = offsets[(offsets > 0) & (offsets < len(data))]
+    within[bounds] = within[bounds - 1] = within[:1] = within[-1:] = False  # the next text's letters don't count
+    data = np.where(within, np.uint8(0xFF), data)  # no byte of UTF-8
     starts, ends, first = find_words(data, offsets, WORD_BYTES)
     inputs = [hash_words(data, starts, np.minimum(ends, starts + most)) % np.uint64(BUCKETS) + np.uint64(k * BUCKETS)
               for k, most in enumerate((10**9, 4, 5))]
+    inputs += [mix(x.astype(np.uint64)) % np.uint64(BUCKETS) + np.uint64(3 * BUCKETS) for x in picked_runs(data, starts, ends)]
     return np.stack(inputs, axis=1).astype(np.int32), first
 
 
+def picked_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """For each of ``PICKS``, the smallest hash of each word's runs of three bytes; a zero stands before and after a word."""
+    if not len(starts):
+        return [np.zeros(0, np.uint32) for _ in PICKS]
+    lengths = ends - starts
+    begins = np.cumsum(lengths) - lengths
+    own = data[np.repeat(starts - begins, lengths) + np.arange(lengths.sum())].astype(np.uint32)
+    before, after = np.concatenate((own[:1], own[:-1])), np.concatenate((own[1:], own[:1]))
+    before[begins] = after[begins + lengths - 1] = 0
+    runs = before << np.uint32(16) | own << np.uint32(8) | after
+    return [np.minimum.reduceat(runs * factor, begins) for factor in PICKS]
+
+
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each window and the number of its text. Texts without words have none."""
     words = np.diff(first)
@@ -66,14 +98,14 @@ class Network:
     def __init__(self, seed: int = 3):
         random = np.random.default_rng(seed)
         draw = lambda *shape: (random.standard_normal(shape) * 0.3).astype(np.float32)
-        self.vectors = draw(3 * BUCKETS, SIZE) * np.float32(0.03)
+        self.vectors = draw(VECTORS, SIZE) * np.float32(0.03)
         self.weights = {"inputs": draw(SIZE, 6 * STATES), "bias": np.zeros(6 * STATES, np.float32),
                         "forward": draw(STATES, 3 * STATES), "backward": draw(STATES, 3 * STATES),
                         "attention": draw(2 * STATES), "out": draw(2 * STATES), "level": np.full(1, -1, np.float32)}
 
     def project(self, inputs: np.ndarray) -> np.ndarray:
         """What each word adds to the gates of both directions, with a last row for places after a text's end."""
-        total = self.vectors[inputs[:, 0]] + self.vectors[inputs[:, 1]] + self.vectors[inputs[:, 2]]
+        total = sum(self.vectors[column] for column in inputs.T)
         after = np.zeros((1, 6 * STATES), np.float32)
         after[:, :STATES] = after[:, 3 * STATES:4 * STATES] = 30  # the update gate keeps the state as it is
         return np.concatenate((total @ self.weights["inputs"] + self.weights["bias"], after))
@@ -177,6 +209,13 @@ def window_logits(network: Network, inputs: np.ndarray, first: np.ndarray) -> tu
     return out, text
 
 
+def altered(inputs: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Inputs of which some words have lost what an altered spelling changes: all but a part of the runs of characters."""
+    lost = random.random(inputs.shape) < CHANGED
+    lost[:, :3] = True
+    return np.where(lost & (random.random((len(inputs), 1)) < ALTERED), VECTORS - 1, inputs)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 3) -> Scorer:
     """Learn from labelled texts.
 
@@ -190,18 +229,19 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 3)
     teaches = (random.random(len(toxic)) >= 0.25) & (words > 0)
     if not (toxic & teaches).any() or not (~toxic & teaches).any():
         return Scorer(network, 1e9, 1.0)
-    share = np.zeros((2, 3 * BUCKETS))
+    share = np.zeros((2, VECTORS))
     for k in np.flatnonzero(teaches):
         share[0 if toxic[k] else 1, np.unique(inputs[first[k]:first[k + 1]])] += 1
     odds = np.log((share[0] + 0.5) / ((toxic & teaches).sum() + 1)) - np.log((share[1] + 0.5) / ((~toxic & teaches).sum() + 1))
     odds = np.where(share[0] + share[1] >= 3, odds, 0)
     network.vectors[:, 0] = np.clip(odds, -1, 4) / 4
+    network.vectors[-1] = 0
 
     starts, text = windows(first)
     evidence = np.concatenate(([0], np.cumsum(np.maximum(odds - 1, 0)[inputs].sum(axis=1))))
     rank = evidence[np.minimum(starts + WINDOW, first[text + 1])] - evidence[starts]
     moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in network.weights.items()}
-    spread, step = np.full(3 * BUCKETS, 1e-8, np.float32), 0
+    spread, step = np.full(VECTORS, 1e-8, np.float32), 0
     for _ in range(rounds):
         order = np.lexsort((-rank, text))
         worst = order[np.concatenate(([True], text[order][1:] != text[order][:-1]))]
@@ -218,7 +258,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 3)
                 used, place = np.unique(found, return_inverse=True)
                 used, place = used[used >= 0], place.reshape(found.shape) - (used[0] < 0)
                 place = np.where(place < 0, len(used), place)
-                slopes, rows, by_vectors = network.gradients(inputs[used], place, labels,
+                slopes, rows, by_vectors = network.gradients(altered(inputs[used], random), place, labels,
                                                              np.where(labels > 0, np.sqrt(balance), 1))
                 step += 1
                 for name, slope in slopes.items():
@@ -227,12 +267,13 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 3)
                     square += 0.001 * (slope * slope - square)
                     network.weights[name] -= (0.01 * (mean / (1 - 0.9**step))
                                               / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
-                total = np.zeros((3 * BUCKETS, SIZE), np.float32)
-                for side in range(3):
+                total = np.zeros((VECTORS, SIZE), np.float32)
+                for side in range(rows.shape[1]):
                     np.add.at(total, rows[:, side], by_vectors)
                 touched = np.unique(rows)
                 spread[touched] += (total[touched] ** 2).mean(axis=1)
                 network.vectors[touched] -= 0.02 * total[touched] / np.sqrt(spread[touched])[:, None]
+                network.vectors[-1] = 0
         rank = window_logits(network, inputs, first)[0]
     best = np.full(len(words), -np.inf)
     np.maximum.at(best, text, rank)
@@ -279,7 +320,7 @@ def score_toxicity(docs: DataFrame, scorer: Scorer, text: str = "text", drop: tu
 
     All windows of each whole text count. Texts that are null or have no words get 0. Columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)  # of fixed size, about 3 MB
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)  # of fixed size, about 4 MB
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         score = shared.value.texts(batch.column(text))
@@ -290,5 +331,5 @@ def score_toxicity(docs: DataFrame, scorer: Scorer, text: str = "text", drop: tu
 
 def drop_toxic(docs: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose texts score below 0.3."""
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)  # of fixed size, about 3 MB
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)  # of fixed size, about 4 MB
     return filter_rows(docs, lambda: lambda batch: shared.value.texts(batch.column(text)) < THRESHOLD, text)

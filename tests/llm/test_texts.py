@@ -175,6 +175,13 @@ def test_toxicity(spark):
     insult = text(True) + " übel"
     small, title, capitals = scorer.texts(pa.array([insult, insult.title(), insult.upper()]))
     assert small == title == capitals >= toxicity.THRESHOLD
+    doubled = [text(True).replace("vilest", "vvilest") for _ in range(20)]  # made up too
+    assert (scorer.texts(pa.array(doubled)) >= toxicity.THRESHOLD).mean() > 0.8
+    plain, *forms = toxicity.word_inputs(pa.array(["worthless w*rthless woorthless w0rthless"]))[0]
+    assert all((plain == form).any() for form in forms)
+    both = toxicity.word_inputs(pa.array(["ends in *", "a*b", "*starts"]))[0]
+    alone = [toxicity.word_inputs(pa.array([t]))[0] for t in ("ends in *", "a*b", "*starts")]
+    assert (both == np.concatenate(alone)).all() and len(both) == 4
     scored = toxicity.score_toxicity(odd_documents(spark), scorer).collect()
     assert {r.score for r in scored if r.doc_id in (6, 7, 8)} == {0.0} and len(scored) == len(TEXTS)
     nothing = toxicity.learn_toxicity(odd_documents(spark), no_documents(spark).selectExpr("doc_id", "1 AS toxic"))
