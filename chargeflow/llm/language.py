@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.batches import add_columns, filter_rows
+from chargeflow.plans.workspace import materialize, ship_package
 
 DIMENSIONS = 512
 #: Letters share so many vectors: a to z have their own, all others are dealt over the rest; 0 is any non-letter.
@@ -24,14 +25,18 @@ SLOTS = 64
 #: Labelled texts per language from which profiles are learned, about; chosen by a hash of the row.
 SAMPLE = 2000
 UNDETERMINED = "und"
-#: Texts of at least so many letters resemble their language by at least so much; others are not prose of any.
-LETTERS, RESEMBLANCE = 200, 0.35
+#: Texts of at least so many letters are judged by how much they resemble their language.
+LETTERS = 200
+#: A text is prose of a language if it resembles it by this part of what all but 1 in 100 labelled texts of its length do.
+#: Lengths count by doublings; those with fewer labelled texts than ``ENOUGH`` take the lowest limit of the others.
+PART, ENOUGH = 0.7, 30
 
 
 @dataclass(frozen=True)
 class Profiles:
     languages: tuple[str, ...]
     vectors: np.ndarray  # a unit vector for each language
+    limits: np.ndarray  # by language and doublings of the number of letters: the least cosine of prose
 
 
 @cache
@@ -88,12 +93,14 @@ def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang",
 
     Rows without a language or a letter teach nothing. Without any others there are no profiles.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).where("language IS NOT NULL")
     counts = docs.groupBy("language").count().collect()
     if not counts:
-        return Profiles((), np.zeros((0, DIMENSIONS), np.float32))
+        return Profiles((), np.zeros((0, DIMENSIONS), np.float32), np.zeros((0, 64)))
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["language"], min(1.0, sample / r["count"]))])
-    drawn = docs.where((F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003) < share[F.col("language")])
+    drawn = materialize(
+        docs.where((F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003) < share[F.col("language")]), "samples")
 
     def bundles(batches):
         for batch in batches:
@@ -109,7 +116,36 @@ def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang",
         totals[r["language"]] = totals.get(r["language"], 0) + np.array(r["total"])
     names = tuple(sorted(totals))
     vectors = np.array([totals[n] / np.linalg.norm(totals[n]) for n in names], np.float32)
-    return Profiles(names, vectors.reshape(len(names), DIMENSIONS))
+    vectors = vectors.reshape(len(names), DIMENSIONS)
+    return Profiles(names, vectors, _limits(drawn, names, vectors))
+
+
+def doublings(letters: np.ndarray) -> np.ndarray:
+    return np.frexp(letters.astype(np.float64))[1]
+
+
+def _limits(drawn: DataFrame, names: tuple[str, ...], vectors: np.ndarray) -> np.ndarray:
+    """The least cosine of prose by language and doublings of its letters; 0 where too few labelled texts tell it."""
+    def cosines(batches):
+        for batch in batches:
+            own, letters = text_vectors(batch.column("text").to_pylist())
+            number = np.array([places.get(x, -1) for x in batch.column("language").to_pylist()], np.int32)
+            judged = (letters >= LETTERS) & (number >= 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(number[judged]), pa.array(doublings(letters[judged]).astype(np.int32)),
+                 pa.array((own[judged] * vectors[number[judged]]).sum(axis=1).astype(np.float64))],
+                ["number", "doublings", "cosine"])
+
+    places, limits = {n: k for k, n in enumerate(names)}, np.zeros((len(names), 64))
+    found = (drawn.mapInArrow(cosines, "number int, doublings int, cosine double").groupBy("number", "doublings")
+             .agg(F.percentile("cosine", F.lit(0.01)).alias("low"), F.count(F.lit(1)).alias("texts"))
+             .where(F.col("texts") >= ENOUGH))
+    for r in found.collect():
+        limits[r["number"], r["doublings"]] = max(PART * r["low"], 0)
+    for own in limits:
+        if own.any():
+            own[own == 0] = own[own > 0].min()
+    return limits
 
 
 def predict(profiles: Profiles, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -139,11 +175,15 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text",
 def drop_unidentified(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose texts are in one of the languages.
 
-    Out go texts that are null or have no letter, and those of 200 letters or more that resemble no language
-    (a cosine below 0.35), such as one word repeated over and over. Shorter texts can't be judged so and stay.
+    Out go texts that are null or have no letter, and those of 200 letters or more that resemble no language as much as
+    labelled texts of that length do, such as one word repeated over and over. Shorter texts can't be judged so and
+    stay, and so do all texts nearest to a language with too few long labelled texts.
     """
+    places = {n: k for k, n in enumerate(profiles.languages)}
+
     def keep(batch: pa.RecordBatch) -> np.ndarray:
         names, score, letters = predict(profiles, batch.column(text).to_pylist())
-        return (np.array(names) != UNDETERMINED) & ((letters < LETTERS) | (score >= RESEMBLANCE))
+        limits = np.array([profiles.limits[places[n], k] if n in places else 0 for n, k in zip(names, doublings(letters))])
+        return (np.array(names) != UNDETERMINED) & ((letters < LETTERS) | (score >= limits))
 
     return filter_rows(docs, lambda: keep, text)

@@ -37,6 +37,19 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify_language(odd, none).collect()} == {"und"}
 
 
+def test_short_texts_in_a_script_with_many_letters_stay(spark):
+    random = np.random.default_rng(1)
+    falling = lambda n: 1 / np.arange(1, n + 1) / (1 / np.arange(1, n + 1)).sum()
+    words = ["".join(chr(0x4E00 + c) for c in random.choice(3000, random.integers(1, 4), p=falling(3000))) for _ in range(8000)]
+    text = lambda n: "".join(words[k] for k in random.choice(8000, n, p=falling(8000)))[:n]  # made up, not a language
+    schema = "doc_id long, text string, lang string"
+    taught = spark.createDataFrame([(k, text(int(n)), "x") for k, n in enumerate(random.integers(200, 1000, 600))], schema)
+    profiles = language.learn_profiles(taught)
+    new = spark.createDataFrame([(k, text(210), None) for k in range(200)] + [(900, "spam " * 100, None)], schema)
+    kept = {r.doc_id for r in language.drop_unidentified(new, profiles).collect()}
+    assert len(kept) >= 196 and 900 not in kept
+
+
 def test_byte_level_tokens_equal_the_library(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
