@@ -22,7 +22,7 @@ from chargeflow.plans.workspace import materialize, ship_package
 DIMENSIONS = 512
 #: Letters share so many vectors: a to z have their own, all others are dealt over the rest; 0 is any non-letter.
 SLOTS = 64
-#: Labelled texts per language from which profiles are learned, about; chosen by a hash of the row.
+#: Distinct labelled texts per language from which profiles are learned, about; chosen by a hash of the text.
 SAMPLE = 2000
 UNDETERMINED = "und"
 #: Texts of at least so many letters are judged by how much they resemble their language.
@@ -89,18 +89,19 @@ def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE) -> Profiles:
-    """Profiles of all languages with labelled texts, from about ``sample`` texts of each.
+    """Profiles of all languages with labelled texts, from about ``sample`` distinct texts of each.
 
-    Rows without a language or a letter teach nothing. Without any others there are no profiles.
+    Copies of a text count once. Rows without a language or a letter teach nothing. Without any others there are no profiles.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).where("language IS NOT NULL")
-    counts = docs.groupBy("language").count().collect()
+    docs = docs.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(text).alias("hash"))
+    docs = docs.where("language IS NOT NULL AND text IS NOT NULL")
+    counts = docs.select("language", "hash").distinct().groupBy("language").count().collect()
     if not counts:
         return Profiles((), np.zeros((0, DIMENSIONS), np.float32), np.zeros((0, 64)))
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["language"], min(1.0, sample / r["count"]))])
-    drawn = materialize(
-        docs.where((F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003) < share[F.col("language")]), "samples")
+    drawn = docs.where((F.pmod("hash", F.lit(1_000_003)) / 1_000_003) < share[F.col("language")])
+    drawn = materialize(drawn.groupBy("language", "hash").agg(F.min("text").alias("text")), "samples")
 
     def bundles(batches):
         for batch in batches:

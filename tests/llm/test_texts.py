@@ -37,6 +37,16 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify_language(odd, none).collect()} == {"und"}
 
 
+def test_copies_teach_a_language_once(spark):
+    texts = ["the cat and the dog", "went to the house", "zzz qqq xxx"]
+    schema = "text string, lang string"
+    once = spark.createDataFrame([(t, "en") for t in texts], schema)
+    often = once.union(spark.createDataFrame([(texts[2], "en")] * 5000 + [("der hund und die katze", "de")] * 5000, schema))
+    profiles = language.learn_profiles(often)
+    assert profiles.languages == ("de", "en")
+    assert np.allclose(profiles.vectors[1], language.learn_profiles(once).vectors[0], atol=1e-5)
+
+
 def test_short_texts_in_a_script_with_many_letters_stay(spark):
     random = np.random.default_rng(1)
     falling = lambda n: 1 / np.arange(1, n + 1) / (1 / np.arange(1, n + 1)).sum()
