@@ -1,9 +1,9 @@
 """The operators with production parameters, each over its whole table.
 
 Every function takes a session and a folder that holds Parquet tables: ``documents`` (doc_id, text, lang, source),
-``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding, label). Tokenizer files lie in the folder that
-the environment variable TOKENIZER_DIR names. Where a model is learned, texts are held out by the CRC-32 of their ids,
-so that its accuracy can be measured.
+``labels`` (doc_id, toxic), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text). Tokenizer files
+lie in the folder that the environment variable TOKENIZER_DIR names. Where a model is learned, texts are held out by the
+CRC-32 of their ids, so that its accuracy can be measured.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.llm import (
-    bpe, exact_dups, language, language_model, lengths, licenses, near_dups, packing, toxicity, vector_dups)
+    bpe, contamination, exact_dups, language, language_model, lengths, licenses, near_dups, packing, toxicity, vector_dups)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +95,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts; the one with the largest id stays."""
     return exact_dups.exact_duplicates(documents(spark, folder), keep="largest")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, how many words, and of which items."""
+    found = contamination.benchmark_passages(documents(spark, folder).select("doc_id", "text"),
+                                             spark.read.parquet(f"{folder}/benchmark.parquet"), drop=("text",))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
