@@ -42,6 +42,11 @@ DEALT = 512
 LEAST = 32
 #: The pieces that the vocabulary makes of a word.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Signs that part words for ``str.split``, but belong to them for the vocabulary; and the white space without them.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WHITE_SPACE = regex.compile(rf"[^\S{SEPARATORS}]+")
+#: Words with these go through the library: marks of added tokens, the mark of a word's end, and the separators.
+UNLIKE = regex.compile(rf"<\||[\0{SEPARATORS}]")
 #: Encoded words that a Python worker remembers at a time; it then begins anew.
 REMEMBERED = 600_000
 
@@ -81,7 +86,7 @@ class WordEncoder:
         self.merging = tiktoken.Encoding("words", pat_str=r" |[^ \x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
     def _learn(self, new: set[str]) -> None:
-        plain = [w for w in new if "<|" not in w and "\0" not in w and (w.isascii() or max(w) < "\u0100")]
+        plain = [w for w in new if not UNLIKE.search(w) and (w.isascii() or max(w) < "\u0100")]
         if plain:
             marked = PIECES.sub("\\g<0>\0", " ".join(plain).lower())
             tokens = np.array(self.merging.encode_ordinary(marked), np.int64)
@@ -94,8 +99,8 @@ class WordEncoder:
             self.words[word] = np.array(encoding.ids, "<u4").tobytes()
 
     def split(self, text: str) -> list[str]:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for str.split but not for the library
-            return [text]
+        if any(c in text for c in SEPARATORS):
+            return [w for w in WHITE_SPACE.split(text) if w]
         try:
             if "<|" not in text:  # marks of added tokens count before lower-casing
                 text.encode("latin-1")  # letters whose small forms don't depend on context or Unicode version
