@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import re
+from collections.abc import Callable
 
 import pyarrow as pa
 import tiktoken
@@ -13,6 +15,25 @@ from chargeflow.llm.batches import add_columns
 
 #: How the byte-level vocabulary splits texts into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is encoded by itself, as the pattern's search for its end would exhaust the stack.
+LONG_BLANK = re.compile(r"\s{10000,}")
+
+
+def counter(ranks: bytes) -> Callable[[str], int]:
+    """Counts the tokens of a text by the content of a rank file."""
+    ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    words = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
+    one_word = tiktoken.Encoding("blanks", pat_str=r"(?s:.+)", mergeable_ranks=ids, special_tokens={})
+
+    def count(text: str) -> int:
+        total = at = 0
+        for blank in LONG_BLANK.finditer(text):
+            end = blank.end() - (blank.end() < len(text))  # the last sign belongs to the next word
+            total += len(words.encode_ordinary(text[at:blank.start()])) + len(one_word.encode_ordinary(text[blank.start():end]))
+            at = end
+        return total + len(words.encode_ordinary(text[at:] if at else text))
+
+    return count
 
 
 def encoded_lengths(docs: DataFrame, ranks: str, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
@@ -25,10 +46,8 @@ def encoded_lengths(docs: DataFrame, ranks: str, text: str = "text", drop: tuple
     shared = docs.sparkSession.sparkContext.broadcast(content)  # the size of the vocabulary file
 
     def start():
-        ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, shared.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
-        return lambda batch: [pa.array([len(encoding.encode_ordinary(t or ""))
-                                        for t in batch.column(text).to_pylist()], pa.int64())]
+        count = counter(shared.value)
+        return lambda batch: [pa.array([count(t or "") for t in batch.column(text).to_pylist()], pa.int64())]
 
     return add_columns(docs, "n_tokens long", start, text, drop)
 
