@@ -193,11 +193,16 @@ class Detection:
 def resolve(found: list[Detection]) -> list[Detection]:
     """Detections without those within another of the same or a higher priority; base ones always stay."""
     order = sorted(found, key=lambda d: (-d.rule.priority, d.start - d.end))
-    kept: list[Detection] = []
-    for d in order:
-        if d.rule.base or not any(k.start <= d.start and d.end <= k.end for k in kept if not k.rule.base):
-            kept.append(d)
-    return kept
+    spans = sorted((d.start, -d.end, k) for k, d in enumerate(order) if not d.rule.base)
+    covered = set()
+    for priority in {d.rule.priority for d in order}:
+        reach = -1  # the furthest end of all that start no later
+        for _, end, k in spans:
+            if order[k].rule.priority >= priority:
+                if order[k].rule.priority == priority and -end <= reach:
+                    covered.add(k)
+                reach = max(reach, -end)
+    return [d for k, d in enumerate(order) if k not in covered]
 
 
 def declared(text: bytes) -> list[Detection]:
