@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.batches import add_columns, filter_rows
@@ -34,8 +34,9 @@ VECTORS = 4 * BUCKETS + 1
 ALTERED, CHANGED = 0.3, 0.4
 #: Signs that stand for letters; between two letters they count as one.
 SIGNS = np.isin(np.arange(256), list(b"*@$"))
-#: Labelled texts to learn from, about, of each label; longer texts than so many bytes are not drawn for it.
-SAMPLE, SAMPLE_BYTES = 2500, 20_000
+#: Labelled texts to learn from, about, of each label. Of texts with more characters, so many passages of equal length are
+#: drawn from places all over the text.
+SAMPLE, SAMPLE_LENGTH, PASSAGES = 2500, 20_000, 10
 #: Texts are called toxic from this score on.
 THRESHOLD = 0.3
 
@@ -295,9 +296,19 @@ def _cut(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(above + below) / 2, float(6 / max(spread, 1e-3))
 
 
+def passages(text: str, doc_id: str) -> Column:
+    """The text, or passages of a long one: each at a place drawn from its own part of the text."""
+    size = SAMPLE_LENGTH // PASSAGES
+    room = f"(char_length({text}) div {PASSAGES} - {size} + 1)"
+    place = f"1 + k * (char_length({text}) div {PASSAGES}) + pmod(xxhash64({doc_id}, k), {room})"
+    drawn = F.expr(f"array_join(transform(sequence(0, {PASSAGES - 1}), k -> substring({text}, int({place}), {size})), ' ')")
+    return F.when(F.char_length(text) > SAMPLE_LENGTH, drawn).otherwise(F.col(text))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id",
                    sample: int = SAMPLE) -> Scorer:
-    """Train on the texts of about ``sample`` labels of each kind, drawn by a hash of the id.
+    """Train on the texts of about ``sample`` labels of each kind, drawn by a hash of the id. Long texts teach by
+    passages.
 
     ``labels`` has the ids of ``docs`` and 0 or 1. Rows without a text or a label teach nothing. Without texts of both
     kinds all scores are about 0.
@@ -308,7 +319,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic
     share = F.when(F.col("toxic") == 1, min(1.0, sample / counts.get(1, 1))).otherwise(min(1.0, sample / counts.get(0, 1)))
     few = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)  # about 2 * sample rows
     drawn = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-             .where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(few), "doc_id").select("text", "toxic").toArrow())
+             .where("text IS NOT NULL").join(F.broadcast(few), "doc_id")
+             .select(passages("text", "doc_id").alias("text"), "toxic").toArrow())
     drawn = drawn.sort_by([("text", "ascending")]).combine_chunks()
     if not drawn.num_rows:
         return Scorer(Network(), 1e9, 1.0)

@@ -142,6 +142,18 @@ def test_packing(spark):
     assert packing.pack_documents(no_documents(spark), path).count() == 0
 
 
+def test_word_tokens_equal_the_library():
+    path = tokenizer_path("word_bpe_49k.json")
+    library, random = Tokenizer.from_file(path), np.random.default_rng(4)
+    with open(path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    signs = [*"abcXYZ019 '.,-é\xa0\x85\x1c\x1d\x1f\0\n\tßŁΣ日", "<|", "'s", " jumps over it ", "<|endoftext|>"]
+    texts = ["some text\x1cwith a separator", "jumps over it", *("".join(random.choice(signs, 30)) for _ in range(3000))]
+    for k in range(0, len(texts), 100):  # neighbours in a batch must not change each other
+        for text, ids in zip(texts[k:], encoder.encode(texts[k:k + 100])):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_sequences_follow_the_mixture():
     mixer = packing.Mixer({"a": 0.75, "b": 0.25}, 0)
     for k in range(400):
@@ -185,6 +197,41 @@ def test_length_histogram(spark):
         assert r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids)
 
 
+def test_lengths_of_texts_with_long_blanks(monkeypatch):
+    with open(tokenizer_path("byte_bpe_50k.tiktoken"), "rb") as f:
+        count = lengths.counter(f.read())
+    assert count("a" + " " * 1_000_000 + "b") > 100_000
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice([" ", "\n", "  ", "a", "1", "é", "."], 40)) for _ in range(2000)]
+    plain = [count(t) for t in texts]
+    monkeypatch.setattr(lengths, "LONG_BLANK", re.compile(r"\s{2,}"))
+    assert [count(t) for t in texts] == plain
+
+
+def test_detections_are_resolved_like_a_search_of_all_pairs():
+    random = np.random.default_rng(6)
+    rule = [licenses.Rule(str(k), b"", re.compile(b""), k % 3, 0.5, k == 4) for k in range(5)]
+    for _ in range(300):
+        found = [licenses.Detection(int(a), int(a + n), rule[k]) for a, n, k in random.integers(0, (12, 6, 5), (12, 3))]
+        order = sorted(found, key=lambda d: (-d.rule.priority, d.start - d.end))
+        kept = []
+        for d in order:
+            if d.rule.base or not any(k.start <= d.start and d.end <= k.end for k in kept if not k.rule.base):
+                kept.append(d)
+        assert licenses.resolve(found) == kept
+    batch = pa.RecordBatch.from_pydict({"text": ["all rights reserved " * 100_000]})
+    assert licenses._scan("text")(batch)[0].to_pylist() == [300_000]
+
+
+def test_long_texts_teach_toxicity_by_passages(spark):
+    text = " ".join(f"w{k}" for k in range(20_000))
+    rows = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    drawn = {r.doc_id: r.t for r in rows.select("doc_id", toxicity.passages("text", "doc_id").alias("t")).collect()}
+    own = [int(w[1:]) for w in drawn[1].split()[1:-1] if w[1:].isdigit()]
+    assert drawn[2] == "short" and len(drawn[1]) == toxicity.SAMPLE_LENGTH + toxicity.PASSAGES - 1
+    assert min(own) < 4000 and max(own) > 17_000
+
+
 def test_toxicity(spark):
     random = np.random.default_rng(0)
 
