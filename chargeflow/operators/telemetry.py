@@ -151,12 +151,14 @@ PROFILE_MEANS = {"rolling_3h_volume": "rolling_3h_volume", "queue_length_proxy":
 ZONE_FLAGS = ("is_cbd", "dynamic_pricing")
 
 
-def telemetry_profile(current: DataFrame) -> DataFrame:
-    """Current readings to the per-slot telemetry row (utilization, volume, occupancy); missing values become 0.
+PROFILE_SUMS = ["total_volume", *(f"{name}_{part}" for name in PROFILE_MEANS for part in ("sum", "count"))]
+
+
+def hourly_sums(current: DataFrame) -> DataFrame:
+    """Current readings to one row per site and clock hour, from which any period can be profiled.
 
-    One pass over the readings: ticks fold into hours and hours into slots. Utilization is averaged at each
-    level; sums, counts and lowest zones are carried up, so the other columns are those of ``volume_slots`` and
-    ``occupancy_slots``. Slots without any utilization have no row.
+    ``u`` is the mean blended utilization of the hour's ticks. Sums and counts of the other measures add up over hours, and
+    zone flags keep the lowest zone that knows them. The rolling volume of an hour's first ticks needs the three hours before.
     """
     readings = zone_pressure(zone_utilization(rolling_zone_volume(current))).filter(F.col("ts").isNotNull())
     sums = {"total_volume": F.sum("volume")}
@@ -167,10 +169,20 @@ def telemetry_profile(current: DataFrame) -> DataFrame:
         *[total.alias(name) for name, total in sums.items()],
         *[lowest_zone(flag).alias(flag) for flag in ZONE_FLAGS],
     )
-    carried = [F.sum(name).alias(name) for name in sums] + [F.min(flag).alias(flag) for flag in ZONE_FLAGS]
-    hours = ticks.groupBy("site_id", hour_floor(F.col("ts")).alias("hour_start")).agg(F.avg("u").alias("u"), *carried)
+    return ticks.groupBy("site_id", hour_floor(F.col("ts")).alias("hour_start")).agg(F.avg("u").alias("u"), *_carried())
+
+
+def _carried() -> list[F.Column]:
+    return [F.sum(name).alias(name) for name in PROFILE_SUMS] + [F.min(flag).alias(flag) for flag in ZONE_FLAGS]
+
+
+def profile_of_hours(hours: DataFrame) -> DataFrame:
+    """Hourly sums to the per-slot telemetry row (utilization, volume, occupancy); missing values become 0.
+
+    Slots without any utilization have no row.
+    """
     by_slot = hours.withColumns(calendar_columns(F.col("hour_start"))).groupBy(*SLOT).agg(
-        F.avg("u").alias("zone_utilization"), *carried)
+        F.avg("u").alias("zone_utilization"), *_carried())
     means = [F.coalesce(F.try_divide(f"{name}_sum", f"{name}_count"), F.lit(0.0)).alias(name) for name in PROFILE_MEANS]
     return by_slot.filter(F.col("zone_utilization").isNotNull()).select(
         *SLOT, weekend_flag(F.col("day_of_week")).alias("is_weekend"), "zone_utilization",
@@ -179,6 +191,11 @@ def telemetry_profile(current: DataFrame) -> DataFrame:
     )
 
 
+def telemetry_profile(current: DataFrame) -> DataFrame:
+    """Current readings to the per-slot telemetry row in one pass: ticks fold into hours and hours into slots."""
+    return profile_of_hours(hourly_sums(current))
+
+
 def measured_queues(current: DataFrame) -> DataFrame:
     """Per slot, the largest number of cars waiting at the site in any tick: those above capacity, over all zones."""
     waiting = F.when(F.col("charger_count") > 0, F.greatest(F.col("occupancy") - F.col("charger_count"), F.lit(0.0)))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeflow import sources
 from chargeflow.operators import ingest, slots, telemetry
-from chargeflow.plans import workspace
+from chargeflow.plans import hours, workspace
 
 
 def cleaned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,26 +29,36 @@ def zone_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.zone_utilization(current_readings(spark, data_dir))
 
 
+#: The raw tables that the slot base depends on, and what to change when its meaning does.
+BASE_INPUTS, BASE_LAYOUT = ("charge_sessions", "zone_readings", "tick_clock", "zone_info"), "1"
+
+
+def telemetry_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-slot telemetry rows, from the hourly sums that new readings keep up to date."""
+    return telemetry.profile_of_hours(hours.hourly_sums(spark, data_dir))
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` built from the raw ``tables`` as they are now; what an earlier job stored is read, not rebuilt."""
+    version = workspace.fingerprint(spark, data_dir, tables)
+    table = workspace.table_folder(spark, data_dir, f"{name}-{version}-{BASE_LAYOUT}")
+    return spark.read.parquet(sources.latest_version(spark, table) or sources.write_table(build(), table))
+
+
 def slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-site hour-of-week base from raw sessions and telemetry.
-
-    The base, at most 168 rows per site, is written to the shared work folder, so the jobs that use it several times
-    read it instead of recomputing it.
-    """
-    base = slots.build_slot_base(
-        slots.session_slots(cleaned_sessions(spark, data_dir)),
-        telemetry.telemetry_profile(current_readings(spark, data_dir, by_zone=True)),
-    )
-    return workspace.materialize(base, "slot-base")
+    """The per-site hour-of-week base from raw sessions and telemetry, at most 168 rows per site."""
+    return _stored(spark, data_dir, "slots", BASE_INPUTS, lambda: slots.build_slot_base(
+        slots.session_slots(cleaned_sessions(spark, data_dir)), telemetry_slots(spark, data_dir)))
+
+
+def local_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.in_local_time(cleaned_sessions(spark, data_dir), sources.read_charge_sites(spark, data_dir))
 
 
 def local_slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot base by local hour of week. The telemetry clock shows local time already."""
-    sessions = ingest.in_local_time(cleaned_sessions(spark, data_dir), sources.read_charge_sites(spark, data_dir))
-    return slots.build_slot_base(
-        slots.session_slots(sessions),
-        telemetry.telemetry_profile(current_readings(spark, data_dir, by_zone=True)),
-    )
+    return _stored(spark, data_dir, "local_slots", (*BASE_INPUTS, "charge_sites"), lambda: slots.build_slot_base(
+        slots.session_slots(local_sessions(spark, data_dir)), telemetry_slots(spark, data_dir)))
 
 
 def valid_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def occupancy_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.telemetry_profile(inputs.current_readings(spark, data_dir, by_zone=True))
+    return inputs.telemetry_slots(spark, data_dir)
 
 
 def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,9 +493,8 @@ def measured_queue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What past sessions would have earned under the dynamic tariff, per site and local month."""
-    sessions = ingest.in_local_time(inputs.cleaned_sessions(spark, data_dir), sources.read_charge_sites(spark, data_dir))
-    base = workspace.materialize(inputs.local_slot_base(spark, data_dir), "local-slot-base")
-    return usage.session_repricing(sessions, tariffs.hourly_tariff_quote(base))
+    return usage.session_repricing(inputs.local_sessions(spark, data_dir),
+                                   tariffs.hourly_tariff_quote(inputs.local_slot_base(spark, data_dir)))
 
 
 def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

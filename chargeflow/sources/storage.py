@@ -25,6 +25,17 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
             for st in fs.listStatus(hpath)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of a table's data files: ``path`` itself or all files below it."""
+    fs, hpath = _fs(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        if not st.getPath().getName().startswith(("_", ".")):
+            found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(found)
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
@@ -38,3 +49,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         out.write(bytearray(content))
     finally:
         out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, hpath = _fs(spark, path)
+    content = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(content, "UTF-8")
+    finally:
+        content.close()

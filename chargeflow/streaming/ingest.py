@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chargeflow.functions.timeparts import utc_date
 from chargeflow.operators import ingest
-from chargeflow.sources import schemas
-from chargeflow.streaming.tables import read_batches, write_batch
+from chargeflow.sources import read_partitions, replace_partitions, schemas
+
+
+#: The partition of readings whose tick the clock doesn't know.
+UNCLOCKED = "none"
 
 
 def upsert_readings(stream: DataFrame, clock: DataFrame, zones: DataFrame, table: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the current reading per (zone, tick) from a stream of reports.
-
-    Each micro-batch keeps its latest row per key, attaches clock time and zone
-    attributes (static lookups) and is written as one batch of ``table``. The
-    rule "latest arrival wins, then larger occupancy, then larger volume" is an
-    associative max, so the table's current view (``current_readings_view``) is
-    the same max over all batches: a correction in a later batch replaces the
-    earlier row, and a replayed batch changes nothing.
+    """Maintain the current reading per (zone, tick) from a stream of reports, in a table partitioned by date.
+
+    Each micro-batch reads and replaces only the dates that it reports on. The rule "latest arrival wins, then larger
+    occupancy, then larger volume" is a max, so a correction replaces the earlier row, and a batch that is replayed
+    after a failure changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ingest.current_readings(batch, clock, zones), table, batch_id)
+        spark = batch.sparkSession
+        date = F.coalesce(F.date_format(utc_date(F.col("ts")), "yyyy-MM-dd"), F.lit(UNCLOCKED))
+        days = ingest.clock_times(clock).select("tick", date.alias("date"))
+        dates = batch.select("tick").distinct().join(days, "tick", "left").select(
+            F.coalesce("date", F.lit(UNCLOCKED))).distinct().collect()  # as many as the batch has days
+        if dates:
+            known = read_partitions(spark, table, schemas.CURRENT_READINGS, [r[0] for r in dates])
+            reports = known.select(*schemas.ZONE_READINGS.names).unionByName(batch.select(*schemas.ZONE_READINGS.names))
+            replace_partitions(ingest.current_readings(reports, clock, zones).withColumn("date", date), table, "date")
 
     return (
         stream.writeStream.foreachBatch(write)
@@ -34,15 +43,8 @@ def upsert_readings(stream: DataFrame, clock: DataFrame, zones: DataFrame, table
 
 
 def current_readings_view(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted readings table: one row per (zone_id, tick) across all batches."""
-    rows = read_batches(spark, table, schemas.CURRENT_READINGS)
-    others = [c for c in ingest.CURRENT_READING_COLUMNS
-              if c not in ("zone_id", "tick", "received_at", "occupancy", "volume")]
-    best = F.max(F.struct("received_at", "occupancy", "volume", *others)).alias("r")
-    return rows.groupBy("zone_id", "tick").agg(best).select(
-        *[F.col(c) if c in ("zone_id", "tick") else F.col(f"r.{c}").alias(c)
-          for c in ingest.CURRENT_READING_COLUMNS]
-    )
+    """The upserted readings table: one row per (zone_id, tick)."""
+    return read_partitions(spark, table, schemas.CURRENT_READINGS)
 
 
 def append_sessions(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
