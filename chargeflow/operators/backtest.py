@@ -25,7 +25,7 @@ def backtest_inputs(base: DataFrame, runs: DataFrame, parsed: DataFrame, forecas
                     measured: str | None = None) -> DataFrame:
     """Test rows of each valid run with its settings, queues, decided regime and usable tuning advice.
 
-    ``forecast`` (site_id, time_step, u_pred) replaces the lagged stand-in, and the slot's queue proxy is then the
+    ``forecast`` (site_id, time_step, test_start, u_pred) replaces the lagged stand-in, and the slot's queue proxy is then the
     predicted queue. ``measured`` names a column of ``base`` with observed queues: a step uses it when it is positive
     and the slot's queue proxy otherwise, and its mean is the run's baseline.
     """

@@ -1,18 +1,13 @@
-"""Utilization forecasting with MLlib gradient-boosted trees, and accuracy checks."""
+"""Utilization forecasting with boosted trees, and accuracy checks."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow import config
 from chargeflow.functions.numeric import clip
 from chargeflow.functions.tariff import queue_estimate
+from chargeflow.operators.boosting import BoostingParams, fit_models, predict_models
 
 FEATURES = (
     "hour_of_day", "day_of_week", "is_weekend", "is_peak_hour", "total_volume", "rolling_3h_volume",
@@ -21,16 +16,8 @@ FEATURES = (
 )
 
 
-@dataclass(frozen=True)
-class BoostingParams:
-    """Boosted regression trees: 300 trees, rate 0.05, depth 6, 80% of rows and features."""
-
-    trees: int = 300
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    row_fraction: float = 0.8
-    feature_fraction: float = 0.8
-    seed: int = config.SPLIT_SEED
+#: Slots of a week. Runs whose test part starts at the same one of them share a model.
+WEEK = 168
 
 
 def demand_features(base: DataFrame, include_target: bool = False) -> DataFrame:
@@ -46,25 +33,14 @@ def demand_features(base: DataFrame, include_target: bool = False) -> DataFrame:
                        F.col("zone_utilization").alias("target"))
 
 
-def _vectorized(features: DataFrame) -> DataFrame:
-    return features.withColumn("fvec", array_to_vector("features"))
-
-
-def fit_demand(train_features: DataFrame, params: BoostingParams = BoostingParams()) -> PipelineModel:
+def fit_demand(train_features: DataFrame, params: BoostingParams = BoostingParams()) -> DataFrame:
     """One model across all sites on training rows with a known target."""
-    gbt = GBTRegressor(
-        featuresCol="fvec", labelCol="target", predictionCol="prediction",
-        maxIter=params.trees, stepSize=params.learning_rate, maxDepth=params.max_depth,
-        subsamplingRate=params.row_fraction, featureSubsetStrategy=str(params.feature_fraction),
-        seed=params.seed,
-    )
-    data = _vectorized(train_features.filter(F.col("target").isNotNull()))
-    return Pipeline(stages=[gbt]).fit(data)
+    return fit_models(train_features.withColumn("model", F.lit(0)), params)
 
 
-def fitted_rows(model: PipelineModel, train_features: DataFrame) -> DataFrame:
+def fitted_rows(model: DataFrame, train_features: DataFrame) -> DataFrame:
     """Training rows per site with the fitted model's RMSE on them."""
-    scored = model.transform(_vectorized(train_features.filter(F.col("target").isNotNull())))
+    scored = predict_models(model, train_features.filter(F.col("target").isNotNull()).withColumn("model", F.lit(0)))
     err = F.col("prediction") - F.col("target")
     return scored.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("train_rows"),
@@ -73,10 +49,10 @@ def fitted_rows(model: PipelineModel, train_features: DataFrame) -> DataFrame:
     )
 
 
-def predict_demand(model: PipelineModel, test_features: DataFrame, test_slots: DataFrame) -> DataFrame:
+def predict_demand(model: DataFrame, test_features: DataFrame, test_slots: DataFrame) -> DataFrame:
     """u_pred clipped to [0, 1]; q_pred from the slot's queue proxy, or from u_pred
     when that is NULL; congestion probability equal to u_pred."""
-    scored = model.transform(_vectorized(test_features)).select(
+    scored = predict_models(model, test_features.withColumn("model", F.lit(0))).select(
         "site_id", "time_step", clip(F.col("prediction"), 0.0, 1.0).alias("u_pred"))
     joined = test_slots.join(scored, ["site_id", "time_step"])
     return joined.select(
@@ -86,6 +62,29 @@ def predict_demand(model: PipelineModel, test_features: DataFrame, test_slots: D
     )
 
 
+def test_start(train_ratio: F.Column) -> F.Column:
+    """The slot of a full week at which a run's test part starts; it names the run's model."""
+    return F.floor(F.lit(WEEK) * train_ratio).cast("int")
+
+
+def features_by_start(base: DataFrame, starts: list[int]) -> DataFrame:
+    """The model rows of every slot for each test start, with ``tested``: whether the slot lies in that test part.
+
+    A site with fewer slots than a week is cut in proportion, rounded down, so no run tests what its model learned.
+    """
+    sizes = base.groupBy("site_id").agg(F.count(F.lit(1)).alias("_slots"))
+    each = F.explode(F.array(*[F.lit(k) for k in starts]).cast("array<int>")).alias("model")
+    return demand_features(base).join(sizes, "site_id").select(
+        "*", each).withColumn("tested", F.col("time_step") >= F.expr(f"_slots * model div {WEEK}")).drop("_slots")
+
+
+def forecasts_by_start(models: DataFrame, rows: DataFrame) -> DataFrame:
+    """Forecasts (site_id, time_step, test_start, u_pred) of the tested rows of ``features_by_start``."""
+    scored = predict_models(models, rows.filter("tested"))
+    return scored.select("site_id", "time_step", F.col("model").alias("test_start"),
+                         clip(F.col("prediction"), 0.0, 1.0).alias("u_pred"))
+
+
 def forecast_accuracy(pred: DataFrame, pred_col: str = "u_pred", actual_col: str = "u_actual") -> DataFrame:
     """RMSE, MAE and R^2 = 1 - SSres/SStot (0 when SStot is 0) per site."""
     p, a = F.col(pred_col), F.col(actual_col)

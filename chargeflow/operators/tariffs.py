@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargeflow import config
 from chargeflow.functions import tariff as T
 from chargeflow.functions.tariff import Terms
+from chargeflow.operators.forecast import test_start
 from chargeflow.operators.slots import standin_forecast
 
 
@@ -128,13 +129,14 @@ def run_test_rows(base: DataFrame, runs: DataFrame, forecast: DataFrame | None =
     normally a written table that Spark broadcasts by size, so a site with very
     many runs needs no shuffle of the runs; when it is too large to broadcast,
     AQE splits the skewed join partitions instead.
-    ``forecast`` (site_id, time_step, u_pred) replaces the lagged stand-in.
+    ``forecast`` (site_id, time_step, test_start, u_pred) replaces the lagged stand-in by that of the run's own model.
     """
-    with_pred = standin_forecast(base) if forecast is None else base.join(
-        forecast.select("site_id", "time_step", "u_pred"), ["site_id", "time_step"], "left")
-    sized = with_pred.join(site_split_sizes(base), "site_id")
+    sized = (standin_forecast(base) if forecast is None else base).join(site_split_sizes(base), "site_id")
     train = F.floor(F.col("site_slots") * F.col("train_ratio")).cast("int")
     joined = runs.join(sized, "site_id").withColumn("_train", train)
+    if forecast is not None:
+        joined = joined.withColumn("test_start", test_start(F.col("train_ratio"))).join(
+            forecast, ["site_id", "time_step", "test_start"], "left").drop("test_start")
     return (
         joined.filter((F.col("site_slots") - F.col("_train") >= config.MIN_TEST_ROWS)
                       & (F.col("time_step") >= F.col("_train")))

@@ -38,7 +38,7 @@ def telemetry_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.profile_of_hours(hours.hourly_sums(spark, data_dir))
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+def stored(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``name`` built from the raw ``tables`` as they are now; what an earlier job stored is read, not rebuilt."""
     version = workspace.fingerprint(spark, data_dir, tables)
     table = workspace.table_folder(spark, data_dir, f"{name}-{version}-{BASE_LAYOUT}")
@@ -47,7 +47,7 @@ def _stored(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ..
 
 def slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-site hour-of-week base from raw sessions and telemetry, at most 168 rows per site."""
-    return _stored(spark, data_dir, "slots", BASE_INPUTS, lambda: slots.build_slot_base(
+    return stored(spark, data_dir, "slots", BASE_INPUTS, lambda: slots.build_slot_base(
         slots.session_slots(cleaned_sessions(spark, data_dir)), telemetry_slots(spark, data_dir)))
 
 
@@ -57,7 +57,7 @@ def local_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot base by local hour of week. The telemetry clock shows local time already."""
-    return _stored(spark, data_dir, "local_slots", (*BASE_INPUTS, "charge_sites"), lambda: slots.build_slot_base(
+    return stored(spark, data_dir, "local_slots", (*BASE_INPUTS, "charge_sites"), lambda: slots.build_slot_base(
         slots.session_slots(local_sessions(spark, data_dir)), telemetry_slots(spark, data_dir)))
 
 

@@ -4,6 +4,9 @@ session's shared work folder first and return what was written."""
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +26,11 @@ from chargeflow.operators import (
     usage,
     zone_forecast,
 )
-from chargeflow.plans import inputs, models, workspace
+from chargeflow.plans import inputs, workspace
 from chargeflow.sources import write_table
 
+log = logging.getLogger(__name__)
+
 
 # ---- ingest -------------------------------------------------------------------
 
@@ -505,16 +510,23 @@ def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- demand model -----------------------------------------------------------------
 
-def _model_inputs(spark: SparkSession, data_dir: str, ratio: float = config.DEFAULTS.train_ratio):
+def _stored_models(spark: SparkSession, data_dir: str, name: str, rows: DataFrame,
+                   params: forecast.BoostingParams = forecast.BoostingParams()) -> DataFrame:
+    """Models fitted on these rows of the slot base; saved ones are read while the raw tables and settings stay the same."""
+    settings = hashlib.sha1(f"{name} {params}".encode()).hexdigest()[:8]
+    return inputs.stored(spark, data_dir, f"models-{settings}", inputs.BASE_INPUTS, lambda: forecast.fit_models(rows, params))
+
+
+def _model_inputs(spark: SparkSession, data_dir: str):
     base = _base(spark, data_dir)
-    split = splits.ordered_split(base, ratio)
+    split = splits.ordered_split(base)
     feats = forecast.demand_features(base)
     train = feats.join(split.filter(F.col("split") == "train").select("site_id", "time_step"),
                        ["site_id", "time_step"])
     test_slots = base.join(split.filter(F.col("split") == "test").select("site_id", "time_step", "step"),
                            ["site_id", "time_step"])
     test = feats.join(test_slots.select("site_id", "time_step"), ["site_id", "time_step"])
-    model, _ = models.demand_model(spark, data_dir, train, key_extra=f"ordered-{ratio}")
+    model = _stored_models(spark, data_dir, "ordered split", train.withColumn("model", F.lit(0)))
     return base, split, train, test, test_slots, model
 
 
@@ -551,14 +563,15 @@ def adaptive_tariff_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast-price-tune job: split, fit, predict the test steps, run the
     adaptive backtest on the model's forecast and write the outcomes.
 
-    One model serves all runs. It learns from the slots that come before every
-    run's test part, so each test step of each run has a forecast and none was
-    learned from."""
-    runs = _runs(spark, data_dir)
-    ratio = runs.agg(F.min("train_ratio")).first()[0] or config.DEFAULTS.train_ratio
-    base, _, _, test, test_slots, model = _model_inputs(spark, data_dir, ratio)
-    predicted = forecast.predict_demand(model, test, test_slots).select("site_id", "time_step", "u_pred")
-    outcomes = backtest.tariff_backtest(base, runs, _parsed(spark, data_dir), forecast=predicted)
+    Each run has the model that learned from the slots before its own test part; runs whose test parts start at the same slot
+    of the week share one, and all are fitted in one job. A run that tests all its slots has no forecast and no price."""
+    base, runs = _base(spark, data_dir), _runs(spark, data_dir)
+    starts = sorted(r[0] for r in runs.select(forecast.test_start(F.col("train_ratio"))).distinct().collect())  # 169 at most
+    if starts and starts[0] <= 0:
+        log.warning("runs with a train ratio below 1/%d have nothing to learn from", forecast.WEEK)
+    rows = forecast.features_by_start(base, starts)
+    models = _stored_models(spark, data_dir, f"test starts {starts}", rows.filter("NOT tested"))
+    outcomes = backtest.tariff_backtest(base, runs, _parsed(spark, data_dir), forecast=forecast.forecasts_by_start(models, rows))
     return workspace.publish(outcomes.drop("q_baseline"), data_dir, "outcomes")
 
 
