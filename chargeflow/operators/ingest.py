@@ -34,16 +34,20 @@ def clean_sessions(raw: DataFrame) -> DataFrame:
     return parsed.withColumns(calendar_columns(F.col("connect_ts"))).select(*SESSION_COLUMNS)
 
 
+def site_zones(sites: DataFrame) -> DataFrame:
+    """(site_id, zone): each site's IANA time zone, or UTC where the name is missing or unknown."""
+    zone = F.when(F.col("time_zone").isin(*sorted(available_timezones())), F.col("time_zone")).otherwise("UTC")
+    return sites.select("site_id", zone.alias("zone"))
+
+
 def in_local_time(sessions: DataFrame, sites: DataFrame) -> DataFrame:
     """Cleaned sessions with ``local_ts``, the wall-clock time of connection at the site, and calendar parts from it.
 
     Sites without an IANA zone name, and sessions of unknown sites, keep UTC.
     """
-    zone = F.when(F.col("time_zone").isin(*sorted(available_timezones())), F.col("time_zone")).otherwise("UTC")
-    zones = sites.select("site_id", zone.alias("_zone"))
-    local = sessions.join(zones, "site_id", "left").withColumn(
-        "local_ts", F.from_utc_timestamp("connect_ts", F.coalesce("_zone", F.lit("UTC"))))
-    return local.withColumns(calendar_columns(F.col("local_ts"))).drop("_zone")
+    local = sessions.join(site_zones(sites), "site_id", "left").withColumn(
+        "local_ts", F.from_utc_timestamp("connect_ts", F.coalesce("zone", F.lit("UTC"))))
+    return local.withColumns(calendar_columns(F.col("local_ts"))).drop("zone")
 
 
 def session_quality_report(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from chargeflow import config
 from chargeflow.functions.numeric import safe_ratio
 from chargeflow.functions.tariff import queue_estimate
 from chargeflow.functions.timeparts import weekend_flag
+from chargeflow.operators.ingest import in_local_time
 
 SLOT = ["site_id", "hour_of_day", "day_of_week"]
 
@@ -194,12 +195,8 @@ def local_session_slots(sessions: DataFrame, sites: DataFrame,
     has one row per site, so the lookup is a small join Spark broadcasts by
     size.
     """
-    from chargeflow.functions.timeparts import calendar_columns
-
-    zones = sites.select("site_id", "time_zone")
-    timed = sessions.filter(F.col("connect_ts").isNotNull()).drop("hour_of_day", "day_of_week", "is_weekend")
-    local = timed.join(zones, "site_id", "left").withColumns(
-        calendar_columns(F.col("connect_ts"), F.col("time_zone")))
+    local = in_local_time(sessions.filter(F.col("connect_ts").isNotNull()), sites).join(
+        sites.select("site_id", "time_zone"), "site_id", "left")
     return local.groupBy("site_id", "time_zone", "hour_of_day", "day_of_week", "is_weekend").agg(
         F.count(F.lit(1)).alias("session_count"),
         F.sum("kwh").alias("session_kwh"),

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from chargeflow import config
 from chargeflow.functions.tariff import gain_pct
-from chargeflow.operators.ingest import in_local_time
+from chargeflow.functions.timeparts import utc_date, utc_hour
+from chargeflow.operators.ingest import site_zones
 
 OVERLOADED, UNDERUTILIZED = 0.80, 0.30
 # Offsets from UTC are whole quarters of an hour, so a quarter lies in one local hour.
-QUARTER = 900
+QUARTER, DAY = 900, 86_400
 
 
 def session_repricing(sessions: DataFrame, quote: DataFrame, flat: float = config.DEFAULTS.base_price) -> DataFrame:
@@ -24,7 +25,7 @@ def session_repricing(sessions: DataFrame, quote: DataFrame, flat: float = confi
     once = sessions.filter(F.col("connect_ts").isNotNull()).groupBy("site_id", "session_id").agg(latest.alias("s"))
     prices = quote.select("site_id", "hour_of_day", "day_of_week", "price", F.lit(True).alias("_slot"))
     paid = once.select("site_id", "s.*").join(prices, ["site_id", "hour_of_day", "day_of_week"], "left")
-    return paid.groupBy("site_id", F.trunc("local_ts", "month").alias("month")).agg(
+    return paid.groupBy("site_id", F.trunc(utc_date(F.col("local_ts")), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("_slot").isNull()).alias("unpriced_sessions"),
         F.sum("kwh").alias("kwh"),
@@ -35,14 +36,26 @@ def session_repricing(sessions: DataFrame, quote: DataFrame, flat: float = confi
 
 
 def _by_local_hour(spans: DataFrame, sites: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Hours that the spans [start, stop) (epoch seconds) of each key spend in each local hour of day."""
-    first, last = F.floor(F.col("start") / QUARTER), F.ceil(F.col("stop") / QUARTER) - 1
-    quarters = spans.withColumn("_quarter", F.explode(F.sequence(first, last)))
+    """Hours that the spans [start, stop) (epoch seconds) of each key spend in each local hour of day.
+
+    A span is taken day by day. A whole day without a change of the clock gives an hour to each hour of day; only the
+    other days are taken by quarters of an hour. So a date far in the future costs days, not quarters.
+    """
+    local = lambda second: F.from_utc_timestamp(F.timestamp_seconds(second), F.coalesce("zone", F.lit("UTC")))
+    offset = lambda second: F.unix_seconds(local(second)) - second
+    days = spans.join(site_zones(sites), "site_id", "left").withColumn(
+        "_day", F.explode(F.sequence(F.floor(F.col("start") / DAY), F.ceil(F.col("stop") / DAY) - 1)))
+    first, last = F.col("_day") * DAY, (F.col("_day") + 1) * DAY
+    days = days.withColumns({"start": F.greatest("start", first), "stop": F.least("stop", last)}).withColumn(
+        "_whole", (F.col("stop") - F.col("start") == DAY) & (offset(first) == offset(last)))
+    whole = days.filter("_whole").groupBy(*keys).agg(F.count(F.lit(1)).alias("_days")).select(
+        *keys, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"), (F.col("_days") * 3600.0).alias("_seconds"))
+    quarters = days.filter("NOT _whole").withColumn("_quarter", F.explode(F.sequence(
+        F.floor(F.col("start") / QUARTER), F.ceil(F.col("stop") / QUARTER) - 1)))
     begin = F.col("_quarter") * QUARTER
-    inside = F.least("stop", begin + QUARTER) - F.greatest("start", begin)
-    parts = quarters.groupBy(*keys, begin.alias("_begin")).agg(F.sum(inside).alias("_seconds"))
-    local = in_local_time(parts.withColumn("connect_ts", F.timestamp_seconds("_begin")), sites)
-    return local.groupBy(*keys, "hour_of_day").agg((F.sum("_seconds") / 3600).alias(name))
+    parts = quarters.select(*keys, utc_hour(local(begin)).alias("hour_of_day"),
+                            (F.least("stop", begin + QUARTER) - F.greatest("start", begin)).alias("_seconds"))
+    return whole.unionByName(parts).groupBy(*keys, "hour_of_day").agg((F.sum("_seconds") / 3600).alias(name))
 
 
 def station_utilization(sessions: DataFrame, sites: DataFrame) -> DataFrame:

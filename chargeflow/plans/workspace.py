@@ -21,18 +21,22 @@ from chargeflow.sources import table_path, write_table
 from chargeflow.sources.storage import is_dir, list_dir, write_bytes
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a local session without it gets a temporary one.
+    """The folder in ``spark.checkpoint.dir``; a local session without it gets a temporary one, the same for all its jobs.
 
     The setting is read itself: Spark's own checkpoint folder is a subfolder for one application, where the next
     application would find neither tables nor models.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="chargeflow-")
+    _ROOTS[sc.applicationId] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -22,6 +22,9 @@ from pyspark.sql.types import (
 
 from chargeflow.sources import schemas
 
+#: White space and the byte order mark that may come before a document.
+BLANKS = " \t\r\n\ufeff"
+
 # One exported session as the controllers write it.
 SESSION_RECORD = StructType([
     StructField("sessionID", StringType()),
@@ -50,7 +53,7 @@ def read_session_json(spark: SparkSession, path: str, site_id: str | None = None
     if lines:
         rows = spark.read.schema(SESSION_RECORD).json(path)
     else:
-        doc = spark.read.text(path, wholetext=True).select(F.trim("value").alias("doc"))
+        doc = spark.read.text(path, wholetext=True).select(F.ltrim("value", F.lit(BLANKS)).alias("doc"))
         as_array = F.from_json("doc", ArrayType(SESSION_RECORD))
         as_envelope = F.from_json("doc", StructType([StructField("sessions", ArrayType(SESSION_RECORD))]))
         records = doc.select(

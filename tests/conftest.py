@@ -3,7 +3,9 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from chargeflow.functions.replies import decode_replies
 from chargeflow.plans.workspace import ship_package
 
 
@@ -25,6 +27,16 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def decode_reply(spark):
+    """Decodes one reply text of a kind to a dictionary."""
+    def decode(text, kind):
+        row = spark.createDataFrame([(text, kind)], "reply string, kind string")
+        return row.select(decode_replies(F.col("reply"), F.col("kind")).alias("d")).first().d.asDict()
+
+    return decode
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

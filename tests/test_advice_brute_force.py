@@ -5,8 +5,9 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from chargeflow.functions.replies import decode_reply
+from chargeflow.functions.replies import decode_replies
 from chargeflow.plans import jobs
 
 
@@ -34,11 +35,13 @@ def material(spark, sf001):
     runs = runs[runs.is_valid].set_index("run_id")
     outcomes = jobs.fixed_tariff_outcomes(spark, sf001).toPandas()
     replies = pd.read_parquet(os.path.join(sf001, "advice_replies.parquet"))
-    return runs, outcomes, replies
+    table = spark.read.parquet(os.path.join(sf001, "advice_replies.parquet"))
+    decoded = table.select("reply_id", decode_replies(F.col("reply"), F.col("kind")).alias("d")).collect()
+    return runs, outcomes, replies, {r.reply_id: r.d.asDict() for r in decoded} | {None: {"ok": False, "deltas_ok": False}}
 
 
 def test_arbitration(spark, sf001, material):
-    runs, outcomes, replies = material
+    runs, outcomes, replies, objects = material
     latest = _latest(replies, "pricing")
     got = {(r.run_id, r.step): r for r in jobs.arbitrate_advice(spark, sf001).collect()}
     expected_keys = {(r.run_id, r.step) for r in outcomes.itertuples() if runs.loc[r.run_id].advice_enabled}
@@ -48,7 +51,7 @@ def test_arbitration(spark, sf001, material):
         u = row.u_pred
         rule = _regime(u, run.low_threshold, run.high_threshold)
         reply = latest.get((run_id, step))
-        decoded = decode_reply(None if reply is None else reply.reply, "pricing")
+        decoded = objects[getattr(reply, "reply_id", None)]
         target = {"surge": run.high_threshold, "discount": run.low_threshold}.get(
             rule, (run.low_threshold + run.high_threshold) / 2)
         conf = abs(u - target) / max(target, 1 - target)
@@ -64,7 +67,7 @@ def test_arbitration(spark, sf001, material):
 
 
 def test_tuning_guards(spark, sf001, material):
-    runs, outcomes, replies = material
+    runs, outcomes, replies, objects = material
     latest = _latest(replies, "tuning")
     rule = {(r.run_id, r.step): r for r in jobs.rule_deltas(spark, sf001).collect()}
     got = {(r.run_id, r.step): r for r in jobs.guard_deltas(spark, sf001).collect()}
@@ -72,7 +75,7 @@ def test_tuning_guards(spark, sf001, material):
     by_key = outcomes.set_index(["run_id", "step"])
     for (run_id, step), row in got.items():
         reply = latest.get((run_id, step)) if runs.loc[run_id].advice_enabled else None
-        decoded = decode_reply(None if reply is None else reply.reply, "tuning")
+        decoded = objects[getattr(reply, "reply_id", None)]
         if not decoded["deltas_ok"]:
             r = rule[(run_id, step)]
             assert (row.source, row.delta_epsilon, row.delta_alpha, row.delta_beta) == \

@@ -75,3 +75,10 @@ def test_unreadable_exports_leave_a_row(spark, scratch):
     with open(os.path.join(lines, "a.json"), "w") as f:
         f.write('{"stationID": "A"}\n{"sessionID": "2"}\n')
     assert exports.read_session_json(spark, lines, lines=True).count() == 2
+
+
+def test_exports_may_start_with_line_breaks(spark, scratch):
+    for name, text in {"a": '\n\t[{"sessionID": "1"}, {"sessionID": "2"}]\n', "b": '\ufeff\r\n{"sessions": [{"sessionID": "3"}]}'}.items():
+        with open(os.path.join(scratch, f"{name}.json"), "w") as f:
+            f.write(text)
+    assert sorted(r.session_id for r in exports.read_session_json(spark, scratch).collect()) == ["1", "2", "3"]

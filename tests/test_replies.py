@@ -2,21 +2,7 @@
 
 import pytest
 
-from pyspark.sql import functions as F
-
-from chargeflow.functions.replies import coerce_delta, decode_replies
-from chargeflow.plans.workspace import ship_package
-
-
-@pytest.fixture(scope="module")
-def decode_reply(spark):
-    ship_package(spark)
-
-    def decode(text, kind):
-        row = spark.createDataFrame([(text, kind)], "reply string, kind string")
-        return row.select(decode_replies(F.col("reply"), F.col("kind")).alias("d")).first().d.asDict()
-
-    return decode
+from chargeflow.functions.replies import coerce_delta
 
 
 def test_fenced_object_is_found(decode_reply):

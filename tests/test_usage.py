@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from chargeflow.operators import ingest, telemetry, usage
+from chargeflow.operators import ingest, slots, telemetry, usage
 from chargeflow.plans import workspace
 from chargeflow.sources import latest_version, read_table, schemas, write_table
 
@@ -44,6 +44,40 @@ def test_repricing_counts_a_session_once(spark):
     assert (row.revenue_flat, row.revenue_dynamic) == (90.0, 100.0) and row.gain_pct == pytest.approx(100 / 9)
 
 
+def test_month_does_not_follow_the_session_time_zone(spark):
+    sessions = _sessions(spark, [("1", "c", None, "2024-03-01T00:30:00Z", None, 1.0)])
+    quote = spark.createDataFrame([], "site_id string, hour_of_day int, day_of_week int, price double")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = ingest.in_local_time(sessions, spark.createDataFrame(SITES, schemas.CHARGE_SITES))
+        assert usage.session_repricing(local, quote).first().month == dt.date(2024, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_station_use_over_clock_changes_and_centuries(spark):
+    sites = spark.createDataFrame([("n", "N", "America/New_York", "USD"), ("f", "F", "Mars/Base", "USD")], schemas.CHARGE_SITES)
+    sessions = _sessions(spark, [
+        ("1", "n", "A", "2024-03-09T05:00:00Z", "2024-03-12T04:00:00Z", 1.0),  # three local days; 02:00 is skipped on the 10th
+        ("2", "f", "B", "2024-01-01T00:00:00Z", "9999-01-01T00:00:00Z", 1.0),
+    ])
+    out = {(r.site_id, r.hour_of_day): r.charging_hours for r in usage.station_utilization(sessions, sites).collect()}
+    assert [out["n", h] for h in range(24)] == [3.0, 3.0, 2.0, *[3.0] * 21]
+    days = (dt.date(9999, 1, 1) - dt.date(2024, 1, 1)).days
+    assert {out["f", h] for h in range(24)} == {float(days)}
+
+
+def test_local_slots_of_unknown_zones_are_in_utc(spark):
+    sites = spark.createDataFrame(SITES, schemas.CHARGE_SITES)
+    sessions = _sessions(spark, [(str(k), s, None, "2024-05-01T20:00:00Z", None, 1.0) for k, s in enumerate("abcd")])
+    got = {r.site_id: (r.time_zone, r.hour_of_day, r.day_of_week) for r in slots.local_session_slots(sessions, sites).collect()}
+    assert got == {"a": ("Asia/Kolkata", 1, 3), "b": ("no such zone", 20, 2), "c": (None, 20, 2), "d": (None, 20, 2)}
+
+
+def test_jobs_of_a_session_share_one_folder(spark):
+    assert len({workspace.shared_root(spark) for _ in range(3)}) == 1
+
+
 def test_measured_queue_is_the_largest_of_any_tick(spark):
     ts = dt.datetime(2025, 3, 3)
     rows = [("s", 0, 0, 1, ts, 5.0, 4), ("s", 0, 0, 1, ts, 7.0, 4), ("s", 0, 0, 2, ts, 6.0, 4), ("s", 0, 0, 2, ts, 9.0, 0),
