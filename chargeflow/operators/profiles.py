@@ -329,3 +329,61 @@ def summary_table(base: DataFrame, ratios: DataFrame) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(i + 1).alias("rank"), F.lit(k).alias("metric"), v.alias("value"))
                         for i, (k, v) in enumerate(rows)])
     return agg.select("site_id", F.explode(entries).alias("e")).select("site_id", "e.rank", "e.metric", "e.value")
+
+
+def full_summary(base: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The thirteen headline metrics per site as (metric, number, value): the number itself and its text for a report."""
+    bands = utilization_bands(base).groupBy("site_id").agg(
+        *[F.max(F.when(F.col("band") == name, F.col("count"))).alias(f"{name}_slots") for name, _, _ in UTILIZATION_BANDS])
+    sites = headline_totals(base, ratios).join(bands, "site_id").join(peak_hour_list(base), "site_id")
+
+    def fixed(c: F.Column, digits: int) -> F.Column:
+        return F.round(c, digits).cast(f"decimal(38, {digits})").cast("string")
+
+    whole, hundredths = (lambda c: F.col(c).cast("bigint").cast("string")), (lambda c: fixed(F.col(c), 2))
+    hours = F.concat(F.lit("["), F.array_join(F.col("peak_hours").cast("array<string>"), ", "), F.lit("]"))
+    rows = [
+        ("Total Records", "slots", whole),
+        ("Total Sessions", "total_sessions", whole),
+        ("Total Energy (kWh)", "total_kwh", hundredths),
+        ("Total Baseline Revenue (₹)", "total_revenue", hundredths),
+        ("Mean Utilization", "mean_u", lambda c: F.concat(fixed(F.col(c) * 100, 1), F.lit("%"))),
+        ("Mean Sessions per Hour", "mean_sessions", hundredths),
+        ("Mean Revenue per Hour (₹)", "mean_revenue", hundredths),
+        ("Mean Energy per Session (kWh)", "mean_kwh_per_session", hundredths),
+        ("Surge Timesteps", "surge_slots", whole),
+        ("Neutral Timesteps", "neutral_slots", whole),
+        ("Discount Timesteps", "discount_slots", whole),
+        ("Peak Hour Count", "peak_hour_count", whole),
+    ]
+    entries = [F.struct(F.lit(metric).alias("metric"), F.col(c).cast("double").alias("number"), text(c).alias("value"))
+               for metric, c, text in rows]
+    entries.append(F.struct(F.lit("Peak Hours").alias("metric"), F.lit(None).cast("double").alias("number"), hours.alias("value")))
+    return sites.select("site_id", F.explode(F.array(*entries)).alias("e")).select("site_id", "e.*")
+
+
+def peak_hours_compared(base: DataFrame, q: float = config.PEAK_QUANTILE) -> DataFrame:
+    """Per site and hour of day, whether sessions peak there, utilization does, or both.
+
+    Utilization peaks in hours whose mean reaches the site's upper quartile of hourly means; both are compared to nine decimals.
+    """
+    hours = base.groupBy("site_id", "hour_of_day").agg(
+        F.sum("session_count").alias("sessions"), F.avg(UTIL).alias("mean_utilization"),
+        F.max("is_peak_hour").alias("is_session_peak"))
+    threshold = F.percentile("mean_utilization", q).over(Window.partitionBy("site_id"))
+    reached = F.round("mean_utilization", 9) >= F.round(threshold, 9)
+    both = F.concat("is_session_peak", "is_utilization_peak")
+    return hours.withColumn("is_utilization_peak", F.coalesce(reached, F.lit(False)).cast("int")).select(
+        "site_id", "hour_of_day", "sessions", "mean_utilization", "is_session_peak", "is_utilization_peak",
+        F.when(both == "11", "both").when(both == "10", "sessions").when(both == "01", "utilization").otherwise("none")
+        .alias("peaks"))
+
+
+CALENDAR = ("hour_of_day", "day_of_week", "is_weekend", "is_peak_hour")
+DEMAND = ("session_count", "session_kwh", "session_avg_kwh", "session_revenue", "zone_utilization")
+
+
+def calendar_correlations(base: DataFrame) -> DataFrame:
+    """Correlations of sessions, energy, revenue and utilization with the calendar, and within the calendar, to nine decimals."""
+    pairs = slot_correlations(base, (*CALENDAR, *DEMAND)).filter(F.col("x").isin(*CALENDAR))
+    return pairs.withColumn("r", F.round("r", 9))

@@ -35,6 +35,11 @@ def session_repricing(sessions: DataFrame, quote: DataFrame, flat: float = confi
                  .otherwise(0.0))
 
 
+def station_label() -> F.Column:
+    """One spelling for labels that differ in case, surrounding white space or kind of hyphen."""
+    return F.translate(F.regexp_replace(F.upper("station_id"), r"(?U)^\s+|\s+$", ""), "‐", "-")
+
+
 def _by_local_hour(spans: DataFrame, sites: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Hours that the spans [start, stop) (epoch seconds) of each key spend in each local hour of day.
 
@@ -64,9 +69,8 @@ def station_utilization(sessions: DataFrame, sites: DataFrame) -> DataFrame:
     Spellings of a label that differ in case, surrounding white space or kind of hyphen are one station. Overlapping
     sessions and repeated exports count once. A site is available from its first connection to its last disconnection.
     """
-    label = F.regexp_replace(F.upper("station_id"), r"(?U)^\s+|\s+$", "")
     used = sessions.filter(F.col("disconnect_ts") > F.col("connect_ts")).select(
-        "site_id", F.translate(label, "‐", "-").alias("station_id"),
+        "site_id", station_label().alias("station_id"),
         (F.unix_micros("connect_ts") / 1e6).alias("start"), (F.unix_micros("disconnect_ts") / 1e6).alias("stop"),
     ).groupBy("site_id", "station_id", "start").agg(F.max("stop").alias("stop"))
     # Sessions that overlap or touch the ones before them belong to the same span of charging.
@@ -91,3 +95,58 @@ def station_utilization(sessions: DataFrame, sites: DataFrame) -> DataFrame:
                     .when(u.isNotNull(), "normal"))
         .select("site_id", "station_id", "hour_of_day", "charging_hours", "available_hours", "utilization", "status")
     )
+
+
+def station_profiles(sessions: DataFrame) -> DataFrame:
+    """Per station its number of ``sessions`` (from ``in_local_time``) and ``counts``: those that connect in each hour of day on
+    weekdays, then in each on weekends."""
+    hours = sessions.filter(F.col("connect_ts").isNotNull()).groupBy(
+        "site_id", station_label().alias("station_id"), (F.col("is_weekend") * 24 + F.col("hour_of_day")).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    counts = F.map_from_entries(F.collect_list(F.struct("hour", "n")))  # 48 entries at most
+    return hours.groupBy("site_id", "station_id").agg(F.sum("n").alias("sessions"), counts.alias("_n")).select(
+        "site_id", "station_id", "sessions",
+        F.expr("transform(sequence(0, 47), h -> coalesce(try_element_at(_n, h), 0L))").alias("counts"))
+
+
+def _distance(shares: list[float]) -> F.Column:
+    """Euclidean distance of a station's shares of sessions from ``shares``."""
+    squares = F.zip_with("counts", F.lit(shares), lambda n, s: F.pow(n / F.col("sessions") - s, 2))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+
+
+def station_usage_groups(stations: DataFrame) -> DataFrame:
+    """Two groups of stations by when they are used: the first with the lower share of weekend sessions, as fleets have.
+
+    ``stations`` are ``station_profiles`` in a written table. Groups start around the station least like the average one and the
+    station least like that one. Then the profile of each group, the shares over all its sessions, and the nearest group
+    of each station are found in turn until nothing changes. A step is one aggregate of two rows.
+    """
+    def shares(df: DataFrame) -> dict[int, list[float]]:
+        totals = df.groupBy("_group").agg(*[F.sum(F.col("counts")[h]).alias(f"h{h}") for h in range(48)]).collect()
+        return {r["_group"]: [n / sum(r[1:]) for n in r[1:]] for r in totals}
+
+    def furthest(point: list[float]) -> list[float]:
+        row = stations.orderBy(_distance(point).desc(), "site_id", "station_id").first()
+        return [n / row["sessions"] for n in row["counts"]]
+
+    centres = shares(stations.withColumn("_group", F.lit(0)))
+    if centres:
+        one = furthest(centres[0])
+        centres = {0: one, 1: furthest(one)}
+    before = None
+    while centres and centres != before:
+        before = centres
+        nearer = (_distance(centres[1]) < _distance(centres[0]) - 1e-12).cast("int") if len(centres) > 1 else F.lit(0)
+        grouped = stations.withColumn("_group", nearer)
+        centres = shares(grouped)
+    if not centres:
+        grouped = stations.withColumn("_group", F.lit(0))
+    order = sorted(centres, key=lambda g: sum(centres[g][24:]))
+    number, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
+    for k, group in enumerate(order):
+        number = F.when(F.col("_group") == group, k + 1).otherwise(number)
+        distance = F.when(F.col("_group") == group, _distance(centres[group])).otherwise(distance)
+    weekend = F.aggregate(F.slice("counts", 25, 24), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return grouped.select("site_id", "station_id", "sessions", (weekend / F.col("sessions")).alias("weekend_share"),
+                          number.alias("usage_group"), distance.alias("distance"))

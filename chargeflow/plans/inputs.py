@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargeflow import sources
+from chargeflow.functions.timeparts import calendar_columns
 from chargeflow.operators import ingest, slots, telemetry
 from chargeflow.plans import hours, workspace
 
@@ -38,6 +40,12 @@ def telemetry_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.profile_of_hours(hours.hourly_sums(spark, data_dir))
 
 
+def hourly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(site_id, hour_start, u_hour) with calendar parts, from the hourly sums."""
+    return hours.hourly_sums(spark, data_dir).filter("u IS NOT NULL").select(
+        "site_id", "hour_start", F.col("u").alias("u_hour")).withColumns(calendar_columns(F.col("hour_start")))
+
+
 def stored(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``name`` built from the raw ``tables`` as they are now; what an earlier job stored is read, not rebuilt."""
     version = workspace.fingerprint(spark, data_dir, tables)

@@ -14,10 +14,12 @@ from chargeflow import config, sources
 from chargeflow.operators import (
     advice,
     backtest,
+    congestion,
     feedback,
     forecast,
     ingest,
     kpis,
+    outlook,
     profiles,
     slots,
     splits,
@@ -132,6 +134,33 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_forecast.zone_demand_forecast(hourly, hourly.agg(F.max("hour_start")).first()[0])
 
 
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of ticks in which a zone is above 80% utilization."""
+    used = telemetry.zone_utilization(inputs.current_readings(spark, data_dir, by_zone=True))
+    return congestion.congestion_episodes(used, sources.read_zone_info(spark, data_dir))
+
+
+def volatility_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far utilization strays from its weekly pattern, to see where hour-of-week prices are reliable."""
+    return congestion.volatility_by_period(hourly_zone_demand(spark, data_dir), sources.read_zone_info(spark, data_dir))
+
+
+def tariff_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well prices set from earlier weeks would have fitted each following week."""
+    return outlook.tariff_hindsight(inputs.hourly_utilization(spark, data_dir))
+
+
+def next_week_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly prices of every site for the past week and the coming one; those of the coming week are published."""
+    hourly = inputs.hourly_utilization(spark, data_dir)
+    last = hourly.agg(F.max("hour_start")).first()[0]
+    ranked = kpis.site_run_comparison(_base(spark, data_dir), _runs(spark, data_dir))
+    prices = workspace.materialize(outlook.next_week_tariff(
+        outlook.utilization_outlook(hourly, last), ranked, sources.read_charge_sites(spark, data_dir)), "weekly-prices")
+    workspace.publish(prices.filter(F.col("hour_start") > F.lit(last).cast("timestamp")), data_dir, "next_week_tariff")
+    return prices
+
+
 # ---- sessions and the slot base ----------------------------------------------
 
 def session_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +315,27 @@ def slot_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return index
 
 
+def full_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All thirteen headline metrics per site, written as CSV for reports."""
+    base = _base(spark, data_dir)
+    return _stored_csv(profiles.full_summary(base, slots.slot_session_ratios(base)), data_dir, "summary_csv")
+
+
+def _stored_csv(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as CSV for other tools and read it back."""
+    path = write_table(df, workspace.table_folder(df.sparkSession, data_dir, name), fmt="csv")
+    return sources.read_table(df.sparkSession, path, df.schema, fmt="csv")
+
+
+def peak_hours_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local hours when sessions peak against those when utilization peaks."""
+    return profiles.peak_hours_compared(inputs.local_slot_base(spark, data_dir))
+
+
+def calendar_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.calendar_correlations(_base(spark, data_dir))
+
+
 # ---- splits, tariffs and runs ----------------------------------------------------
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,16 +515,12 @@ def tuned_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs, parsed = _runs(spark, data_dir), _parsed(spark, data_dir)
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = write_table(df, workspace.table_folder(spark, data_dir, name), fmt="csv")
-        return sources.read_table(spark, path, df.schema, fmt="csv")
-
-    base = stored(_base(spark, data_dir), "slots_csv")
+    base = _stored_csv(_base(spark, data_dir), data_dir, "slots_csv")
     unadvised = runs.filter("advice_enabled").withColumn("advice_enabled", F.lit(False))
     adaptive = {"tuned": runs, "unadvised": unadvised}
     cards = [kpis.tariff_scorecard("fixed", tariffs.fixed_tariff_outcomes(base, runs), base, runs)]
     for tariff, requested in adaptive.items():
-        outcomes = stored(backtest.tariff_backtest(base, requested, parsed), f"outcomes_{tariff}_csv")
+        outcomes = _stored_csv(backtest.tariff_backtest(base, requested, parsed), data_dir, f"outcomes_{tariff}_csv")
         cards.append(kpis.tariff_scorecard(tariff, outcomes, base, requested))
     return workspace.publish(cards[0].unionByName(cards[1]).unionByName(cards[2]), data_dir, "tuned_scorecard")
 
@@ -508,6 +554,13 @@ def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.station_utilization(ingest.clean_sessions(raw), sources.read_charge_sites(spark, data_dir))
 
 
+def station_usage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet-like and public-like stations, by when they are used through the week."""
+    raw = sources.read_charge_sessions(spark, data_dir).filter(F.col("station_id").rlike(r"(?U)\S"))
+    sessions = ingest.in_local_time(ingest.clean_sessions(raw), sources.read_charge_sites(spark, data_dir))
+    return usage.station_usage_groups(workspace.materialize(usage.station_profiles(sessions), "station-profiles"))
+
+
 # ---- demand model -----------------------------------------------------------------
 
 def _stored_models(spark: SparkSession, data_dir: str, name: str, rows: DataFrame,
