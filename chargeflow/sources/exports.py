@@ -35,31 +35,59 @@ SESSION_RECORD = StructType([
 ])
 
 
+#: What may stand before a document's first session, and text between or after sessions.
+_OPENING = r'[\s\uFEFF,\[]*(?:\{\s*"sessions"\s*:\s*\[\s*)?'
+_BETWEEN = r'(?:[\s\uFEFF,\[\]]*|[\s\uFEFF]*\{\s*"sessions"\s*:\s*(?:\[\s*\]|null)\s*)'
+
+
+def _whole_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Sessions of files that are read as one text each, for records that hold braces themselves."""
+    doc = spark.read.text(paths, wholetext=True).select(F.ltrim("value", F.lit(BLANKS)).alias("doc"))
+    as_array = F.from_json("doc", ArrayType(SESSION_RECORD))
+    as_envelope = F.from_json("doc", StructType([StructField("sessions", ArrayType(SESSION_RECORD))]))
+    records = doc.select(
+        F.when(F.col("doc").startswith("["), as_array).otherwise(as_envelope["sessions"]).alias("records"))
+    unreadable = F.array(F.lit(None).cast(SESSION_RECORD))
+    return records.select(F.explode(F.coalesce("records", unreadable)).alias("r")).select("r.*")
+
+
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    """Sessions of JSON documents of any size: Spark splits a file at closing braces, where a session ends."""
+    pieces = spark.read.option("lineSep", "}").text(path).select(
+        F.col("value"), F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    between = F.col("value").rlike(f"^{_BETWEEN}$")
+    flat = F.col("value").rlike(rf'^{_OPENING}\{{\s*"[^{{]*$')
+    files = pieces.groupBy("file").agg(
+        F.bool_or(~between & ~flat).alias("nested"), F.max("place").alias("last"),
+        F.bool_or(between & (F.contains("value", F.lit("]")) | F.contains("value", F.lit("null")))).alias("complete"))
+    odd = files.filter("nested OR NOT complete").collect()  # one row for each such file
+    nested = [r.file for r in odd if r.nested]
+    cut = [f"{r.last} {r.file}" for r in odd if not r.nested]  # their last session lacks its end
+    pieces = pieces.filter(~between)
+    if cut:
+        pieces = pieces.withColumn("value", F.when(~F.concat_ws(" ", "place", "file").isin(cut), F.col("value")).otherwise("{"))
+    bad = StructField("_bad", StringType())
+    record = F.from_json(F.concat(F.regexp_extract("value", r"\{[^{]*$", 0), F.lit("}")), StructType([*SESSION_RECORD, bad]),
+                         {"columnNameOfCorruptRecord": "_bad"})
+    parsed = pieces.filter(~F.col("file").isin(nested)) if nested else pieces
+    rows = parsed.select(record.alias("r")).select(
+        *[F.when(F.col("r._bad").isNull(), F.col(f"r.{c}")).alias(c) for c in SESSION_RECORD.names])
+    return rows.unionByName(_whole_documents(spark, nested)) if nested else rows
+
+
 def read_session_json(spark: SparkSession, path: str, site_id: str | None = None,
                       lines: bool = False) -> DataFrame:
     """Raw sessions from JSON exports.
 
-    With ``lines=False`` each file is one document: a top-level array of
-    records, or an object whose ``sessions`` member is that array (controller
-    exports, one file per station and period); the array is exploded into rows.
-    With ``lines=True`` the files are JSON Lines, which Spark splits across
-    tasks -- the form to use for large exports. Either way an explicit schema
-    applies, ids are read as text, and the result has the columns of the
-    ``charge_sessions`` table, so ``clean_sessions`` applies unchanged (a
-    missing station becomes 'unknown' there); no sessions give an empty table.
-    A file or line that can't be read, such as one cut short, gives a row of
-    nulls, which the quality report counts among the sessions without an id.
+    With ``lines=False`` each file is one document: a top-level array of records, or an object whose ``sessions``
+    member is that array. Files of any size are read by many tasks. Only files whose records hold braces, in nested objects
+    or in text, are read whole, one task each; a first pass over the text finds them. With ``lines=True`` the files are JSON
+    Lines. Either way an explicit schema applies, ids are read as text, and the result has the columns of the
+    ``charge_sessions`` table, so ``clean_sessions`` applies unchanged (a missing station becomes 'unknown' there); no
+    sessions give an empty table. A record that can't be read, such as one cut short, gives a row of nulls, which the quality
+    report counts among the sessions without an id; the others of its file stay.
     """
-    if lines:
-        rows = spark.read.schema(SESSION_RECORD).json(path)
-    else:
-        doc = spark.read.text(path, wholetext=True).select(F.ltrim("value", F.lit(BLANKS)).alias("doc"))
-        as_array = F.from_json("doc", ArrayType(SESSION_RECORD))
-        as_envelope = F.from_json("doc", StructType([StructField("sessions", ArrayType(SESSION_RECORD))]))
-        records = doc.select(
-            F.when(F.col("doc").startswith("["), as_array).otherwise(as_envelope["sessions"]).alias("records"))
-        unreadable = F.array(F.lit(None).cast(SESSION_RECORD))
-        rows = records.select(F.explode(F.coalesce("records", unreadable)).alias("r")).select("r.*")
+    rows = spark.read.schema(SESSION_RECORD).json(path) if lines else _documents(spark, path)
     return rows.select(
         F.col("sessionID").alias("session_id"),
         F.lit(site_id).cast("string").alias("site_id"),
@@ -141,20 +169,3 @@ def read_telemetry_csv(spark: SparkSession, folder: str, site_id: str | None = N
         "tick_clock": read_clock_csv(spark, f"{folder}/time.csv"),
         "zone_info": read_zones_csv(spark, f"{folder}/information.csv", site_id),
     }
-
-
-SOURCE_FAMILIES = {"session": "session_", "telemetry": ("zone_utilization", "total_volume", "rolling_3h_volume",
-                                                        "queue_length_proxy", "occupancy_density", "mean_capacity",
-                                                        "mean_fast_count", "is_cbd", "dynamic_pricing")}
-CALENDAR = ("site_id", "time_step", "hour_of_day", "day_of_week", "is_weekend", "is_peak_hour")
-
-
-def select_family(slots: DataFrame, family: str) -> DataFrame:
-    """One source's columns of the slot base (``session`` or ``telemetry``) with
-    the key and calendar columns."""
-    spec = SOURCE_FAMILIES[family]
-    if isinstance(spec, str):
-        cols = [c for c in slots.columns if c.startswith(spec)]
-    else:
-        cols = [c for c in spec if c in slots.columns]
-    return slots.select(*[c for c in CALENDAR if c in slots.columns], *cols)

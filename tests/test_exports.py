@@ -82,3 +82,34 @@ def test_exports_may_start_with_line_breaks(spark, scratch):
         with open(os.path.join(scratch, f"{name}.json"), "w") as f:
             f.write(text)
     assert sorted(r.session_id for r in exports.read_session_json(spark, scratch).collect()) == ["1", "2", "3"]
+
+
+def test_a_large_export_is_read_by_many_tasks(spark, scratch):
+    records = [{"sessionID": str(k), "stationID": f"ST-{k % 7}", "connectionTime": "2024-05-01T10:00:00Z", "kWhDelivered": k / 4}
+               for k in range(20_000)]
+    text = json.dumps({"sessions": records}, indent=1)
+    with open(os.path.join(scratch, "whole.json"), "w") as f:
+        f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        raw = exports.read_session_json(spark, os.path.join(scratch, "whole.json"))
+        assert raw.rdd.getNumPartitions() > 5
+        assert sorted(int(r.session_id) for r in raw.collect()) == list(range(20_000))
+        with open(os.path.join(scratch, "cut.json"), "w") as f:
+            f.write(text[:len(text) // 2])  # cut short on its way
+        cut = [r.session_id for r in exports.read_session_json(spark, os.path.join(scratch, "cut.json")).collect()]
+        assert cut.count(None) == 1 and len(cut) > 9_000 and set(cut) - {None} == {str(k) for k in range(len(cut) - 1)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_records_that_hold_braces(spark, scratch):
+    # made up: a nested object, braces within text, and other members beside the sessions
+    documents = {"a": [{"sessionID": "1", "userInputs": [{"miles": 5}]}, {"sessionID": "2"}],
+                 "b": {"sessions": [{"sessionID": "3", "stationID": "A}{1"}]}, "c": [{"sessionID": "4"}],
+                 "d": {"count": 1, "sessions": [{"sessionID": "5"}]}, "e": [], "f": {"sessions": []}}
+    for name, document in documents.items():
+        with open(os.path.join(scratch, f"{name}.json"), "w") as f:
+            json.dump(document, f)
+    got = {r.session_id: r.station_id for r in exports.read_session_json(spark, scratch).collect()}
+    assert got == {"1": None, "2": None, "3": "A}{1", "4": None, "5": None}
