@@ -54,34 +54,19 @@ def rule_deltas(outcomes: DataFrame) -> DataFrame:
     surge slope rises by 0.05 when a recent step surged and all gains are below
     5%; the discount slope by 0.05 when one was a discount and all lost.
 
-    The cool-down makes each cut depend on earlier cuts. Candidate steps are
-    collected per run (bounded by its test steps) and folded in step order with
-    ``aggregate``, which keeps the recurrence on the JVM.
+    The cool-down makes each cut depend on earlier cuts, so every step folds its run's candidates up to then in step order.
+    They come from the window that holds the recent steps, and a run has at most 168 steps.
     """
-    hist = recent_history(outcomes).filter(F.col("step") >= config.HISTORY_LENGTH - 1)
-    hist = hist.withColumn("regime", F.element_at("regimes", -1))
+    hist = recent_history(outcomes).withColumn("regime", F.element_at("regimes", -1))
     neutral = F.col("regime") == T.NEUTRAL
     losing = _all("gains", lambda g: g < 0)
     winning = _all("gains", lambda g: g > config.EPSILON_RAISE_GAIN)
-    hist = hist.withColumn("_cut_candidate", neutral & losing)
-
-    start = F.struct(F.lit(-(10 ** 9)).alias("last"), F.array().cast("array<int>").alias("cuts"))
-    cuts = (
-        hist.groupBy("run_id")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("_cut_candidate"), F.col("step")))).alias("cand"))
-        .select(
-            "run_id",
-            F.aggregate(
-                "cand", start,
-                lambda acc, s: F.when(
-                    s - acc["last"] >= config.EPSILON_CUT_COOLDOWN,
-                    F.struct(s.alias("last"), F.array_append(acc["cuts"], s).alias("cuts")),
-                ).otherwise(acc),
-            )["cuts"].alias("cuts"),
-        )
-    )
-    df = hist.join(cuts, "run_id", "left")
-    cut = F.coalesce(F.array_contains("cuts", F.col("step")), F.lit(False))
+    candidates = F.collect_list(F.when(neutral & losing, F.col("step"))).over(
+        _by_step().rowsBetween(Window.unboundedPreceding, 0))
+    last_cut = F.aggregate(candidates, F.lit(-(10 ** 9)), lambda last, s: F.when(
+        s - last >= config.EPSILON_CUT_COOLDOWN, s).otherwise(last))
+    df = hist.withColumn("_last_cut", last_cut).filter(F.col("step") >= config.HISTORY_LENGTH - 1)
+    cut = F.col("_last_cut") == F.col("step")
     d_eps = (
         F.when(cut, F.lit(config.EPSILON_CUT))
         .when(neutral & winning, F.lit(config.EPSILON_RAISE))

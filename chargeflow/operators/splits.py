@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chargeflow import config
 
-log = logging.getLogger(__name__)
-
 
 def _sized(base: DataFrame, ratio: float) -> DataFrame:
     site = Window.partitionBy("site_id")
@@ -27,15 +24,26 @@ def undersized_sites(base: DataFrame, ratio: float = config.DEFAULTS.train_ratio
     )
 
 
-def ordered_split(base: DataFrame, ratio: float = config.DEFAULTS.train_ratio) -> DataFrame:
+def _large_enough(rows: DataFrame, test_rows: F.Column, observation: Observation | None) -> DataFrame:
+    """Rows of sites with enough test rows. The job that computes them also counts the other sites, as ``rejected_sites``."""
+    enough = test_rows >= config.MIN_TEST_ROWS
+    if observation is not None:
+        first = F.row_number().over(Window.partitionBy("site_id").orderBy("time_step")) == 1
+        rows = rows.withColumn("_rejected", first & ~enough).observe(
+            observation, F.count_if("_rejected").alias("rejected_sites"))
+    return rows.filter(enough)
+
+
+def ordered_split(base: DataFrame, ratio: float = config.DEFAULTS.train_ratio,
+                  observation: Observation | None = None) -> DataFrame:
     """The first floor(n x ratio) slots of a site by time_step train, the rest test;
-    ``step`` numbers the test rows from 0. Undersized sites yield no rows (see
-    ``undersized_sites`` for the report)."""
+    ``step`` numbers the test rows from 0. Undersized sites yield no rows; an
+    ``observation`` counts them, and ``undersized_sites`` lists them."""
     order = Window.partitionBy("site_id").orderBy("time_step")
     pos = F.row_number().over(order) - 1
     sized = _sized(base, ratio).withColumn("_pos", pos)
     test = F.col("_pos") >= F.col("_train")
-    return sized.filter(F.col("_n") - F.col("_train") >= config.MIN_TEST_ROWS).select(
+    return _large_enough(sized, F.col("_n") - F.col("_train"), observation).select(
         "site_id", "time_step",
         F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"),
         F.when(test, F.col("_pos") - F.col("_train")).cast("int").alias("step"),
@@ -48,7 +56,7 @@ def stratum(u: F.Column) -> F.Column:
 
 
 def stratified_split(base: DataFrame, ratio: float = config.DEFAULTS.train_ratio,
-                     seed: int = config.SPLIT_SEED) -> DataFrame:
+                     seed: int = config.SPLIT_SEED, observation: Observation | None = None) -> DataFrame:
     """Seeded split with training quotas proportional over utilization strata.
 
     A site trains floor(n x ratio) rows; each stratum gets floor(size x ratio)
@@ -77,16 +85,7 @@ def stratified_split(base: DataFrame, ratio: float = config.DEFAULTS.train_ratio
     key = F.xxhash64(F.lit(seed), F.col("site_id"), F.col("time_step"))
     order = Window.partitionBy("site_id", "stratum").orderBy(key, "time_step")
     ranked = ranked.withColumn("_r", F.row_number().over(order))
-    return ranked.filter(F.col("_n") - F.col("_train_total") >= config.MIN_TEST_ROWS).select(
+    return _large_enough(ranked, F.col("_n") - F.col("_train_total"), observation).select(
         "site_id", "time_step", "stratum",
         F.when(F.col("_r") <= F.col("quota"), "train").otherwise("test").alias("split"),
     )
-
-
-def report_undersized(undersized: DataFrame) -> list[str]:
-    """Log and return the rejected site ids (a list bounded by the number of sites)."""
-    sites = [r.site_id for r in undersized.select("site_id").collect()]
-    if sites:
-        log.warning("split rejected %d site(s) with fewer than %d test rows: %s",
-                    len(sites), config.MIN_TEST_ROWS, ", ".join(sorted(map(str, sites))))
-    return sites

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow import config, sources
@@ -338,16 +339,21 @@ def calendar_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- splits, tariffs and runs ----------------------------------------------------
 
+def _split(spark: SparkSession, data_dir: str, split: Callable[..., DataFrame]) -> DataFrame:
+    """A written split; the job that writes it also counts the sites with too few slots."""
+    seen = Observation("split")
+    written = workspace.materialize(split(_base(spark, data_dir), observation=seen), "split")
+    if rejected := seen.get["rejected_sites"]:
+        log.warning("split rejected %d site(s) with fewer than %d test rows", rejected, config.MIN_TEST_ROWS)
+    return written
+
+
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _base(spark, data_dir)
-    splits.report_undersized(splits.undersized_sites(base))
-    return splits.ordered_split(base)
+    return _split(spark, data_dir, splits.ordered_split)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _base(spark, data_dir)
-    splits.report_undersized(splits.undersized_sites(base))
-    return splits.stratified_split(base)
+    return _split(spark, data_dir, splits.stratified_split)
 
 
 def split_regime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

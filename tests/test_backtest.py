@@ -4,6 +4,7 @@ and forecast accuracy."""
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from chargeflow.operators import advice, backtest, feedback, forecast, kpis, splits, tariffs
@@ -177,3 +178,11 @@ def test_equal_remainders_go_to_the_larger_stratum(spark):
                                  "site_id string, time_step int, zone_utilization double")
     train = Counter(r.stratum for r in splits.stratified_split(base).collect() if r.split == "train")
     assert train == {"low": 6, "mid": 91, "high": 3}
+
+
+@pytest.mark.parametrize("split", [splits.ordered_split, splits.stratified_split])
+def test_splits_count_the_sites_they_reject(spark, split):
+    rows = [("a", k, 0.5) for k in range(30)] + [(s, k, 0.1 * k) for s in "bc" for k in range(9)]
+    seen = Observation()
+    out = split(spark.createDataFrame(rows, "site_id string, time_step int, zone_utilization double"), observation=seen)
+    assert out.count() == 30 and seen.get == {"rejected_sites": 2}
