@@ -28,7 +28,7 @@ def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 def stream_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the zone report feed into the current-readings table."""
-    table, checkpoint = _paths(spark, data_dir, "readings")
+    table, checkpoint = _paths(spark, data_dir, "readings-by-date")
     feed = read_stream_table(spark, data_dir, "zone_readings", schemas.ZONE_READINGS)
     stream_ingest.upsert_readings(feed, sources.read_tick_clock(spark, data_dir),
                                   sources.read_zone_info(spark, data_dir), table, checkpoint).awaitTermination()
@@ -66,7 +66,7 @@ def stream_adaptive_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     Each call adds the forecast rows of the current tables (lagged stand-in forecast, settings and advice per test
     step) to the feed, and the stream prices the steps that are new to a run.
     """
-    table, checkpoint = _paths(spark, data_dir, "adaptive-tariff")
+    table, checkpoint = _paths(spark, data_dir, "tuned-tariff")
     feed = f"{checkpoint.rsplit('/', 1)[0]}/feed"
     rows = backtest.backtest_inputs(inputs.slot_base(spark, data_dir), inputs.valid_runs(spark, data_dir),
                                     backtest_advice(spark, data_dir))

@@ -3,7 +3,7 @@ micro-batches of forecast rows."""
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DoubleType,
     LongType,
     StringType,
@@ -89,43 +91,77 @@ def hourly_tariff_view(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- adaptive tariff over micro-batches ----------------------------------------------
 
-_RUN_STATE = StructType([StructField("steps", StringType())])
+#: How long a run's state is kept after its last new step.
+KEPT = dt.timedelta(days=30)
 
 
-def _advance_run(window: int, columns: list[str]):
-    """Tunes a run's new steps after its last ``window`` ones, which are all the state it needs."""
+def _run_state(schema: StructType) -> StructType:
+    """Columns of the steps that a run's next ones need, an array each."""
+    carried = {f"next_{name}": DoubleType() for name in tuning.THETA} | {"cut": BooleanType(), "steady": BooleanType()}
+    fields = {f.name: f.dataType for f in schema} | carried
+    return StructType([StructField(name, ArrayType(kind)) for name, kind in fields.items()])
+
+
+def _plain(values: pd.Series) -> list:
+    """Python values with None for missing ones."""
+    return [None if pd.isna(v) else getattr(v, "item", lambda v=v: v)() for v in values]
+
+
+def _advance_run(window: int, columns: list[str], kept: dt.timedelta, state_schema: StructType):
+    """Tunes a run's new steps after its last ``window`` ones, which are all the state it needs.
+
+    A run that has converged keeps its last step only, which ends all later ones.
+    """
+    names = state_schema.names
+    flags = [f.name for f in state_schema if f.dataType.elementType == BooleanType() and f.name in tuning.CARRIED]
+
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         rows = pd.concat(list(batches)).drop_duplicates("step")
         last = -1
         if state.exists:
-            earlier = pd.DataFrame(json.loads(state.get[0]))
+            earlier = pd.DataFrame(dict(zip(names, state.get)))
             last = earlier["step"].max()
             rows = pd.concat([earlier, rows[rows["step"] > last]])
         tuned = tuning.tune(rows, window)
-        state.update((json.dumps(tuned.tail(window).astype(object).where(tuned.notna(), None).to_dict("list")),))
+        tuned[flags] = tuned[flags].astype(bool)
+        memory = tuned.tail(1 if tuned["converged"].any() else window)
+        state.update(tuple(_plain(memory[name]) for name in names))
+        state.setTimeoutDuration(max(1, int(kept.total_seconds() * 1000)))
         yield tuned.loc[tuned["step"] > last, columns]
 
     return run
 
 
 def adaptive_tariff_stream(forecasts: DataFrame, table: str, checkpoint: str,
-                           window: int = config.CONVERGENCE_WINDOW, trigger: dict | None = None) -> StreamingQuery:
+                           window: int = config.CONVERGENCE_WINDOW, trigger: dict | None = None,
+                           kept: dt.timedelta = KEPT) -> StreamingQuery:
     """Run the adaptive tariff per run over micro-batches of forecast rows.
 
     ``forecasts`` has the columns of ``backtest.backtest_inputs``. The last steps of each run, with parameters, cuts
     and convergence tests, live in the state store, so a restart from the checkpoint continues each run where it
     stopped. Rows of a batch are taken in step order per run; steps at or before the last one are ignored.
+    The state of a run without new steps goes after the time ``kept``; forecast rows that come later begin it anew.
     Outcomes are appended through the Parquet file sink (exactly once). Python workers need this package.
     """
     schema = backtest.tuned_schema(forecasts)
     tuned = forecasts.groupBy("run_id").applyInPandasWithState(
-        _advance_run(window, schema.names), outputStructType=schema, stateStructType=_RUN_STATE,
-        outputMode="append", timeoutConf="NoTimeout",
+        _advance_run(window, schema.names, kept, _run_state(schema)), outputStructType=schema,
+        stateStructType=_run_state(schema), outputMode="append", timeoutConf="ProcessingTimeTimeout",
     )
-    return (
+    outcomes = (
         backtest.score_tuned(tuned).select(*backtest.OUTCOME_COLUMNS)
         .writeStream.format("parquet").option("path", table)
         .option("checkpointLocation", checkpoint).outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    # State expires with the next forecast rows. Batches without rows would do it sooner, but never end an availableNow run.
+    conf, setting = forecasts.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return outcomes.start()
+    finally:
+        conf.set(setting, before)

@@ -3,6 +3,7 @@ over all the input ends: nothing lost, nothing counted twice."""
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -167,3 +168,23 @@ def test_adaptive_tariff_stream_survives_restart(spark, sf001, scratch):
                   "tuning_fallback_used"):
             a, b = got[key][c], row[c]
             assert (a == pytest.approx(b)) if isinstance(b, float) else (a == b), (key, c)
+
+
+def test_state_of_runs_without_new_steps_goes(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from chargeflow.operators import backtest
+    from chargeflow.plans import inputs, streams, workspace
+    from chargeflow.streaming import tariffs as stream_tariffs
+
+    rows = workspace.materialize(backtest.backtest_inputs(
+        inputs.slot_base(spark, sf001), inputs.valid_runs(spark, sf001).filter("run_id = 12"), streams.backtest_advice(spark, sf001)), "rows")
+    live, table, checkpoint = (os.path.join(scratch, n) for n in ("live", "table", "checkpoint"))
+    for run_id in (1, 2):  # made-up runs, one after the other
+        rows.withColumn("run_id", F.lit(run_id).cast("long")).write.parquet(os.path.join(live, f"run-{run_id}"))
+        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(live)
+        stream_tariffs.adaptive_tariff_stream(stream, table, checkpoint, kept=dt.timedelta(seconds=2)).awaitTermination()
+        time.sleep(2)
+    assert {r.run_id for r in spark.read.parquet(table).collect()} == {1, 2}
+    left = spark.read.format("statestore").load(checkpoint).select("key.run_id").distinct().collect()
+    assert [r.run_id for r in left] == [2]
