@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.llm.batches import add_columns, filter_rows
 from chargeflow.llm.licenses import WORD_BYTES
-from chargeflow.llm.words import find_words, hash_words, mix, text_bytes
+from chargeflow.llm.words import find_words, hash_words, mix, slices, text_bytes
 
 WINDOW, STRIDE = 32, 16
 #: Vectors for each kind of input of a word, their size, and the states of each direction.
@@ -67,6 +67,13 @@ def word_inputs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(inputs, axis=1).astype(np.int32), first
 
 
+def sample_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`word_inputs`, for about 2 MB of text at a time, which takes a fraction of the memory."""
+    parts = [word_inputs(turn.column("text")) for turn in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+    words = np.concatenate([np.zeros(1, np.int64), *(np.diff(first) for _, first in parts)])
+    return np.concatenate([inputs for inputs, _ in parts]), np.cumsum(words)
+
+
 def picked_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """For each of ``PICKS``, the smallest hash of each word's runs of three bytes; a zero stands before and after a word."""
     if not len(starts):
@@ -224,7 +231,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 3)
     one whose words speak most for toxic texts, in later rounds the one that the network finds. Other texts teach by their
     worst window and two drawn ones. A quarter of the texts sets the cut.
     """
-    inputs, first = word_inputs(texts)
+    inputs, first = sample_inputs(texts)
     words, toxic = np.diff(first), toxic.astype(bool)
     random, network = np.random.default_rng(5), Network()
     teaches = (random.random(len(toxic)) >= 0.25) & (words > 0)
