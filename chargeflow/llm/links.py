@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from chargeflow.plans.workspace import materialize
 
 #: A key's rows are dealt over so many places in lookups.
 BLOCKS = 64
+#: Members of a large key that meet all others of it.
+HUBS = 8
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: list[str], row_id: str) -> DataFrame:
@@ -45,6 +47,52 @@ def paired_blocks(members: DataFrame, keys: list[str], row_id: str, weight: str,
             .withColumnRenamed("_own", "block").drop("_blocks", "_with"))
 
 
+def linked_members(members: DataFrame, keys: list[str], row_id: str, weight: str, most: int,
+                   find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(id, component) of the links between members of one key, where most members of a large key are alike.
+
+    ``find_links`` gets members with the group (``keys``, ``part``, ``other``) that each meets in, and returns links
+    (a, b) that connect whatever is connected within a group. A group weighs at most about 2 * ``most``.
+
+    A key heavier than ``most`` is split into blocks, and a few of its members, the hubs, join every block. Members that
+    have thereby become one component needn't meet again. Only those outside of the key's largest component still meet all
+    others, block by block, so no link is lost, and a key of near copies costs in proportion to its size.
+    """
+    sizes = (members.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight"))
+             .where("_n > 1")
+             .select(*keys, F.greatest(F.ceil(F.col("_weight") / most), F.lit(1)).cast("int").alias("_blocks")))
+    members = materialize(lookup(members, sizes, keys, row_id).where("_blocks IS NOT NULL"), "members")
+    spread = F.xxhash64(F.lit("block"), F.col(row_id))
+    large = members.where("_blocks > 1")
+    hubs = (large.where(F.col(weight) <= most / (4 * HUBS))  # together at most a quarter of a block
+            .groupBy(*keys, "_blocks", F.pmod(F.xxhash64(F.lit("hub"), F.col(row_id)), F.lit(HUBS))).agg(F.min(F.struct(row_id, weight)).alias("hub"))
+            .select(*keys, "hub.*", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("part")))
+    own = F.pmod(spread, F.col("_blocks")).cast("int")
+    blocks = members.select(*keys, row_id, weight, own.alias("part")).unionByName(hubs).distinct()
+    found = components(find_links(blocks.withColumn("other", F.col("part"))))
+    if large.isEmpty():
+        return found
+
+    placed = (large.join(found.withColumnRenamed("id", row_id), row_id, "left")
+              .withColumn("component", F.coalesce("component", row_id)))
+    largest = (placed.groupBy(*keys, "component").agg(F.sum(weight).alias("w"))
+               .groupBy(*keys).agg(F.sum("w").alias("total"), F.max(F.struct("w", "component")).alias("top"))
+               .where("total > top.w")
+               .select(*keys, F.col("top.component").alias("_main"),
+                       F.ceil((F.col("total") - F.col("top.w")) / most).cast("int").alias("_outside"),
+                       F.ceil(F.col("top.w") / most).cast("int").alias("_inside")))
+    # blocks of members outside of the largest component come first, and meet all blocks; the others meet only those
+    outside = F.col("component") != F.col("_main")
+    block = F.when(outside, F.pmod(spread, F.col("_outside"))).otherwise(F.col("_outside") + F.pmod(spread, F.col("_inside")))
+    last = F.when(outside, F.col("_outside") + F.col("_inside")).otherwise(F.col("_outside")) - 1
+    again = (lookup(placed, largest, keys, row_id).where("_main IS NOT NULL")
+             .withColumn("_own", block.cast("int")).withColumn("_with", F.explode(F.sequence(F.lit(0), last)))
+             .where("_own <> _with")
+             .select(*keys, row_id, weight, F.least("_own", "_with").alias("part"), F.greatest("_own", "_with").alias("other")))
+    return components(find_links(again).unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of a partition that is sorted by ``keys`` (integer columns), one table each."""
     held: list[pa.RecordBatch] = []

@@ -8,7 +8,8 @@
    their similarity. Pairs that may be similar enough form candidate groups.
 4. In each candidate group the whole sets are compared, and true links join the texts.
 
-Large bands and groups are split into blocks that meet two by two, so no task holds one whole.
+Large bands and groups are split into blocks, so no task holds one whole. A few texts join every block, and only texts that
+these don't connect with most others of their group meet the other blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.links import components, grouped, lookup, paired_blocks, sorted_groups
+from chargeflow.llm.links import grouped, linked_members, lookup, sorted_groups
 from chargeflow.llm.words import hashed_texts, shingles, slices
 from chargeflow.plans.workspace import materialize, ship_package
 
@@ -199,7 +200,7 @@ def _candidate_links(members: DataFrame, least: float) -> DataFrame:
 
 def _true_links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between texts of a candidate group whose sets share ``percent`` of their union."""
-    keys = ["component", "part", "other"]
+    keys = ["candidates", "part", "other"]
 
     def compute(batches):
         for group in sorted_groups(batches, keys):
@@ -237,15 +238,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     full = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(full.groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
                           .select(*same, "first.*"), "sketch-classes")
-    banded = paired_blocks(_bands(classes).withColumn("weight", F.lit(1)), ["band", "key"], "doc_id", "weight",
-                           BLOCK_TEXTS)
     sketches = classes.select("doc_id", "n_shingles", "sketch")
-    maybe = _candidate_links(banded.join(sketches, "doc_id"), percent / 100 - SLACK)
-    groups = components(maybe)
+    groups = linked_members(_bands(classes).withColumn("weight", F.lit(1)), ["band", "key"], "doc_id", "weight", BLOCK_TEXTS,
+                            lambda met: _candidate_links(met.join(sketches, "doc_id"), percent / 100 - SLACK))
     sized = groups.withColumnRenamed("id", "doc_id").join(classes.select("doc_id", "n_shingles").distinct(), "doc_id")
-    members = paired_blocks(sized, ["component"], "doc_id", "n_shingles", BLOCK_SHINGLES)
-    sure = _true_links(members.join(docs, "doc_id"), percent)
-    found = components(sure)
+    found = linked_members(sized.withColumnRenamed("component", "candidates"), ["candidates"], "doc_id", "n_shingles",
+                           BLOCK_SHINGLES, lambda met: _true_links(met.join(docs, "doc_id"), percent))
     classed = (classes.select(*same, F.col("doc_id").alias("first_id"))
                .join(found.select(F.col("id").alias("first_id"), "component"), "first_id", "left")
                .select(*same, F.coalesce("component", "first_id").alias("component_id")))

@@ -5,8 +5,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chargeflow.llm import exact_dups, links, near_dups, vector_dups
+from chargeflow.plans.workspace import materialize
 from tests.llm.frames import TEXTS, fold, no_documents, odd_documents
 
 
@@ -73,6 +75,46 @@ def test_near_duplicates(spark, monkeypatch):
     assert near_dups.near_duplicates(no_documents(spark)).count() == 0
 
 
+@pytest.mark.parametrize("strays", [0, 3, 150])
+def test_members_of_a_large_key_meet_in_proportion(spark, strays):
+    """Values link when they differ by at most 10. Strays form chains that reach the others by one link only, or not at all."""
+    dealt = []
+
+    def find_links(met):
+        met = materialize(met, "met")
+        dealt.append(met.count())
+        a, b = (met.select("key", "part", "other", F.col("id").alias(n), F.expr("id % 1000").alias(f"{n}_value"))
+                for n in "ab")
+        return a.join(b, ["key", "part", "other"]).where("a < b AND abs(a_value - b_value) <= 10").select("a", "b")
+
+    ids = [1000 * k + k % 10 for k in range(600)] + [1_000_000 + 1000 * k + 19 + 9 * k % 900 for k in range(strays)]
+    rows = [(7, i) for i in ids] + [(8, 5), (8, 999), (9, 9_000_001)]
+    members = spark.createDataFrame(rows, "key long, id long").withColumn("weight", F.lit(1))
+    got = {r.id: r.component for r in links.linked_members(members, ["key"], "id", "weight", 64, find_links).collect()}
+    linked = [(a, b) for a in ids for b in ids if a < b and abs(a % 1000 - b % 1000) <= 10]
+    root = smallest_reachable(ids, linked)
+    assert got == {i: root[i] for i in {i for pair in linked for i in pair}}
+    if strays < 64:
+        assert sum(dealt) < 3 * len(rows)
+
+
+def test_near_copies_in_many_blocks(spark, monkeypatch):
+    """A hot group whose copies each change some words of one text, some too many to link with most others."""
+    monkeypatch.setattr(near_dups, "BLOCK_TEXTS", 40)
+    monkeypatch.setattr(near_dups, "BLOCK_SHINGLES", 8000)
+    random = np.random.default_rng(3)
+    rows = []
+    for k in range(200):
+        words = [f"w{n}" for n in range(200)]
+        for place in random.integers(0, 200, random.integers(0, 6)):
+            words[place] = f"x{k}"
+        rows.append((k, " ".join(words)))
+    sets = [{tuple(t.split()[n:n + 5]) for n in range(196)} for _, t in rows]
+    linked = [(a, b) for a in range(200) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    got = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == smallest_reachable(range(200), linked)
+
+
 def test_likelihood_finds_the_similarity_of_sketched_sets():
     random = np.random.default_rng(1)
     factors = near_dups.register_factors()
