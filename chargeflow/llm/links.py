@@ -66,11 +66,13 @@ def linked_members(members: DataFrame, keys: list[str], row_id: str, weight: str
     spread = F.xxhash64(F.lit("block"), F.col(row_id))
     large = members.where("_blocks > 1")
     hubs = (large.where(F.col(weight) <= most / (4 * HUBS))  # together at most a quarter of a block
-            .groupBy(*keys, "_blocks", F.pmod(F.xxhash64(F.lit("hub"), F.col(row_id)), F.lit(HUBS))).agg(F.min(F.struct(row_id, weight)).alias("hub"))
+            .groupBy(*keys, "_blocks", F.pmod(F.xxhash64(F.lit("hub"), F.col(row_id)), F.lit(HUBS)))
+            .agg(F.min(F.struct(row_id, weight)).alias("hub"))
             .select(*keys, "hub.*", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("part")))
     own = F.pmod(spread, F.col("_blocks")).cast("int")
     blocks = members.select(*keys, row_id, weight, own.alias("part")).unionByName(hubs).distinct()
-    found = components(find_links(blocks.withColumn("other", F.col("part"))))
+    # written, so that Spark knows how few they are before it joins them with texts
+    found = components(find_links(materialize(blocks.withColumn("other", F.col("part")), "meetings")))
     if large.isEmpty():
         return found
 
@@ -90,7 +92,8 @@ def linked_members(members: DataFrame, keys: list[str], row_id: str, weight: str
              .withColumn("_own", block.cast("int")).withColumn("_with", F.explode(F.sequence(F.lit(0), last)))
              .where("_own <> _with")
              .select(*keys, row_id, weight, F.least("_own", "_with").alias("part"), F.greatest("_own", "_with").alias("other")))
-    return components(find_links(again).unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return components(find_links(materialize(again, "meetings")).unionByName(known))
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
