@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargeflow import config
 from chargeflow.functions.numeric import safe_ratio
 from chargeflow.functions.tariff import queue_estimate
-from chargeflow.functions.timeparts import weekend_flag
+from chargeflow.functions.timeparts import utc_date, weekend_flag
 from chargeflow.operators.ingest import in_local_time
 
 SLOT = ["site_id", "hour_of_day", "day_of_week"]
@@ -174,6 +174,27 @@ def approx_calibrate_thresholds(zone_util: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def daily_sketches(zone_util: DataFrame, size: int = 2000) -> DataFrame:
+    """(site_id, date, sketch): the distribution of a site's zone utilizations on each day, as a KLL sketch.
+
+    A sketch takes some ten kilobytes however many zones report. Readings without a clock time have no date and are left out.
+    """
+    u = F.col("utilization")
+    return (zone_util.filter(u.isNotNull() & F.col("ts").isNotNull())
+            .groupBy("site_id", utc_date(F.col("ts")).alias("date")).agg(F.kll_sketch_agg_double(u, size).alias("sketch")))
+
+
+def thresholds_of_sketches(sketches: DataFrame, *by: str) -> DataFrame:
+    """Discount and surge thresholds of each group ``by``: the quartiles of all its utilizations, from merged sketches.
+
+    Thresholds are utilizations that occur. Their ranks are within 0.005 of 0.25 and 0.75.
+    """
+    quartile = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(q))
+    return (sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+            .select(*by, F.kll_sketch_get_n_double("sketch").alias("readings"),
+                    quartile(0.25).alias("low_threshold"), quartile(0.75).alias("high_threshold")))
+
+
 def standin_forecast(base: DataFrame) -> DataFrame:
     """Adds u_pred: the previous slot's utilization by time_step (the first slot's
     own), clipped to [0, 1] -- a model-free forecast."""

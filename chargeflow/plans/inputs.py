@@ -59,6 +59,12 @@ def slot_base(spark: SparkSession, data_dir: str) -> DataFrame:
         slots.session_slots(cleaned_sessions(spark, data_dir)), telemetry_slots(spark, data_dir)))
 
 
+def utilization_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``slots.daily_sketches`` of all current readings; stored, and built again when the telemetry changed."""
+    return stored(spark, data_dir, "utilization_sketches", ("zone_readings", "tick_clock", "zone_info"),
+                  lambda: slots.daily_sketches(zone_utilization(spark, data_dir)))
+
+
 def local_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.in_local_time(cleaned_sessions(spark, data_dir), sources.read_charge_sites(spark, data_dir))
 

@@ -215,6 +215,16 @@ def approx_calibrate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame
     return slots.approx_calibrate_thresholds(inputs.zone_utilization(spark, data_dir))
 
 
+def weekly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's thresholds week by week (``week`` is its Monday), to see when a tariff's fixed thresholds stop fitting.
+
+    They come from stored daily sketches, which serve any other period as well without reading the telemetry again.
+    """
+    days = inputs.utilization_sketches(spark, data_dir)
+    week = F.date_sub("date", F.weekday("date"))
+    return slots.thresholds_of_sketches(days.withColumn("week", week), "site_id", "week")
+
+
 def hourly_tariff_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hour of the week costs per site under the default tariff."""
     return tariffs.hourly_tariff_quote(_base(spark, data_dir))
