@@ -47,6 +47,14 @@ def test_copies_teach_a_language_once(spark):
     assert np.allclose(profiles.vectors[1], language.learn_profiles(once).vectors[0], atol=1e-5)
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    random = np.random.default_rng(3)
+    texts = ["".join(chr(97 + k) for k in random.integers(0, 26, 12)) for _ in range(6000)]  # made up, not a language
+    profiles = language.learn_profiles(spark.createDataFrame([(t, "x") for t in texts], "text string, lang string"))
+    total = language.text_vectors(texts)[0].sum(axis=0, dtype=np.float64)
+    assert np.allclose(profiles.vectors[0], total / np.linalg.norm(total), atol=1e-5)
+
+
 def test_short_texts_in_a_script_with_many_letters_stay(spark):
     random = np.random.default_rng(1)
     falling = lambda n: 1 / np.arange(1, n + 1) / (1 / np.arange(1, n + 1)).sum()
