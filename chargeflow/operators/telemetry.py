@@ -65,6 +65,23 @@ def blended_tick_utilization(zone_util: DataFrame) -> DataFrame:
     )
 
 
+def blended_dealt_utilization(zone_util: DataFrame) -> DataFrame:
+    """As ``blended_tick_utilization``, for rows that are already dealt by site and tick.
+
+    Equal utilizations are counted first, by hash and without a shuffle. A site's zones have few distinct ratios, so
+    the exact percentile, which is slow per row, then meets few rows however many zones report.
+    """
+    util, zones = F.col("utilization"), F.col("zones")
+    mean = F.sum(util * zones) / F.sum(zones)
+    p90 = F.percentile(util, 0.9, zones)
+    return (
+        zone_util.filter(util.isNotNull())
+        .groupBy("site_id", "tick", "ts", "utilization").agg(F.count(F.lit(1)).alias("zones"))
+        .groupBy("site_id", "tick", "ts")
+        .agg(F.sum(zones).alias("zones"), (config.BLEND_MEAN_WEIGHT * mean + config.BLEND_P90_WEIGHT * p90).alias("u"))
+    )
+
+
 def approx_tick_utilization(zone_util: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """As ``blended_tick_utilization`` with a sketch-based 90th percentile
     (relative rank error 1 / accuracy), for sites with very many distinct ratios."""

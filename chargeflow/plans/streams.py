@@ -53,7 +53,7 @@ def stream_session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each site's hours as later reports close them."""
-    table, checkpoint = _paths(spark, data_dir, "hourly-tariff")
+    table, checkpoint = _paths(spark, data_dir, "hourly-prices")
     feed = read_stream_table(spark, data_dir, "zone_readings", schemas.ZONE_READINGS)
     stream_tariffs.hourly_tariff_stream(feed, sources.read_tick_clock(spark, data_dir),
                                         sources.read_zone_info(spark, data_dir), table, checkpoint).awaitTermination()

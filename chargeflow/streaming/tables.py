@@ -59,3 +59,13 @@ def read_batches(spark: SparkSession, table: str, schema: StructType, latest_onl
         return spark.createDataFrame([], schema)
     paths = [batches[max(batches)]] if latest_only else [batches[k] for k in sorted(batches)]
     return spark.read.schema(schema).parquet(*paths)
+
+
+def read_batch(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The committed rows of one batch of ``table``."""
+    for name, _, _ in sorted(list_dir(spark, table)):
+        m = _BATCH_DIR.match(name)
+        folder = f"{table.rstrip('/')}/{name}"
+        if m and int(m.group(1)) == batch_id and exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(folder)
+    raise FileNotFoundError(f"{table} has no batch {batch_id}; a stream without it needs a new checkpoint and table")

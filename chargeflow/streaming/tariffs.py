@@ -27,7 +27,9 @@ from chargeflow.functions import tariff as T
 from chargeflow.functions.tariff import Terms
 from chargeflow.functions.timeparts import hour_floor
 from chargeflow.operators import backtest, ingest, telemetry, tuning
-from chargeflow.streaming.tables import read_batches, write_batch
+from chargeflow.sources import schemas
+from chargeflow.sources.storage import remove_folder
+from chargeflow.streaming.tables import read_batch, read_batches, write_batch
 
 HOURLY_TARIFF = StructType([
     StructField("site_id", StringType()), StructField("hour_start", TimestampType()),
@@ -36,6 +38,13 @@ HOURLY_TARIFF = StructType([
 ])
 
 
+#: Counted readings of the hours that later reports may still change.
+OPEN_READINGS = StructType([
+    *(f for f in schemas.ZONE_READINGS if f.name != "volume"),
+    StructField("ts", TimestampType()), StructField("close_at", TimestampType()),
+])
+
+
 def hourly_tariff_stream(readings: DataFrame, clock: DataFrame, zones: DataFrame, table: str, checkpoint: str,
                          params: config.TariffParams = config.DEFAULTS, lateness_minutes: int = 60,
                          trigger: dict | None = None) -> StreamingQuery:
@@ -43,13 +52,15 @@ def hourly_tariff_stream(readings: DataFrame, clock: DataFrame, zones: DataFrame
 
     A reading counts if its tick has a clock time and it arrived no later than
     the end of its clock hour plus ``lateness_minutes``; later rows are dropped.
-    The stream keeps the latest counted reading per (zone, tick) in the state
-    store, with the hour's closing time as event time. Its watermark delay is
-    one hour more than the hour plus lateness, so with reports arriving in
-    order an hour is only released once every reading that may count for it
-    has been seen. Released hours reach ``foreachBatch`` together (eviction
-    follows the global watermark), where they are blended, averaged and priced
-    as a batch and written as one batch of ``table``.
+    An hour is released once readings count whose hour closes later by one hour
+    more than the hour plus lateness. With reports arriving in order, every
+    reading that may count for it has been seen by then. What comes for a
+    released hour is dropped.
+
+    Each micro-batch prices the hours that it releases from the latest counted
+    reading per (zone, tick) and writes them as one batch of ``table``. Only
+    the readings of hours still open are kept for the next one, in a table
+    within ``checkpoint``; a long replay doesn't pass through it.
     """
     times = ingest.clock_times(clock).filter(F.col("ts").isNotNull())
     close_at = hour_floor(F.col("ts")) + F.make_dt_interval(mins=F.lit(60 + lateness_minutes))
@@ -57,34 +68,60 @@ def hourly_tariff_stream(readings: DataFrame, clock: DataFrame, zones: DataFrame
         readings.join(times, "tick")
         .withColumn("close_at", close_at)
         .filter(F.col("received_at") <= F.col("close_at"))
+        .select(*OPEN_READINGS.names)
     )
-    delay = f"{2 * 60 + lateness_minutes} minutes"
-    latest = (
-        counted.withWatermark("close_at", delay)
-        .groupBy("site_id", "zone_id", "tick", "ts", "close_at")
-        .agg(F.max(F.struct("received_at", "occupancy", "volume")).alias("r"))
-        .select("site_id", "zone_id", "tick", "ts", F.col("r.received_at").alias("received_at"),
-                F.col("r.occupancy").alias("occupancy"), F.col("r.volume").alias("volume"))
-    )
+    delay = (2 * 60 + lateness_minutes) * 60_000_000
+    closes = F.unix_micros("close_at")
     attrs = zones.select("zone_id", "charger_count")
     t = Terms.literal(params)
+    open_table = f"{checkpoint.rstrip('/')}/open-readings"
+    written: dict[int, str] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        util = telemetry.zone_utilization(batch.join(attrs, "zone_id", "left"))
-        hourly = telemetry.hourly_utilization(telemetry.blended_tick_utilization(util))
+        spark = batch.sparkSession
+        kept = read_batch(spark, open_table, batch_id - 1, OPEN_READINGS) if batch_id else batch.limit(0)
+        # The newest hour is always open, so the kept readings tell what was released before.
+        before, newest = (rows.agg(F.max(closes)).first()[0] for rows in (kept, batch))
+        if before is not None:
+            batch = batch.filter(closes > before - delay)
+        released = max((at for at in (before, newest) if at is not None), default=0) - delay
+        rows = kept.unionByName(batch)
+
+        # Dealt by site and tick, readings stay where they are until their tick is blended.
+        latest = _latest(rows.filter(closes <= released).repartition("site_id", "tick"))
+        util = telemetry.zone_utilization(latest.join(attrs, "zone_id", "left"))
+        hourly = telemetry.hourly_utilization(telemetry.blended_dealt_utilization(util))
         u = F.col("u_hour")
         write_batch(hourly.select("site_id", "hour_start", "ticks", "u_hour",
                                   T.regime(u, t).alias("regime"), T.dynamic_price(u, t).alias("price")),
                     table, batch_id)
+        written[batch_id] = write_batch(_latest(rows.filter(closes > released)), open_table, batch_id)
+        # A batch may run again until the next one starts, and then needs the one before.
+        if batch_id - 2 in written:
+            remove_folder(spark, written.pop(batch_id - 2))
 
     return (
-        latest.writeStream.outputMode("append").foreachBatch(write)
+        counted.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def _latest(counted: DataFrame) -> DataFrame:
+    """The latest reading per zone and tick, of equally late ones the largest occupancy.
+
+    Both steps hold plain numbers, which Spark aggregates by hash; a maximum of whole readings would sort them.
+    """
+    key = ("site_id", "zone_id", "tick", "ts", "close_at")
+    return (
+        counted.groupBy(*key, "received_at").agg(F.max("occupancy").alias("occupancy"))
+        .groupBy(*key).agg(F.max_by("occupancy", "received_at").alias("occupancy"),
+                           F.max("received_at").alias("received_at"))
+        .select(*OPEN_READINGS.names)
+    )
+
+
 def hourly_tariff_view(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, HOURLY_TARIFF)
 

@@ -11,6 +11,7 @@ from chargeflow.operators import ingest, slots
 from chargeflow.sources import schemas
 from chargeflow.streaming import ingest as stream_ingest
 from chargeflow.streaming import slots as stream_slots
+from chargeflow.streaming import tariffs as stream_tariffs
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 3, 3, 0, 0, tzinfo=UTC)
@@ -188,3 +189,29 @@ def test_state_of_runs_without_new_steps_goes(spark, sf001, scratch):
     assert {r.run_id for r in spark.read.parquet(table).collect()} == {1, 2}
     left = spark.read.format("statestore").load(checkpoint).select("key.run_id").distinct().collect()
     assert [r.run_id for r in left] == [2]
+
+
+def test_hourly_tariff_keeps_only_open_hours_between_batches(spark, scratch):
+    # Made-up feed: one tick an hour, three zones with 10 chargers, two of them occupied.
+    def reading(zone, hour, occupied=2.0, after=2):
+        return ("s", zone, hour, occupied, 1.0, T0 + dt.timedelta(hours=hour, minutes=after))
+
+    halves = [[reading(z, h) for h in hours for z in (1, 2, 3)] for hours in (range(12), range(12, 24))]
+    halves[1] += [reading(z, 10, 8.0, after=90) for z in (1, 2, 3)]  # corrections of an open hour
+    halves[1] += [reading(1, 3, 9.0, after=90)]  # comes when its hour has been released
+    clock = spark.createDataFrame([(h, 2025, 3, 3, h, 0, 0) for h in range(24)], schemas.TICK_CLOCK)
+    zones = spark.createDataFrame([(z, "s", 10, 0, 10, 1.0, 0.0, 0.0, 0, 0) for z in (1, 2, 3)], schemas.ZONE_INFO)
+    live, table, checkpoint = (os.path.join(scratch, n) for n in ("live", "table", "checkpoint"))
+    for half in halves:
+        spark.createDataFrame(half, schemas.ZONE_READINGS).write.mode("append").parquet(live)
+        query = stream_tariffs.hourly_tariff_stream(spark.readStream.schema(schemas.ZONE_READINGS).parquet(live),
+                                                    clock, zones, table, checkpoint)
+        query.awaitTermination()
+        # Hours that a batch itself closes don't pass through what is kept for the next one.
+        assert all(kept.numRowsTotal <= 9 for p in query.recentProgress for kept in p.stateOperators)
+    for batch in (0, 1):
+        rows = stream_tariffs.read_batch(spark, f"{checkpoint}/open-readings", batch, stream_tariffs.OPEN_READINGS)
+        assert rows.count() == 9
+    got = sorted((r.hour, r.ticks, round(r.u_hour, 9)) for r in
+                 stream_tariffs.hourly_tariff_view(spark, table).selectExpr("hour(hour_start) AS hour", "*").collect())
+    assert got == [(h, 1, 0.8 if h == 10 else 0.2) for h in range(21)]
