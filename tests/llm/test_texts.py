@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -55,6 +56,20 @@ def test_every_labelled_text_teaches_its_language(spark):
     assert np.allclose(profiles.vectors[0], total / np.linalg.norm(total), atol=1e-5)
 
 
+def test_languages_of_many_texts_take_little_memory():
+    random = np.random.default_rng(5)
+    letters = "".join(chr(97 + k) for k in random.integers(0, 26, 2_000_000))  # made up, not a language
+    texts = [letters[k:k + 2000] for k in range(0, len(letters), 2000)] + [None, "", "12"]
+    language.text_vectors(texts[:1])
+    tracemalloc.start()
+    vectors, counted = language.text_vectors(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80_000_000
+    assert list(counted) == [2000] * 1000 + [0] * 3 and not vectors[1000:].any()
+    assert all(np.allclose(vectors[k], language.text_vectors([texts[k]])[0][0], atol=1e-5) for k in (0, 124, 125, 999))
+
+
 def test_short_texts_in_a_script_with_many_letters_stay(spark):
     random = np.random.default_rng(1)
     falling = lambda n: 1 / np.arange(1, n + 1) / (1 / np.arange(1, n + 1)).sum()
